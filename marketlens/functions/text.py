@@ -15,8 +15,10 @@ DEFAULT_NULL_TOKENS = (
 # Tokens the audit also counts as missing, compared after stripping and lower-casing.
 AUDIT_MISSING_TOKENS = ("", "na", "n/a", "null", "none", "nan", "-", "--")
 
-# Surrounding whitespace in the Unicode sense: tabs, no-break and other spaces.
-_EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+# Whitespace in the Unicode sense: ASCII controls that count as space, the
+# next-line mark, and every space separator (no-break space and the like).
+WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
+_EDGE_SPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # A plain ASCII decimal number: sign, digits, optional fraction, optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
