@@ -238,3 +238,10 @@ SELECT coalesce(spend, 0)::DECIMAL(28,2) AS total_spend, coalesce(revenue, 0)::D
        (SELECT channel FROM c WHERE roas IS NOT NULL ORDER BY roas ASC, channel ASC LIMIT 1) AS worst_channel_by_roas,
        (SELECT segment FROM s WHERE cr IS NOT NULL ORDER BY cr DESC, segment ASC LIMIT 1) AS best_segment_by_conversion
 FROM t"""
+
+CAMPAIGN_REPORT_SQL = f"""SELECT 'kpis' AS report_table, CAST(1 AS INTEGER) AS sheet_position, CAST(13 AS BIGINT) AS row_count
+UNION ALL SELECT 'channels', 2, count(DISTINCT channel) FROM ad_spend
+UNION ALL SELECT 'segments', 3, count(DISTINCT segment) FROM ad_spend
+UNION ALL SELECT 'trend', 4, count(DISTINCT strftime(date, '%Y-%m')) FROM ad_spend
+UNION ALL SELECT 'performers', 5, 2 * least(5, (SELECT count(*) FROM (SELECT DISTINCT channel, segment FROM ad_spend
+                                                WHERE channel IS NOT NULL AND segment IS NOT NULL)))"""
