@@ -76,3 +76,10 @@ def prep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return facilities.facility_state_scorecard(clean(spark, data_dir))
+
+
+def user_measures_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facility measure set per ownership kind, for facilities with emergency services."""
+    from marketlens.plans import measures
+    return measures.evaluate(hospitals(spark, data_dir), measures.facility_measures(),
+                             by=["hospital_ownership"], filters={"emergency_services": ["Yes"]})
