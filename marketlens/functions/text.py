@@ -15,10 +15,16 @@ DEFAULT_NULL_TOKENS = (
 # Tokens the audit also counts as missing, compared after stripping and lower-casing.
 AUDIT_MISSING_TOKENS = ("", "na", "n/a", "null", "none", "nan", "-", "--")
 
-# Whitespace in the Unicode sense: ASCII controls that count as space, the
-# next-line mark, and every space separator (no-break space and the like).
+# Whitespace in the Unicode sense: the ASCII controls that count as space,
+# the next-line mark, and every space, line and paragraph separator
+# (no-break space, en and em spaces, ideographic space and the like).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression class.
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
-_EDGE_SPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # A plain ASCII decimal number: sign, digits, optional fraction, optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -38,9 +44,10 @@ def _col(c: Column | str) -> Column:
 def strip_unicode(c: Column | str) -> Column:
     """Remove surrounding whitespace including tabs and no-break spaces.
 
-    ``trim`` only removes ASCII spaces, so a regular expression is used.
+    ``trim`` only removes the ASCII space; ``btrim`` with the full set of
+    whitespace characters does the job without a regular expression.
     """
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def null_if_token(c: Column | str, tokens=DEFAULT_NULL_TOKENS) -> Column:

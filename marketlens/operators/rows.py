@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,13 +30,11 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep, per key, the row that comes first by ``order``.
 
-    Written as a ``min`` over a struct led by the order columns, so Spark
-    reduces each key inside every map task before the shuffle: a key that
-    holds a large share of the rows still sends one row per task.
+    Spark plans the ``row_number() == 1`` filter with a partial group limit
+    before the shuffle, so every map task sends at most one row per key,
+    even for a key that holds a large share of the rows; columns that later
+    steps do not read are pruned below the window.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    payload = [c for c in df.columns if c not in keys]
-    first = F.min(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                           *[F.col(f"`{c}`") for c in payload])).alias("_first")
-    out = df.groupBy(*keys).agg(first)
-    return out.select(*keys, *[F.col("_first")[c].alias(c) for c in payload]).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    return df.withColumn("_first_rn", F.row_number().over(w)).filter(F.col("_first_rn") == 1).drop("_first_rn")
