@@ -36,10 +36,11 @@ def source_tag(path: str) -> str:
 
 def read_landing(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                  files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``pattern``, oldest first."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    """Stream the Parquet files below ``folder`` matching ``pattern``, oldest first."""
+    schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).parquet(folder).schema
     return (spark.readStream.schema(schema)
                  .option("pathGlobFilter", pattern)
+                 .option("recursiveFileLookup", True)
                  .option("maxFilesPerTrigger", files_per_trigger)
                  .option("latestFirst", False)
                  .parquet(folder))
