@@ -13,6 +13,11 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return mailing.dedup_events(read_table(spark, data_dir, "mail_events"))
 
 
+def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered emails as stored, copies included; enough for questions copies cannot change."""
+    return read_table(spark, data_dir, "mail_events")
+
+
 def _subs(spark, data_dir):
     return read_table(spark, data_dir, "subscribers")
 
@@ -58,15 +63,15 @@ def rank_campaigns_by_click(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sunset_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mailing.sunset_candidates(_subs(spark, data_dir), events(spark, data_dir))
+    return mailing.sunset_candidates(_subs(spark, data_dir), raw_events(spark, data_dir))
 
 
 def sunset_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mailing.sunset_by_source(_subs(spark, data_dir), events(spark, data_dir))
+    return mailing.sunset_by_source(_subs(spark, data_dir), raw_events(spark, data_dir))
 
 
 def never_opened_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mailing.never_opened_by_source(_subs(spark, data_dir), events(spark, data_dir))
+    return mailing.never_opened_by_source(_subs(spark, data_dir), raw_events(spark, data_dir))
 
 
 def list_health_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +83,7 @@ def subscriber_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mailing.derive_status(_subs(spark, data_dir), events(spark, data_dir))
+    return mailing.derive_status(_subs(spark, data_dir), raw_events(spark, data_dir))
 
 
 def funnel_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +91,8 @@ def funnel_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mailing.source_health_scorecard(_subs(spark, data_dir), events(spark, data_dir))
+    return mailing.source_health_scorecard(_subs(spark, data_dir), events(spark, data_dir),
+                                           raw=raw_events(spark, data_dir))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

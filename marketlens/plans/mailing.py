@@ -156,6 +156,8 @@ def active_subscribers(e: DataFrame, as_of: str = AS_OF, days: int = 180) -> Dat
     """Distinct subscriber ids with an open or click and an open time on or after the cut-off.
 
     Click time is ignored and there is no upper bound; a NULL open time never counts.
+    Redelivered copies cannot change this set, so ``e`` may be the raw rows: the
+    filter then reaches the Parquet scan and only qualifying ids are shuffled.
     """
     flags = (F.col("opened") == 1) | (F.col("clicked") == 1)
     return (e.filter(flags & (F.col("open_datetime") >= cutoff(as_of, days)))
@@ -191,12 +193,18 @@ def subscriber_totals(subscribers: DataFrame, e: DataFrame) -> DataFrame:
 
 
 def never_opened_by_source(subscribers: DataFrame, e: DataFrame) -> DataFrame:
-    """Never-openers per source, split into never mailed and mailed but never opened."""
-    t = subscriber_totals(subscribers, e).filter(F.col("opens") == 0)
+    """Never-openers per source, split into never mailed and mailed but never opened.
+
+    Only whether a subscriber was mailed and whether they ever opened matter,
+    and copies change neither, so ``e`` may be the raw rows.
+    """
+    seen = e.groupBy("subscriber_id").agg(F.max("opened").alias("_opened"))
+    t = subscribers.select("subscriber_id", "source").join(seen, "subscriber_id", "left")
+    t = t.filter(F.coalesce(F.col("_opened"), F.lit(0)) == 0)
     return t.groupBy("source").agg(
         F.count(F.lit(1)).alias("subscribers"),
-        F.count(F.when(F.col("emails_received") == 0, 1)).alias("never_mailed"),
-        F.count(F.when(F.col("emails_received") > 0, 1)).alias("mailed_but_never_opened"),
+        F.count(F.when(F.col("_opened").isNull(), 1)).alias("never_mailed"),
+        F.count(F.when(F.col("_opened").isNotNull(), 1)).alias("mailed_but_never_opened"),
     )
 
 
@@ -250,11 +258,17 @@ def list_overview(subscribers: DataFrame, sends: DataFrame, e: DataFrame, as_of:
     )
 
 
-def source_health_scorecard(subscribers: DataFrame, e: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Per source: list size, 180-day active, 90-day sunset, never-openers, emails and open rate."""
+def source_health_scorecard(subscribers: DataFrame, e: DataFrame, as_of: str = AS_OF,
+                            raw: DataFrame | None = None) -> DataFrame:
+    """Per source: list size, 180-day active, 90-day sunset, never-openers, emails and open rate.
+
+    ``e`` holds one row per engagement_id; the activity sets may come from the
+    raw rows (``raw``), which lets their filters reach the scan.
+    """
     t = subscriber_totals(subscribers, e)
-    a180 = active_subscribers(e, as_of, 180).withColumn("_a180", F.lit(True))
-    a90 = active_subscribers(e, as_of, 90).withColumn("_a90", F.lit(True))
+    act = e if raw is None else raw
+    a180 = active_subscribers(act, as_of, 180).withColumn("_a180", F.lit(True))
+    a90 = active_subscribers(act, as_of, 90).withColumn("_a90", F.lit(True))
     j = t.join(a180, "subscriber_id", "left").join(a90, "subscriber_id", "left")
     g = j.groupBy("source").agg(
         F.count(F.lit(1)).alias("subscribers"),

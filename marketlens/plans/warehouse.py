@@ -101,8 +101,12 @@ def signed_up_by(subscribers: DataFrame, sends: DataFrame) -> DataFrame:
 
 
 def eligible_audience_by_send(subscribers: DataFrame, sends: DataFrame, events: DataFrame) -> DataFrame:
-    """Per send: subscribers joined by its date, distinct known people mailed, and those mailed before joining."""
-    e = dedup_events(events).filter(F.col("send_id").isNotNull())
+    """Per send: subscribers joined by its date, distinct known people mailed, and those mailed before joining.
+
+    Distinct (send, subscriber) pairs do not change with redelivered copies,
+    so the raw rows are reduced to those pairs directly.
+    """
+    e = events.filter(F.col("send_id").isNotNull())
     pairs = e.select("send_id", "subscriber_id").distinct()
     known = pairs.join(subscribers.select("subscriber_id", "signup_date"), "subscriber_id", "inner")
     known = known.join(sends.select("send_id", "send_date"), "send_id", "inner")
