@@ -108,3 +108,15 @@ def mail_events_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligible_audience_by_send(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.eligible_audience_by_send(_subs(spark, data_dir), _sends(spark, data_dir),
                                                read_table(spark, data_dir, "mail_events"))
+
+
+def resend_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mailing.resend_lift(events(spark, data_dir), _sends(spark, data_dir))
+
+
+def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mailing.signup_cohort_activity(_subs(spark, data_dir), raw_events(spark, data_dir))
+
+
+def open_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mailing.open_time_profile(events(spark, data_dir))

@@ -282,6 +282,58 @@ def source_health_scorecard(subscribers: DataFrame, e: DataFrame, as_of: str = A
                     pct("_opens", "emails_sent", 1).alias("open_rate_pct"))
 
 
+def resend_lift(e: DataFrame, sends: DataFrame) -> DataFrame:
+    """For campaigns sent more than once: open rate of the first send against the resends.
+
+    Sends of a campaign are ordered by date (then send_id); the window runs
+    over one row per send, which the fact table does not grow.
+    """
+    s = per_send(e).join(sends.select("send_id", "campaign_id", "send_date"), "send_id", "inner")
+    w = Window.partitionBy("campaign_id").orderBy("send_date", "send_id")
+    s = s.withColumn("_n", F.row_number().over(w))
+    first = F.col("_n") == 1
+    g = s.groupBy("campaign_id").agg(
+        F.min("send_date").alias("first_send_date"),
+        (F.count(F.lit(1)) - 1).alias("resends"),
+        F.sum(F.when(first, F.col("emails_sent"))).alias("_fs"), F.sum(F.when(first, F.col("opens"))).alias("_fo"),
+        F.sum(F.when(~first, F.col("emails_sent"))).alias("_rs"), F.sum(F.when(~first, F.col("opens"))).alias("_ro"),
+    ).filter(F.col("resends") > 0)
+    first_rate = F.lit(100.0) * safe_div("_fo", "_fs")
+    resend_rate = F.lit(100.0) * safe_div("_ro", "_rs")
+    return g.select("campaign_id", "first_send_date", "resends",
+                    round_half_up(first_rate, 1).alias("first_open_rate_pct"),
+                    round_half_up(resend_rate, 1).alias("resend_open_rate_pct"),
+                    round_half_up(F.lit(100.0) * safe_div(resend_rate - first_rate, first_rate), 1)
+                    .alias("resend_lift_pct"))
+
+
+def signup_cohort_activity(subscribers: DataFrame, e: DataFrame) -> DataFrame:
+    """Per signup-month cohort and months since signup: distinct openers and their share of the cohort.
+
+    Opens are first reduced to distinct (subscriber, open month) pairs, which
+    copies cannot change, so the raw rows serve.
+    """
+    opens = (e.filter((F.col("opened") == 1) & F.col("open_datetime").isNotNull())
+              .select("subscriber_id", F.trunc(F.to_date("open_datetime"), "month").alias("open_month")).distinct())
+    subs = subscribers.select("subscriber_id", F.trunc("signup_date", "month").alias("cohort"))
+    sizes = subs.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    j = opens.join(subs, "subscriber_id", "inner").withColumn(
+        "months_since_signup", F.months_between("open_month", "cohort").cast("int"))
+    g = j.groupBy("cohort", "months_since_signup").agg(F.count(F.lit(1)).alias("openers"))
+    return g.join(sizes, "cohort", "inner").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_since_signup", "cohort_size", "openers",
+        round_half_up(F.lit(100.0) * safe_div("openers", "cohort_size"), 1).alias("openers_pct"))
+
+
+def open_time_profile(e: DataFrame) -> DataFrame:
+    """Opens and clicks by weekday (1 = Monday) and hour of the open, with click-through of opens."""
+    o = e.filter((F.col("opened") == 1) & F.col("open_datetime").isNotNull())
+    weekday = ((F.dayofweek("open_datetime") + 5) % 7 + 1).alias("weekday")
+    g = o.groupBy(weekday, F.hour("open_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("opens"), F.count(F.when(F.col("clicked") == 1, 1)).alias("clicks"))
+    return g.select("weekday", "hour", "opens", "clicks", pct("clicks", "opens", 1).alias("click_through_pct"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements over ``mail_events``, ``sends`` and ``subscribers``.
 
@@ -412,3 +464,29 @@ g AS (SELECT source, count(*) AS subscribers,
              CAST(sum(emails_received) AS BIGINT) AS emails_sent, sum(opens) AS o FROM t GROUP BY source)
 SELECT source, subscribers, active_180d, sunset_90d, never_opened, emails_sent,
        {pct_sql('o', 'emails_sent', 1)} AS open_rate_pct FROM g"""
+
+RESEND_LIFT_SQL = f"""WITH {_E},
+ps AS (SELECT e.send_id, s.campaign_id, s.send_date, count(*) AS n, sum(opened) AS o
+       FROM e JOIN sends s ON e.send_id = s.send_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY campaign_id ORDER BY send_date, send_id) AS k FROM ps),
+g AS (SELECT campaign_id, min(send_date) AS first_send_date, count(*) - 1 AS resends,
+             CAST(100 AS DOUBLE) * {div('sum(o) FILTER (WHERE k = 1)', 'sum(n) FILTER (WHERE k = 1)')} AS fr,
+             CAST(100 AS DOUBLE) * {div('sum(o) FILTER (WHERE k > 1)', 'sum(n) FILTER (WHERE k > 1)')} AS rr
+      FROM r GROUP BY campaign_id HAVING count(*) > 1)
+SELECT campaign_id, first_send_date, resends, {rnd('fr', 1)} AS first_open_rate_pct, {rnd('rr', 1)} AS resend_open_rate_pct,
+       {rnd("CAST(100 AS DOUBLE) * " + div('rr - fr', 'fr'), 1)} AS resend_lift_pct FROM g"""
+
+SIGNUP_COHORT_ACTIVITY_SQL = f"""WITH o AS (SELECT DISTINCT subscriber_id, date_trunc('month', open_datetime)::DATE AS m
+                    FROM mail_events WHERE opened = 1 AND open_datetime IS NOT NULL),
+u AS (SELECT subscriber_id, date_trunc('month', signup_date)::DATE AS c FROM subscribers),
+z AS (SELECT c, count(*) AS cohort_size FROM u GROUP BY c),
+g AS (SELECT u.c, CAST(date_diff('month', u.c, o.m) AS INTEGER) AS months_since_signup, count(*) AS openers
+      FROM o JOIN u ON o.subscriber_id = u.subscriber_id GROUP BY ALL)
+SELECT strftime(g.c, '%Y-%m') AS cohort_month, months_since_signup, cohort_size, openers,
+       {rnd("CAST(100 AS DOUBLE) * " + div('openers', 'cohort_size'), 1)} AS openers_pct FROM g JOIN z ON g.c = z.c"""
+
+OPEN_TIME_PROFILE_SQL = f"""WITH {_E},
+g AS (SELECT CAST(isodow(open_datetime) AS INTEGER) AS weekday, CAST(hour(open_datetime) AS INTEGER) AS hour,
+             count(*) AS opens, count(*) FILTER (WHERE clicked = 1) AS clicks
+      FROM e WHERE opened = 1 AND open_datetime IS NOT NULL GROUP BY ALL)
+SELECT weekday, hour, opens, clicks, {pct_sql('clicks', 'opens', 1)} AS click_through_pct FROM g"""
