@@ -51,15 +51,43 @@ def _order(df: DataFrame) -> list[str]:
     return [c for c in FILE_ORDER if c in df.columns]
 
 
-def _row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def null_rates(df: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+def _out_of_range(c: str, lo, hi) -> tuple[Column, Column]:
+    """(is the cell a plain number outside [lo, hi], the cell's number)."""
+    v = plain_number(_q(c))
+    cond = F.lit(False)
+    if lo is not None:
+        cond = cond | (v < F.lit(float(lo)))
+    if hi is not None:
+        cond = cond | (v > F.lit(float(hi)))
+    return F.coalesce(cond, F.lit(False)), v
+
+
+def column_profile(df: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """One row holding every per-column count the checks need, from a single pass.
+
+    ``_rows``; per column i: ``_m{i}`` missing cells, ``_c{i}`` considered
+    cells (not NULL, not whitespace only), ``_n{i}`` considered numeric
+    cells; per present rule column j: ``_b{j}`` cells out of range. Counts a
+    check does not read are pruned by the optimizer, and checks built from
+    the same profile share one scan.
+    """
+    cols = data_columns(df)
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(cols):
+        considered = _q(c).isNotNull() & (strip_unicode(_q(c)) != "")
+        aggs += [F.count(F.when(is_blank_token(_q(c)), 1)).alias(f"_m{i}"),
+                 F.count(F.when(considered, 1)).alias(f"_c{i}"),
+                 F.count(F.when(considered & looks_numeric(_q(c)), 1)).alias(f"_n{i}")]
+    for j, (c, (lo, hi)) in enumerate((rules or {}).items()):
+        if c in df.columns:
+            aggs.append(F.count(F.when(_out_of_range(c, lo, hi)[0], 1)).alias(f"_b{j}"))
+    return df.agg(*aggs)
+
+
+def null_rates(df: DataFrame, t: Thresholds = DEFAULT, profile: DataFrame | None = None) -> DataFrame:
     """Per column: share of missing cells and a serious / review / ok flag."""
     cols = data_columns(df)
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count(F.when(is_blank_token(_q(c)), 1)).alias(f"_m{i}") for i, c in enumerate(cols)])
+    counts = column_profile(df) if profile is None else profile
     long = counts.select("_rows", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("column_position"), F.col(f"_m{i}").alias("m"))
         for i, c in enumerate(cols)])).alias("s"))
@@ -118,12 +146,10 @@ def type_problems(df: DataFrame, t: Thresholds = DEFAULT, k: int = 5) -> DataFra
     return _type_problems(df, t, k).drop("pos")
 
 
-def _type_problems(df: DataFrame, t: Thresholds = DEFAULT, k: int = 5) -> DataFrame:
+def _type_problems(df: DataFrame, t: Thresholds = DEFAULT, k: int = 5,
+                   profile: DataFrame | None = None) -> DataFrame:
     cols = data_columns(df)
-    considered = [_q(c).isNotNull() & (strip_unicode(_q(c)) != "") for c in cols]
-    counts = df.agg(*[F.count(F.when(ok, 1)).alias(f"_c{i}") for i, ok in enumerate(considered)],
-                    *[F.count(F.when(ok & looks_numeric(_q(c)), 1)).alias(f"_n{i}")
-                      for i, (c, ok) in enumerate(zip(cols, considered))])
+    counts = column_profile(df) if profile is None else profile
     shares = counts.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("pos"), safe_div(f"_n{i}", f"_c{i}").alias("share"))
         for i, c in enumerate(cols)])).alias("s")).select("s.*")
@@ -148,35 +174,31 @@ def range_problems(df: DataFrame, rules: Rules, k: int = 5) -> DataFrame:
     return _range_problems(df, rules, k).drop("rule_pos")
 
 
-def _range_problems(df: DataFrame, rules: Rules, k: int = 5) -> DataFrame:
+def _range_problems(df: DataFrame, rules: Rules, k: int = 5, profile: DataFrame | None = None) -> DataFrame:
     spark = df.sparkSession
     schema = ("column_name string, min_value double, max_value double, bad_count bigint, "
               "bad_examples array<double>, missing_column boolean, rule_pos int")
-    present = [(i, c, lo, hi) for i, (c, (lo, hi)) in enumerate(rules.items()) if c in df.columns]
-    absent = [(i, c, lo, hi) for i, (c, (lo, hi)) in enumerate(rules.items()) if c not in df.columns]
+    present = [(j, c, lo, hi) for j, (c, (lo, hi)) in enumerate(rules.items()) if c in df.columns]
+    absent = [(j, c, lo, hi) for j, (c, (lo, hi)) in enumerate(rules.items()) if c not in df.columns]
     parts = []
     if absent:
         parts.append(spark.createDataFrame(
-            [(c, None if lo is None else float(lo), None if hi is None else float(hi), None, None, True, i)
-             for i, c, lo, hi in absent], schema))
+            [(c, None if lo is None else float(lo), None if hi is None else float(hi), None, None, True, j)
+             for j, c, lo, hi in absent], schema))
     if present:
-        def bad(c, lo, hi):
-            v = plain_number(_q(c))
-            cond = F.lit(False)
-            if lo is not None:
-                cond = cond | (v < F.lit(float(lo)))
-            if hi is not None:
-                cond = cond | (v > F.lit(float(hi)))
-            return F.coalesce(cond, F.lit(False)), v
-        counts = df.agg(*[F.count(F.when(bad(c, lo, hi)[0], 1)).alias(f"_b{i}") for i, c, lo, hi in present])
+        counts = column_profile(df, rules) if profile is None else profile
+
+        def bound(x):
+            return F.lit(None if x is None else float(x)).cast("double")
+
         per_rule = counts.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.lit(None if lo is None else float(lo)).cast("double").alias("min_value"),
-                     F.lit(None if hi is None else float(hi)).cast("double").alias("max_value"),
-                     F.col(f"_b{i}").cast("bigint").alias("bad_count"), F.lit(i).alias("rule_pos"))
-            for i, c, lo, hi in present])).alias("r")).select("r.*").filter(F.col("bad_count") > 0)
+            F.struct(F.lit(c).alias("column_name"), bound(lo).alias("min_value"), bound(hi).alias("max_value"),
+                     F.col(f"_b{j}").cast("bigint").alias("bad_count"), F.lit(j).alias("rule_pos"))
+            for j, c, lo, hi in present])).alias("r")).select("r.*").filter(F.col("bad_count") > 0)
         cells = df.select(*_order(df), F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), bad(c, lo, hi)[1].alias("value"), bad(c, lo, hi)[0].alias("is_bad"))
-            for i, c, lo, hi in present])).alias("cell")).select(*_order(df), "cell.*").filter("is_bad")
+            F.struct(F.lit(c).alias("column_name"), _out_of_range(c, lo, hi)[1].alias("value"),
+                     _out_of_range(c, lo, hi)[0].alias("is_bad"))
+            for j, c, lo, hi in present])).alias("cell")).select(*_order(df), "cell.*").filter("is_bad")
         ex = first_examples(cells, "column_name", "value", _order(df), k, "bad_examples")
         parts.append(per_rule.join(ex, "column_name", "left").select(
             "column_name", "min_value", "max_value", "bad_count", "bad_examples",
@@ -201,7 +223,10 @@ def findings(df: DataFrame, key: str | None = None, rules: Rules | None = None,
     """
     rules = rules or {}
     cols = data_columns(df)
-    rows = _row_count(df)
+    # One row; cached so that every check below reads the same single pass
+    # over the table instead of each re-aggregating its own columns.
+    profile = column_profile(df, rules).cache()
+    rows = profile.select(F.col("_rows").alias("rows"))
     schema_cols = ["severity", "check", "column", "value", "message", "_c", "_p"]
 
     def reason(frame, severity, check, column, value, message, colpos):
@@ -212,7 +237,7 @@ def findings(df: DataFrame, key: str | None = None, rules: Rules | None = None,
     empty = reason(rows.filter(F.col("rows") == 0), F.lit("FAIL"), "empty", F.lit(None).cast("string"),
                    F.lit(0.0), F.lit("The table has no rows"), F.lit(0))
 
-    nr = null_rates(df, t).filter(F.col("missing_rate") >= t.missing_review)
+    nr = null_rates(df, t, profile).filter(F.col("missing_rate") >= t.missing_review)
     missing = reason(nr, F.when(F.col("missing_rate") >= t.missing_fail, "FAIL").otherwise("REVIEW"), "missing",
                      F.col("column_name"), F.col("missing_rate"),
                      F.format_string("%s of values are missing in column %s",
@@ -234,7 +259,7 @@ def findings(df: DataFrame, key: str | None = None, rules: Rules | None = None,
                             F.format_string("%d values of key %s occur more than once", F.col("n"), F.lit(key)),
                             F.lit(cols.index(key) + 1)))
 
-    tp = _type_problems(df, t)
+    tp = _type_problems(df, t, profile=profile)
     parts.append(reason(tp, F.lit("REVIEW"), "type", F.col("column_name"), F.col("numeric_share"),
                         F.format_string("Column %s is %s numeric but holds text such as %s", F.col("column_name"),
                                         F.concat(F.format_number(F.col("numeric_share") * 100, 1), F.lit("%")),
@@ -242,7 +267,7 @@ def findings(df: DataFrame, key: str | None = None, rules: Rules | None = None,
                         F.col("pos") + 1))
 
     if rules:
-        rp = _range_problems(df, rules).crossJoin(F.broadcast(rows))
+        rp = _range_problems(df, rules, profile=profile).crossJoin(F.broadcast(rows))
         share = safe_div("bad_count", "rows")
         sev = F.when(~F.col("missing_column") & (share >= t.range_fail), "FAIL").otherwise("REVIEW")
         position = {c: cols.index(c) + 1 if c in cols else len(cols) + 1 + i for i, c in enumerate(rules)}
