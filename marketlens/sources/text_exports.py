@@ -1,8 +1,10 @@
 """Raw exports read as text, with file order kept as an explicit column.
 
 Spark has no row order, so analyses that keep "the first row in file order"
-take the position captured at the scan: the Parquet row index within each
-file, ordered by file name.
+take the position captured at the scan: the file, the start of the split
+within it, and the row's place in that split. For Parquet the row index is
+already global within a file; for CSV a monotonically increasing id orders
+the rows of one split.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from marketlens.functions.text import DEFAULT_NULL_TOKENS, null_if_token
 from marketlens.sources.tables import table_path
 
 # Hidden columns holding each row's place in the export.
-FILE_ORDER = ("_file_name", "_row_index")
+FILE_ORDER = ("_file_name", "_block_start", "_row_index")
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
@@ -22,7 +24,21 @@ def with_file_order(df: DataFrame) -> DataFrame:
     return df.select(
         "*",
         F.col("_metadata.file_path").alias(FILE_ORDER[0]),
-        F.col("_metadata.row_index").alias(FILE_ORDER[1]),
+        F.lit(0).cast("bigint").alias(FILE_ORDER[1]),
+        F.col("_metadata.row_index").alias(FILE_ORDER[2]),
+    )
+
+
+def with_split_order(df: DataFrame) -> DataFrame:
+    """Add file, split start and a per-split increasing id; for formats without a row index (CSV).
+
+    Must be applied directly on the scan, before any shuffle.
+    """
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias(FILE_ORDER[0]),
+        F.col("_metadata.file_block_start").alias(FILE_ORDER[1]),
+        F.monotonically_increasing_id().alias(FILE_ORDER[2]),
     )
 
 
