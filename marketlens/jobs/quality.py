@@ -93,3 +93,18 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
             [("UNREADABLE", quality.EXIT_CODES["UNREADABLE"], None, None, False)],
             "verdict string, exit_code int, fail_reasons bigint, review_reasons bigint, loaded boolean")
     return gate_table(spark, df, CONTACT_KEY, None, output_path(spark, "gate", "contact_export"))
+
+
+def gate_csv(spark: SparkSession, path: str, key: str | None, rules, target: str) -> DataFrame:
+    """Audit a CSV export and load it unless FAIL; exit status 2 when the file cannot be read."""
+    from marketlens.sources.csv import read_text_csv
+    try:
+        df = read_text_csv(spark, path)
+        return gate_table(spark, df, key, rules, target)
+    except Exception as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" not in text and "too many fields" not in text:
+            raise
+        return spark.createDataFrame(
+            [("UNREADABLE", quality.EXIT_CODES["UNREADABLE"], None, None, False)],
+            "verdict string, exit_code int, fail_reasons bigint, review_reasons bigint, loaded boolean")

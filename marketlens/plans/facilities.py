@@ -130,10 +130,34 @@ def avg_measure_count(clean: DataFrame) -> DataFrame:
     return clean.agg(*[safe_div(F.sum(c), F.count(c)).alias(out) for c, out in names.items()])
 
 
-def rating_by(h: DataFrame, column: str) -> DataFrame:
-    """Average rating and rated facilities per value of ``column`` (NULL is a group)."""
-    return h.groupBy(column).agg(avg_star_rating().alias("avg_star_rating"),
-                                 rated_count().alias("rated_hospitals"))
+def rating_by(h: DataFrame, column: str, top_n: int | None = None) -> DataFrame:
+    """Average rating and rated facilities per value of ``column`` (NULL is a group).
+
+    With ``top_n``, only the best ``top_n`` groups by average rating are kept
+    (ties broken by the group value), with their position.
+    """
+    g = h.groupBy(column).agg(avg_star_rating().alias("avg_star_rating"),
+                              rated_count().alias("rated_hospitals"))
+    if top_n is None:
+        return g
+    from marketlens.operators.ranking import top_k
+    order = [F.col("avg_star_rating").desc_nulls_last(), F.col(column).asc_nulls_last()]
+    return top_k(g, order, top_n)
+
+
+def measure_averages(hospitals: DataFrame, measures: DataFrame,
+                     selections: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """Mean of each measure-group count over the facilities selected on the facilities table.
+
+    The two tables share ``facility_id`` one to one, so slicers applied to the
+    facilities restrict the measures through an inner join on that key.
+    """
+    keys = slice_by(hospitals, selections).select("facility_id")
+    m = measures.join(keys, "facility_id", "inner")
+    names = {"mortality_measure_count": "avg_mortality", "safety_measure_count": "avg_safety",
+             "readmission_measure_count": "avg_readmission", "patient_exp_measure_count": "avg_patient_exp",
+             "timely_effective_measure_count": "avg_timely_effective"}
+    return m.agg(*[safe_div(F.sum(c), F.count(c)).alias(out) for c, out in names.items()])
 
 
 def count_by_ownership(h: DataFrame) -> DataFrame:

@@ -73,3 +73,27 @@ def test_measure_cycles_are_rejected():
     bad = {"a": lambda m: m["b"], "b": lambda m: m["a"]}
     with pytest.raises(ValueError, match="cycle"):
         measures.dependency_order(bad)
+
+
+def test_measures_filtered_through_the_relationship(spark, tmp_path):
+    df = raw(spark, tmp_path, [
+        {"facility_id": "1", "state": "CA", "safety_group_measure_count": "4"},
+        {"facility_id": "2", "state": "TX", "safety_group_measure_count": "8"},
+        {"facility_id": "3", "state": "NY", "safety_group_measure_count": "Not Available"},
+    ])
+    clean = facilities.clean_extract(df)
+    h, m = facilities.hospitals_table(clean), facilities.measures_table(clean)
+    assert facilities.measure_averages(h, m).first().avg_safety == 6.0
+    assert facilities.measure_averages(h, m, {"state": ["CA"]}).first().avg_safety == 4.0
+    assert facilities.measure_averages(h, m, {"state": ["NY"]}).first().avg_safety is None
+
+
+def test_rating_by_state_top_n(spark, tmp_path):
+    df = raw(spark, tmp_path, [
+        {"facility_id": "1", "state": "CA", "hospital_overall_rating": "5"},
+        {"facility_id": "2", "state": "TX", "hospital_overall_rating": "2"},
+        {"facility_id": "3", "state": "NY", "hospital_overall_rating": "4"},
+    ])
+    h = facilities.hospitals_table(facilities.clean_extract(df))
+    top = [(r.position, r.state) for r in facilities.rating_by(h, "state", top_n=2).orderBy("position").collect()]
+    assert top == [(1, "CA"), (2, "NY")]

@@ -85,3 +85,17 @@ def test_dotted_and_spaced_column_names(spark, tmp_path):
     df = table(spark, tmp_path, [("1", "x"), ("2", "")], ["order.id", "unit price"])
     rates = {r.column_name: r.missing_rate for r in quality.null_rates(df).collect()}
     assert rates == {"order.id": 0.0, "unit price": 0.5}
+
+
+def test_csv_gate_exit_codes(spark, tmp_path):
+    from marketlens.jobs.quality import gate_csv
+    good = tmp_path / "good.csv"
+    good.write_text("id,v\n1,a\n2,b\n")
+    bad = tmp_path / "bad.csv"
+    bad.write_text("id,v\n1,a,extra\n")
+    target = str(tmp_path / "loaded")
+    ok = gate_csv(spark, str(good), "id", None, target).first()
+    assert (ok.verdict, ok.exit_code, ok.loaded) == ("PASS", 0, True)
+    assert spark.read.parquet(target).count() == 2
+    assert gate_csv(spark, str(bad), "id", None, str(tmp_path / "x")).first().exit_code == 2
+    assert gate_csv(spark, str(tmp_path / "missing.csv"), "id", None, str(tmp_path / "y")).first().exit_code == 2
