@@ -25,10 +25,11 @@ def test_no_python_udf(spark, sf_tiny, job):
         assert node not in p
 
 
-def test_scan_reads_only_needed_columns(spark, sf_tiny):
+def test_scan_reads_only_needed_columns_and_pushes_the_cutoff(spark, sf_tiny):
     p = plan(mj.sunset_candidates(spark, sf_tiny))
-    assert "ReadSchema: struct<engagement_id:bigint,subscriber_id:bigint,opened:int,clicked:int,open_datetime" in p
-    assert "send_id" not in p.split("mail_events")[1].split("ReadSchema")[1].split(">")[0]
+    events_scan = p.split("mail_events.parquet")[1]
+    assert "ReadSchema: struct<subscriber_id:bigint,opened:int,clicked:int,open_datetime:timestamp_ntz>" in events_scan
+    assert "GreaterThanOrEqual(open_datetime" in events_scan.split("ReadSchema")[0]
 
 
 def test_facts_reduced_before_the_dimension_join(spark, sf_tiny):
