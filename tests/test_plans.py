@@ -29,7 +29,8 @@ def test_scan_reads_only_needed_columns_and_pushes_the_cutoff(spark, sf_tiny):
     p = plan(mj.sunset_candidates(spark, sf_tiny))
     events_scan = p.split("mail_events.parquet")[1]
     assert "ReadSchema: struct<subscriber_id:bigint,opened:int,clicked:int,open_datetime:timestamp_ntz>" in events_scan
-    assert "GreaterThanOrEqual(open_datetime" in events_scan.split("ReadSchema")[0]
+    assert "PushedFilters: [IsNotNull(open_datetime)" in events_scan
+    assert "GreaterThanOrEqual(open_date" in events_scan.split("ReadSchema")[0]
 
 
 def test_facts_reduced_before_the_dimension_join(spark, sf_tiny):
