@@ -35,24 +35,28 @@ def mail_events_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mail_events_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _paths(spark, data_dir, "mail_events_totals")
-    ms.run_change_log(ms.totals_updates(_events(spark, data_dir)), target, ckpt)
-    state = ms.current_state(spark, target, [], ["emails_sent", "total_opens", "total_clicks"])
+    values = ["emails_sent", "total_opens", "total_clicks"]
+    ms.run_change_log(ms.totals_updates(_events(spark, data_dir)), target, ckpt, [], values)
+    state = ms.current_state(spark, target, [], values)
     return ms.totals_with_rates(state)
 
 
 def send_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _paths(spark, data_dir, "send_funnel")
-    ms.run_change_log(ms.send_funnel_updates(_events(spark, data_dir)), target, ckpt)
-    return ms.current_state(spark, target, ["send_id"], ["emails_sent", "opens", "clicks", "last_open_at"])
+    values = ["emails_sent", "opens", "clicks", "last_open_at"]
+    ms.run_change_log(ms.send_funnel_updates(_events(spark, data_dir)), target, ckpt, ["send_id"], values)
+    return ms.current_state(spark, target, ["send_id"], values)
 
 
 def daily_opens_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _paths(spark, data_dir, "daily_opens")
-    ms.run_change_log(ms.daily_opener_updates(_events(spark, data_dir)), target, ckpt)
-    return ms.daily_from_openers(ms.current_state(spark, target, ["open_date", "subscriber_id"], ["opens", "clicks"]))
+    keys, values = ["open_date", "subscriber_id"], ["opens", "clicks"]
+    ms.run_change_log(ms.daily_opener_updates(_events(spark, data_dir)), target, ckpt, keys, values)
+    return ms.daily_from_openers(ms.current_state(spark, target, keys, values))
 
 
 def subscriber_last_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = _paths(spark, data_dir, "last_activity")
-    ms.run_change_log(ms.last_activity_updates(_events(spark, data_dir)), target, ckpt)
-    return ms.current_state(spark, target, ["subscriber_id"], ["last_activity_at", "qualifying_rows"])
+    values = ["last_activity_at", "qualifying_rows"]
+    ms.run_change_log(ms.last_activity_updates(_events(spark, data_dir)), target, ckpt, ["subscriber_id"], values)
+    return ms.current_state(spark, target, ["subscriber_id"], values)

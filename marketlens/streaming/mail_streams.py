@@ -12,7 +12,9 @@ state on local disk instead of the executor heap.
 Aggregates run in update mode. Each micro-batch's changed rows are written
 to ``changes/batch_id=<n>`` of the stored result, overwriting that batch's
 folder, so a retried batch is idempotent. The current result is the latest
-change of each key, read with a partially aggregated ``max_by``.
+change of each key, read with a partially aggregated ``max_by``. Every so
+many batches the current state is written as ``snapshots/upto=<n>``, so a
+read only combines the newest snapshot with the batches after it.
 """
 
 from __future__ import annotations
@@ -67,9 +69,27 @@ def land_deduplicated(events: DataFrame, target: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def run_change_log(aggregated: DataFrame, target: str, checkpoint: str) -> None:
-    """Run an update-mode aggregate, writing each batch's changed rows under ``target/changes``."""
-    _use_rocksdb(aggregated.sparkSession)
+def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Batch ids of the ``<prefix>=<id>`` sub-folders of ``folder`` (none if it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+
+
+def run_change_log(aggregated: DataFrame, target: str, checkpoint: str, keys: Sequence[str] = (),
+                   values: Sequence[str] = (), compact_every: int = 50) -> None:
+    """Run an update-mode aggregate, writing each batch's changed rows under ``target/changes``.
+
+    When ``keys`` and ``values`` are given and more than ``compact_every``
+    batches have landed since the last snapshot, the current state is written
+    as a new snapshot so later reads skip the older batches.
+    """
+    spark = aggregated.sparkSession
+    _use_rocksdb(spark)
     changes = os.path.join(target, "changes")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -78,11 +98,33 @@ def run_change_log(aggregated: DataFrame, target: str, checkpoint: str) -> None:
     q = (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    if values:
+        snaps = _batch_ids(spark, os.path.join(target, "snapshots"), "upto")
+        batches = _batch_ids(spark, changes, "batch_id")
+        newer = [b for b in batches if not snaps or b > snaps[-1]]
+        if len(newer) > compact_every:
+            compact(spark, target, keys, values)
+
+
+def compact(spark: SparkSession, target: str, keys: Sequence[str], values: Sequence[str]) -> None:
+    """Write the current state as ``snapshots/upto=<last batch id>``; older folders are left as they are."""
+    batches = _batch_ids(spark, os.path.join(target, "changes"), "batch_id")
+    if not batches:
+        return
+    state = current_state(spark, target, keys, values)
+    state.write.mode("overwrite").parquet(os.path.join(target, "snapshots", f"upto={batches[-1]}"))
 
 
 def current_state(spark: SparkSession, target: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The latest change of every key in the change log at ``target``."""
+    """The latest change of every key: the newest snapshot plus the batches after it."""
+    snaps = _batch_ids(spark, os.path.join(target, "snapshots"), "upto")
     log = spark.read.parquet(os.path.join(target, "changes"))
+    if snaps:
+        upto = snaps[-1]
+        snap = spark.read.parquet(os.path.join(target, "snapshots", f"upto={upto}"))
+        log = (log.filter(F.col("batch_id") > upto).select(*keys, *values, "batch_id")
+               .unionByName(snap.select(*keys, *values, F.lit(upto).cast(log.schema["batch_id"].dataType)
+                                        .alias("batch_id"))))
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
     if keys:
         out = log.groupBy(*keys).agg(latest.alias("_v"))

@@ -41,3 +41,25 @@ def test_dedup_landing(spark, tmp_path):
     target = str(tmp_path / "landed")
     ms.land_deduplicated(ms.read_landing(spark, landing, "*.parquet"), target, str(tmp_path / "ckpt"))
     assert sorted(r.engagement_id for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def test_compaction_keeps_the_state(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    out = str(tmp_path / "out")
+    t = dt.datetime(2026, 1, 5, 10, 0)
+    values = ["last_activity_at", "qualifying_rows"]
+
+    def run(compact_every):
+        src = ms.read_landing(spark, landing, "*.parquet")
+        ms.run_change_log(ms.last_activity_updates(src), os.path.join(out, "s"), os.path.join(out, "ckpt"),
+                          ["subscriber_id"], values, compact_every=compact_every)
+        return {r.subscriber_id: (r.last_activity_at, r.qualifying_rows)
+                for r in ms.current_state(spark, os.path.join(out, "s"), ["subscriber_id"], values).collect()}
+
+    land(spark, landing, "p1", [(1, 1, 10, 1, 0, t, None), (2, 1, 11, 1, 0, t, None)])
+    land(spark, landing, "p2", [(3, 2, 10, 1, 0, t + dt.timedelta(days=1), None)])
+    before = run(compact_every=0)
+    assert os.path.isdir(os.path.join(out, "s", "snapshots"))
+    assert before == {10: (t + dt.timedelta(days=1), 2), 11: (t, 1)}
+    land(spark, landing, "p3", [(4, 3, 11, 0, 1, t + dt.timedelta(days=3), None), (3, 2, 10, 1, 0, t, None)])
+    assert run(compact_every=100) == {10: (t + dt.timedelta(days=1), 2), 11: (t + dt.timedelta(days=3), 2)}
