@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,22 +19,29 @@ RUN_SCHEMA = "analysis string, status string, result_rows bigint, error string"
 
 
 def run_pack(spark: SparkSession, analyses: Iterable[tuple[str, Callable[[], DataFrame]]], out_dir: str,
-             guard: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+             guard: Callable[[DataFrame], DataFrame] | None = None, parallel: int = 4) -> DataFrame:
     """Store each named analysis under ``out_dir/<name>`` and return one status row per analysis.
 
     ``guard`` may reject a result before it is stored (for example a result
-    that would publish raw counts); a rejected result counts as failed.
+    that would publish raw counts); a rejected result counts as failed. Up to
+    ``parallel`` analyses are submitted at once, so small jobs share the
+    cluster instead of queueing; status rows keep the given order.
     """
-    rows = []
-    for name, build in analyses:
+    named = list(analyses)
+
+    def run_one(item):
+        name, build = item
         try:
             df = build()
             if guard is not None:
                 guard(df)
             stored = replace_table(df, os.path.join(out_dir, name))
-            rows.append((name, "ok", stored.count(), None))
+            return (name, "ok", stored.count(), None)
         except Exception as exc:  # recorded, and the remaining analyses still run
-            rows.append((name, "failed", None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
+            return (name, "failed", None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(run_one, named))
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 

@@ -37,7 +37,7 @@ def source_tag(path: str) -> str:
 
 
 def read_landing(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int = 16) -> DataFrame:
     """Stream the Parquet files below ``folder`` matching ``pattern``, oldest first."""
     schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).parquet(folder).schema
     return (spark.readStream.schema(schema)

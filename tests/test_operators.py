@@ -58,3 +58,17 @@ def test_slicers(spark):
     assert slice_by(df, {}).count() == 3
     assert slice_by(df, {"s": ["CA", "TX"], "t": ["A"]}).count() == 1
     assert slice_by(df, {"s": []}).count() == 3
+
+
+def test_run_pack_records_failures_and_keeps_order(spark, tmp_path):
+    from marketlens.plans.reports import any_failed, run_pack
+
+    def boom():
+        raise ValueError("no such table")
+
+    status = run_pack(spark, [("b_ok", lambda: spark.range(3)), ("a_bad", boom), ("c_ok", lambda: spark.range(1))],
+                      str(tmp_path / "out"))
+    rows = [(r.analysis, r.status, r.result_rows) for r in status.collect()]
+    assert rows == [("b_ok", "ok", 3), ("a_bad", "failed", None), ("c_ok", "ok", 1)]
+    assert any_failed(status)
+    assert spark.read.parquet(str(tmp_path / "out" / "b_ok")).count() == 3
