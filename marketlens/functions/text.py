@@ -84,7 +84,8 @@ def plain_number(c: Column | str) -> Column:
 def whole_number(c: Column | str) -> Column:
     """The cell as a bigint when it is a plain number with no fractional part.
 
-    ``4.0`` gives 4; ``4.5``, ``--`` and other text give NULL.
+    ``4.0`` gives 4; ``4.5``, ``--``, other text and numbers beyond the
+    bigint range give NULL.
     """
     value = plain_number(c)
-    return F.when(value == F.floor(value), value.cast("bigint"))
+    return F.when(value == F.floor(value), value.try_cast("bigint"))

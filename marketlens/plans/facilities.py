@@ -221,7 +221,7 @@ def _nullify(c: str) -> str:
 def _whole(x: str) -> str:
     s = _strip(x)
     num = f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({s} AS DOUBLE) END"
-    return f"(CASE WHEN ({num}) = floor({num}) THEN CAST({num} AS BIGINT) END)"
+    return f"(CASE WHEN ({num}) = floor({num}) THEN TRY_CAST({num} AS BIGINT) END)"
 
 
 _SELECT = ",\n       ".join(

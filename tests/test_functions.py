@@ -73,8 +73,8 @@ def test_plain_number_rejects_decorations(spark):
 
 
 def test_whole_number(spark):
-    rows = [("4.0",), ("4.5",), (" 3 ",), ("--",), ("Not Available",), ("12",)]
-    assert one(spark, whole_number("s"), rows, "s string") == [4, None, 3, None, None, 12]
+    rows = [("4.0",), ("4.5",), (" 3 ",), ("--",), ("Not Available",), ("12",), ("1e30",), ("-0",)]
+    assert one(spark, whole_number("s"), rows, "s string") == [4, None, 3, None, None, 12, None, 0]
 
 
 def test_parse_multi_format_date(spark):
