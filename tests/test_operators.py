@@ -72,3 +72,14 @@ def test_run_pack_records_failures_and_keeps_order(spark, tmp_path):
     assert rows == [("b_ok", "ok", 3), ("a_bad", "failed", None), ("c_ok", "ok", 1)]
     assert any_failed(status)
     assert spark.read.parquet(str(tmp_path / "out" / "b_ok")).count() == 3
+
+
+def test_cli_lists_jobs_and_gates_exit_status(spark, sf_tiny, tmp_path):
+    from marketlens import cli
+    jobs = cli.available_jobs()
+    assert {"lift_summary", "quality_gate", "select_audience", "sunset_candidates"} <= set(jobs)
+    assert "output_path" not in jobs and "events" in jobs
+    spark.conf.set("marketlens.output.dir", str(tmp_path / "out"))
+    assert cli.main(["lift_summary", sf_tiny, "--show", "0", "--output", str(tmp_path / "lift")]) == 0
+    assert spark.read.parquet(str(tmp_path / "lift")).count() == 1
+    assert cli.main(["quality_gate", sf_tiny, "--show", "0"]) in (0, 1, 3)
