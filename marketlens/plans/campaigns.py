@@ -138,32 +138,48 @@ def campaign_kpis(base: DataFrame) -> DataFrame:
 
     Totals cover every line. Best and worst skip undefined ratios; ties go
     to the alphabetically first name. Empty input gives zero totals.
+
+    Totals, channels and segments come from one grouping-sets aggregate over
+    the base grain, so the spend lines are aggregated once.
     """
-    totals = base.agg(*_sums(base)).select(
+    g = base.groupingSets([[], ["channel"], ["segment"]], "channel", "segment").agg(
+        *_sums(base), F.grouping_id().alias("_gid"))
+    g = with_ratios(g)
+    is_total = F.col("_gid") == 3
+    is_channel = (F.col("_gid") == 1) & F.col("channel").isNotNull() & F.col("roas").isNotNull()
+    is_segment = (F.col("_gid") == 2) & F.col("segment").isNotNull() & F.col("conversion_rate").isNotNull()
+
+    def total(c):
+        return F.max(F.when(is_total, F.col(c)))
+
+    picked = g.agg(
+        total("spend").alias("spend"), total("revenue").alias("revenue"),
+        total("impressions").alias("impressions"), total("clicks").alias("clicks"),
+        total("conversions").alias("conversions"),
+        F.min_by("channel", F.when(is_channel, F.struct((-F.col("roas")).alias("r"), F.col("channel"))))
+         .alias("best_channel_by_roas"),
+        F.min_by("channel", F.when(is_channel, F.struct(F.col("roas"), F.col("channel"))))
+         .alias("worst_channel_by_roas"),
+        F.min_by("segment", F.when(is_segment, F.struct((-F.col("conversion_rate")).alias("r"), F.col("segment"))))
+         .alias("best_segment_by_conversion"),
+    )
+    totals = picked.select(
         _zero("spend", MONEY).alias("total_spend"),
         _zero("revenue", MONEY).alias("total_revenue"),
         _zero("impressions", "bigint").alias("total_impressions"),
         _zero("clicks", "bigint").alias("total_clicks"),
         _zero("conversions", "bigint").alias("total_conversions"),
+        "best_channel_by_roas", "worst_channel_by_roas", "best_segment_by_conversion",
     )
-    totals = totals.select(
-        "*",
+    return totals.select(
+        "total_spend", "total_revenue", "total_impressions", "total_clicks", "total_conversions",
         safe_div("total_revenue", "total_spend").alias("overall_roas"),
         safe_div("total_clicks", "total_impressions").alias("overall_ctr"),
         safe_div("total_conversions", "total_clicks").alias("conversion_rate"),
         safe_div("total_spend", "total_conversions").alias("cpa"),
         safe_div("total_revenue", "total_conversions").alias("revenue_per_conversion"),
+        "best_channel_by_roas", "worst_channel_by_roas", "best_segment_by_conversion",
     )
-    ch = channel_summary(base).filter(F.col("roas").isNotNull())
-    best_worst = ch.agg(
-        F.min_by("channel", F.struct((-F.col("roas")).alias("r"), F.col("channel"))).alias("best_channel_by_roas"),
-        F.min_by("channel", F.struct(F.col("roas"), F.col("channel"))).alias("worst_channel_by_roas"),
-    )
-    seg = segment_summary(base).filter(F.col("conversion_rate").isNotNull())
-    best_seg = seg.agg(
-        F.min_by("segment", F.struct((-F.col("conversion_rate")).alias("r"), F.col("segment")))
-         .alias("best_segment_by_conversion"))
-    return totals.crossJoin(best_worst).crossJoin(best_seg)
 
 
 def kpis_as_rows(kpis: DataFrame) -> DataFrame:
