@@ -138,10 +138,16 @@ def retention_vs_ctr(v: DataFrame) -> DataFrame:
 
 
 def months_above_overall_ctr(v: DataFrame) -> DataFrame:
-    """Months whose unrounded weighted CTR is strictly above the all-time weighted CTR."""
-    monthly = v.groupBy(year_month("video_date").alias("month")).agg(_wctr().alias("_w"))
-    overall = v.agg(_wctr().alias("_overall"))
-    return (monthly.crossJoin(F.broadcast(overall))
+    """Months whose unrounded weighted CTR is strictly above the all-time weighted CTR.
+
+    The all-time figure is summed from the monthly numerators and
+    denominators (exact decimal and integer sums), so the videos are read once.
+    """
+    imp, ctr = F.col("impressions"), F.col("ctr_percent").cast("decimal(18,6)")
+    monthly = v.groupBy(year_month("video_date").alias("month")).agg(
+        F.sum(F.when(imp.isNotNull(), F.coalesce(imp * ctr, F.lit(0)))).alias("_num"), F.sum(imp).alias("_den"))
+    overall = monthly.agg(safe_div(F.sum("_num"), F.sum("_den")).alias("_overall"))
+    return (monthly.withColumn("_w", safe_div("_num", "_den")).crossJoin(F.broadcast(overall))
                    .filter(F.col("_w") > F.col("_overall"))
                    .select("month", round_half_up("_w", 2).alias("weighted_ctr_percent")))
 

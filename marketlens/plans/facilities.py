@@ -165,26 +165,37 @@ def count_by_ownership(h: DataFrame) -> DataFrame:
 
 
 def rating_distribution(h: DataFrame) -> DataFrame:
-    """Facilities per star band and unrated, as shares of all and of rated facilities."""
+    """Facilities per star band and unrated, as shares of all and of rated facilities.
+
+    Totals are summed from the bands themselves (at most six rows), so the
+    facilities are read once.
+    """
+    from pyspark.sql import Window
     band = F.coalesce(F.col("overall_rating").cast("string"), F.lit("unrated")).alias("rating_band")
     g = h.groupBy(band).agg(hospital_count().alias("hospitals"))
-    totals = h.agg(hospital_count().alias("_all"), rated_count().alias("_rated"))
-    j = g.crossJoin(F.broadcast(totals))
-    return j.select("rating_band", "hospitals", safe_div("hospitals", "_all").alias("share_of_all"),
-                    F.when(F.col("rating_band") != "unrated", safe_div("hospitals", "_rated")).alias("share_of_rated"))
+    everything = Window.partitionBy()
+    all_rows = F.sum("hospitals").over(everything)
+    rated = F.sum(F.when(F.col("rating_band") != "unrated", F.col("hospitals"))).over(everything)
+    return g.select("rating_band", "hospitals", safe_div(F.col("hospitals"), all_rows).alias("share_of_all"),
+                    F.when(F.col("rating_band") != "unrated", safe_div(F.col("hospitals"), rated))
+                     .alias("share_of_rated"))
 
 
 CATEGORY_ATTRIBUTES = ("hospital_ownership", "hospital_type", "emergency_services")
 
 
 def category_mix(h: DataFrame, attributes: Sequence[str] = CATEGORY_ATTRIBUTES) -> DataFrame:
-    """Share of facilities holding each value of each attribute."""
+    """Share of facilities holding each value of each attribute.
+
+    The total per attribute is summed from that attribute's value counts, a
+    window over the small grouped result, so the facilities are read once.
+    """
+    from pyspark.sql import Window
     long = h.select(F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value"))
                                         for a in attributes])).alias("kv")).select("kv.*")
     g = long.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("hospitals"))
-    total = h.agg(hospital_count().alias("_all"))
-    return g.crossJoin(F.broadcast(total)).select("attribute", "value", "hospitals",
-                                                  safe_div("hospitals", "_all").alias("share"))
+    total = F.sum("hospitals").over(Window.partitionBy("attribute"))
+    return g.select("attribute", "value", "hospitals", safe_div(F.col("hospitals"), total).alias("share"))
 
 
 def prep_summary(h: DataFrame) -> DataFrame:

@@ -98,25 +98,33 @@ def ctor_by_campaign(e: DataFrame, sends: DataFrame, min_opens: int = 30) -> Dat
     return g.select("campaign_name", "opens", "clicks", pct("clicks", "opens", 1).alias("ctor_pct"))
 
 
-def _overall(e: DataFrame, num: str) -> DataFrame:
-    return e.agg((F.lit(100.0) * safe_div(F.sum(num), F.count(F.lit(1)))).alias("_overall"))
+def _overall(per_key: DataFrame, num: str) -> DataFrame:
+    """100 x sum(num) / emails over every delivered email, from a per-key aggregate of all of them.
+
+    The per-key frame keeps unknown and NULL keys, so this is the whole-list
+    rate, and the fact table is de-duplicated only once for both figures.
+    """
+    return per_key.agg((F.lit(100.0) * safe_div(F.sum(num), F.sum("emails_sent"))).alias("_overall"))
 
 
 def campaigns_below_avg_open(e: DataFrame, sends: DataFrame) -> DataFrame:
     """Campaigns whose open rate is strictly below the whole list's (compared unrounded)."""
-    g = _by_campaign(e, sends, ["campaign_name"])
+    ps = per_send(e)
+    g = (ps.join(sends.select("send_id", "campaign_name"), "send_id", "inner")
+           .groupBy("campaign_name").agg(*_resum()))
     g = g.withColumn("_rate", F.lit(100.0) * safe_div("opens", "emails_sent"))
-    j = g.crossJoin(F.broadcast(_overall(e, "opened"))).filter(F.col("_rate") < F.col("_overall"))
+    j = g.crossJoin(F.broadcast(_overall(ps, "opens"))).filter(F.col("_rate") < F.col("_overall"))
     return j.select("campaign_name", "emails_sent", "opens", round_half_up("_rate", 1).alias("open_rate_pct"),
                     round_half_up("_overall", 1).alias("overall_open_rate_pct"))
 
 
 def sources_above_avg_click(e: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Sources whose click rate is strictly above the whole list's (compared unrounded)."""
-    j = per_subscriber(e).join(subscribers.select("subscriber_id", "source"), "subscriber_id", "inner")
+    pu = per_subscriber(e)
+    j = pu.join(subscribers.select("subscriber_id", "source"), "subscriber_id", "inner")
     g = j.groupBy("source").agg(*_resum())
     g = g.withColumn("_rate", F.lit(100.0) * safe_div("clicks", "emails_sent"))
-    k = g.crossJoin(F.broadcast(_overall(e, "clicked"))).filter(F.col("_rate") > F.col("_overall"))
+    k = g.crossJoin(F.broadcast(_overall(pu, "clicks"))).filter(F.col("_rate") > F.col("_overall"))
     return k.select("source", "emails_sent", "clicks", round_half_up("_rate", 2).alias("click_rate_pct"),
                     round_half_up("_overall", 2).alias("overall_click_rate_pct"))
 
