@@ -266,28 +266,30 @@ def list_overview(subscribers: DataFrame, sends: DataFrame, e: DataFrame, as_of:
     )
 
 
-def source_health_scorecard(subscribers: DataFrame, e: DataFrame, as_of: str = AS_OF,
-                            raw: DataFrame | None = None) -> DataFrame:
+def source_health_scorecard(subscribers: DataFrame, e: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Per source: list size, 180-day active, 90-day sunset, never-openers, emails and open rate.
 
-    ``e`` holds one row per engagement_id; the activity sets may come from the
-    raw rows (``raw``), which lets their filters reach the scan.
+    Emails, opens and both activity flags come from one aggregate per
+    subscriber over ``e`` (one row per engagement_id), joined to the list.
     """
-    t = subscriber_totals(subscribers, e)
-    act = e if raw is None else raw
-    a180 = active_subscribers(act, as_of, 180).withColumn("_a180", F.lit(True))
-    a90 = active_subscribers(act, as_of, 90).withColumn("_a90", F.lit(True))
-    j = t.join(a180, "subscriber_id", "left").join(a90, "subscriber_id", "left")
+    qualifies = ((F.col("opened") == 1) | (F.col("clicked") == 1))
+    per = e.groupBy("subscriber_id").agg(
+        F.count(F.lit(1)).alias("_emails"),
+        F.sum("opened").alias("_opens"),
+        F.max(qualifies & (F.col("open_datetime") >= cutoff(as_of, 180))).alias("_a180"),
+        F.max(qualifies & (F.col("open_datetime") >= cutoff(as_of, 90))).alias("_a90"),
+    )
+    j = subscribers.select("subscriber_id", "source").join(per, "subscriber_id", "left")
     g = j.groupBy("source").agg(
         F.count(F.lit(1)).alias("subscribers"),
         F.count(F.when(F.col("_a180"), 1)).alias("active_180d"),
-        F.count(F.when(F.col("_a90").isNull(), 1)).alias("sunset_90d"),
-        F.count(F.when(F.col("opens") == 0, 1)).alias("never_opened"),
-        F.sum("emails_received").cast("bigint").alias("emails_sent"),
-        F.sum("opens").cast("bigint").alias("_opens"),
+        F.count(F.when(~F.coalesce(F.col("_a90"), F.lit(False)), 1)).alias("sunset_90d"),
+        F.count(F.when(F.coalesce(F.col("_opens"), F.lit(0)) == 0, 1)).alias("never_opened"),
+        F.coalesce(F.sum("_emails"), F.lit(0)).cast("bigint").alias("emails_sent"),
+        F.sum("_opens").cast("bigint").alias("_o"),
     )
     return g.select("source", "subscribers", "active_180d", "sunset_90d", "never_opened", "emails_sent",
-                    pct("_opens", "emails_sent", 1).alias("open_rate_pct"))
+                    pct("_o", "emails_sent", 1).alias("open_rate_pct"))
 
 
 def resend_lift(e: DataFrame, sends: DataFrame) -> DataFrame:
