@@ -33,25 +33,38 @@ def _not_null(df: DataFrame, table: str, columns) -> DataFrame:
         F.lit(table).alias("table_name"), F.lit("not_null").alias("kind"), "s.column_name", "s.violations")
 
 
-def _reference(fact: DataFrame, table: str, column: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    keys = dim.select(F.col(dim_key).alias(column)).distinct()
-    orphans = fact.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit("reference").alias("kind"), F.lit(column).alias("column_name"),
-        "violations")
+def _event_checks(events: DataFrame, sends: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """NULL counts and unmatched references of the delivered emails, from one pass over them."""
+    known_send = sends.select("send_id").distinct().withColumn("_ks", F.lit(True))
+    known_sub = subscribers.select("subscriber_id").distinct().withColumn("_ku", F.lit(True))
+    j = (events.select(*EVENT_NOT_NULL).join(known_send, "send_id", "left")
+               .join(known_sub, "subscriber_id", "left"))
+    counts = j.agg(
+        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"nn_{c}") for c in EVENT_NOT_NULL],
+        F.count(F.when(F.col("send_id").isNotNull() & F.col("_ks").isNull(), 1)).alias("ref_send_id"),
+        F.count(F.when(F.col("subscriber_id").isNotNull() & F.col("_ku").isNull(), 1)).alias("ref_subscriber_id"),
+    )
+    rows = [F.struct(F.lit("not_null").alias("kind"), F.lit(c).alias("column_name"),
+                     F.col(f"nn_{c}").cast("bigint").alias("violations")) for c in EVENT_NOT_NULL]
+    rows += [F.struct(F.lit("reference").alias("kind"), F.lit(c).alias("column_name"),
+                      F.col(f"ref_{c}").cast("bigint").alias("violations")) for c in ("send_id", "subscriber_id")]
+    return counts.select(F.explode(F.array(*rows)).alias("s")).select(
+        F.lit("mail_events").alias("table_name"), "s.kind", "s.column_name", "s.violations")
 
 
 def constraint_violations(subscribers: DataFrame, sends: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per declared constraint with its violation count (zeros kept), on raw rows."""
+    """One row per declared constraint with its violation count (zeros kept), on raw rows.
+
+    The delivered emails are read twice: once grouped by engagement_id for
+    the key, once for every NULL and reference check together.
+    """
     parts = [
         _pk(subscribers, "subscribers", "subscriber_id"),
         _pk(sends, "sends", "send_id"),
         _pk(events, "mail_events", "engagement_id"),
         _not_null(subscribers, "subscribers", SUBSCRIBER_COLUMNS),
         _not_null(sends, "sends", SEND_COLUMNS),
-        _not_null(events, "mail_events", EVENT_NOT_NULL),
-        _reference(events, "mail_events", "send_id", sends, "send_id"),
-        _reference(events, "mail_events", "subscriber_id", subscribers, "subscriber_id"),
+        _event_checks(events, sends, subscribers),
     ]
     out = parts[0]
     for p in parts[1:]:
