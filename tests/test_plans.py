@@ -43,3 +43,40 @@ def test_facts_reduced_before_the_dimension_join(spark, sf_tiny):
 def test_keep_first_limits_before_shuffle(spark, sf_tiny):
     p = plan(fj.hospital_kpis(spark, sf_tiny))
     assert "WindowGroupLimit" in p
+
+
+def _unpartitioned_windows_over_raw_rows(plan_text):
+    """Unpartitioned Window nodes whose input reaches a scan without an aggregate or limit in between."""
+    lines = plan_text.splitlines()
+    bad = []
+    for i, line in enumerate(lines):
+        if "Window [" not in line or "], [], [" not in line:
+            continue
+        indent = len(line) - len(line.lstrip(" :+-"))
+        for child in lines[i + 1:]:
+            child_indent = len(child) - len(child.lstrip(" :+-"))
+            if child_indent <= indent:
+                break
+            if any(n in child for n in ("Aggregate", "TakeOrderedAndProject", "GlobalLimit", "CollectLimit")):
+                break
+            if "Scan" in child:
+                bad.append(line.strip()[:120])
+                break
+    return bad
+
+
+@pytest.mark.parametrize("name", sorted(__import__("tests.test_against_sql", fromlist=["CASES"]).CASES))
+def test_no_single_task_window_over_facts(spark, sf_tiny, name):
+    from tests.test_against_sql import CASES
+    df = CASES[name][0](spark, sf_tiny)
+    assert not _unpartitioned_windows_over_raw_rows(df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_detector_flags_a_window_over_raw_rows(spark, sf_tiny):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    raw = spark.read.parquet(f"{sf_tiny}/mail_events.parquet")
+    bad = raw.withColumn("n", F.row_number().over(Window.orderBy("engagement_id")))
+    assert _unpartitioned_windows_over_raw_rows(plan(bad))
+    ok = raw.groupBy("send_id").count().withColumn("n", F.row_number().over(Window.orderBy("send_id")))
+    assert not _unpartitioned_windows_over_raw_rows(plan(ok))
