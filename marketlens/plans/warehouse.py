@@ -96,21 +96,23 @@ def clean_events(events: DataFrame, sends: DataFrame, subscribers: DataFrame) ->
 def signed_up_by(subscribers: DataFrame, sends: DataFrame) -> DataFrame:
     """Per send, the number of subscribers whose signup date is on or before the send date.
 
-    Computed from a running count of signups per calendar day, so no
-    subscriber-send pair is ever formed: the ordered window runs over one
-    row per signup day plus one per send.
+    A running count of signups runs over a calendar with one row per day
+    between the first and last signup (bounded by the date span, not by the
+    list size); each send then looks up its day by an equi-join, clamped to
+    the calendar. No subscriber-send pair is formed.
     """
     from pyspark.sql import Window
-    daily = subscribers.groupBy(F.col("signup_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    marks = daily.select("day", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("send_id"), "n")
-    marks = marks.unionByName(sends.select(F.col("send_date").alias("day"), F.lit(1).alias("kind"), "send_id",
-                                           F.lit(0).cast("bigint").alias("n")))
-    w = Window.orderBy(F.col("day").asc_nulls_last(), "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = marks.withColumn("eligible", F.sum("n").over(w))
-    # A NULL signup date is never on or before a send; a NULL send date has no eligible subscribers.
-    nulls_first = F.when(F.col("day").isNull(), F.lit(0)).otherwise(F.col("eligible"))
-    return running.filter(F.col("kind") == 1).select("send_id", F.coalesce(nulls_first, F.lit(0)).cast("bigint")
-                                                     .alias("eligible_subscribers"))
+    daily = (subscribers.filter(F.col("signup_date").isNotNull())
+             .groupBy(F.col("signup_date").alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    bounds = daily.agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    calendar = bounds.select(F.explode(F.sequence("_first", "_last")).alias("day"))
+    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (calendar.join(daily, "day", "left")
+               .select("day", F.sum(F.coalesce(F.col("n"), F.lit(0))).over(w).alias("_eligible")))
+    lookup = sends.select("send_id", "send_date").crossJoin(F.broadcast(bounds)).select(
+        "send_id", F.when(F.col("send_date") >= F.col("_first"), F.least("send_date", "_last")).alias("day"))
+    return lookup.join(running, "day", "left").select(
+        "send_id", F.coalesce(F.col("_eligible"), F.lit(0)).cast("bigint").alias("eligible_subscribers"))
 
 
 def eligible_audience_by_send(subscribers: DataFrame, sends: DataFrame, events: DataFrame) -> DataFrame:

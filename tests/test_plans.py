@@ -45,31 +45,37 @@ def test_keep_first_limits_before_shuffle(spark, sf_tiny):
     assert "WindowGroupLimit" in p
 
 
-def _unpartitioned_windows_over_raw_rows(plan_text):
-    """Unpartitioned Window nodes whose input reaches a scan without an aggregate or limit in between."""
-    lines = plan_text.splitlines()
-    bad = []
-    for i, line in enumerate(lines):
-        if "Window [" not in line or "], [], [" not in line:
-            continue
-        indent = len(line) - len(line.lstrip(" :+-"))
-        for child in lines[i + 1:]:
-            child_indent = len(child) - len(child.lstrip(" :+-"))
-            if child_indent <= indent:
-                break
-            if any(n in child for n in ("Aggregate", "TakeOrderedAndProject", "GlobalLimit", "CollectLimit")):
-                break
-            if "Scan" in child:
-                bad.append(line.strip()[:120])
-                break
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _reaches_relation_unreduced(node):
+    """True if some path from ``node`` down to a table scan has no aggregate or limit on it."""
+    name = node.nodeName()
+    if name in ("Aggregate", "GlobalLimit", "LocalLimit", "Deduplicate", "Expand"):
+        return False
+    if "Relation" in name or name in ("Range", "LocalRelation"):
+        return "Relation" in name
+    return any(_reaches_relation_unreduced(c) for c in _children(node))
+
+
+def _unpartitioned_windows_over_raw_rows(df):
+    """Unpartitioned Window nodes of the optimized plan that read table rows directly."""
+    bad, stack = [], [df._jdf.queryExecution().optimizedPlan()]
+    while stack:
+        node = stack.pop()
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            if any(_reaches_relation_unreduced(c) for c in _children(node)):
+                bad.append(node.simpleStringWithNodeId() if hasattr(node, "simpleStringWithNodeId") else str(node)[:120])
+        stack.extend(_children(node))
     return bad
 
 
 @pytest.mark.parametrize("name", sorted(__import__("tests.test_against_sql", fromlist=["CASES"]).CASES))
 def test_no_single_task_window_over_facts(spark, sf_tiny, name):
     from tests.test_against_sql import CASES
-    df = CASES[name][0](spark, sf_tiny)
-    assert not _unpartitioned_windows_over_raw_rows(df._jdf.queryExecution().executedPlan().toString())
+    assert not _unpartitioned_windows_over_raw_rows(CASES[name][0](spark, sf_tiny))
 
 
 def test_detector_flags_a_window_over_raw_rows(spark, sf_tiny):
@@ -77,6 +83,6 @@ def test_detector_flags_a_window_over_raw_rows(spark, sf_tiny):
     from pyspark.sql import functions as F
     raw = spark.read.parquet(f"{sf_tiny}/mail_events.parquet")
     bad = raw.withColumn("n", F.row_number().over(Window.orderBy("engagement_id")))
-    assert _unpartitioned_windows_over_raw_rows(plan(bad))
+    assert _unpartitioned_windows_over_raw_rows(bad)
     ok = raw.groupBy("send_id").count().withColumn("n", F.row_number().over(Window.orderBy("send_id")))
-    assert not _unpartitioned_windows_over_raw_rows(plan(ok))
+    assert not _unpartitioned_windows_over_raw_rows(ok)
