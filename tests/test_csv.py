@@ -47,3 +47,21 @@ def test_csv_round_trip(spark, tmp_path):
     back = read_text_csv(spark, out, null_tokens=(), multi_line=True, keep_order=False)
     got = sorted((r.a, r.b, r.c) for r in back.collect())
     assert got == sorted([("  padded ", None, 'q"uote'), ("", "b", "line\nbreak")])
+
+
+def test_file_order_survives_many_splits(spark, tmp_path):
+    path = tmp_path / "many.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("seq,payload\n")
+        for i in range(50000):
+            fh.write(f"{i},row-{(i * 7919) % 50000}\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        df = read_text_csv(spark, str(path))
+        assert df.rdd.getNumPartitions() > 10
+        seq = [int(r.seq) for r in df.orderBy(*FILE_ORDER).select("seq").collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert seq == list(range(50000))
