@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.functions.dates import parse_multi_format_date
 from marketlens.functions.numeric import exact_mean, round_half_up, safe_div, weighted_mean

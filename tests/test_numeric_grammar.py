@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from marketlens.functions.text import looks_numeric, plain_number
 
