@@ -97,3 +97,23 @@ def test_rating_by_state_top_n(spark, tmp_path):
     h = facilities.hospitals_table(facilities.clean_extract(df))
     top = [(r.position, r.state) for r in facilities.rating_by(h, "state", top_n=2).orderBy("position").collect()]
     assert top == [(1, "CA"), (2, "NY")]
+
+
+def test_clean_extract_from_a_csv_with_bom(spark, tmp_path):
+    from marketlens.sources.csv import read_sentinel_csv
+    header = ",".join(RAW_COLS)
+
+    def line(fid, rating, name):
+        values = {c: "x" for c in RAW_COLS}
+        values.update({"facility_id": fid, "hospital_overall_rating": rating, "facility_name": name, "state": "CA"})
+        return ",".join(values[c] for c in RAW_COLS)
+
+    text = "﻿" + "\n".join([header, line("010001", "4", " A "), line("010001", "1", "B"),
+                                 line("", "5", "C"), line("020002", "Not Available", "NA")]) + "\n"
+    path = tmp_path / "extract.csv"
+    path.write_bytes(text.encode("utf-8"))
+    h = {r.facility_id: r for r in facilities.hospitals_table(
+        facilities.clean_extract(read_sentinel_csv(spark, str(path)))).collect()}
+    assert set(h) == {"010001", "020002"}
+    assert (h["010001"].facility_name, h["010001"].overall_rating) == ("A", 4)
+    assert (h["020002"].facility_name, h["020002"].overall_rating, h["020002"].is_top_rated) == ("NA", None, False)
