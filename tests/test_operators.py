@@ -83,3 +83,16 @@ def test_cli_lists_jobs_and_gates_exit_status(spark, sf_tiny, tmp_path):
     assert cli.main(["lift_summary", sf_tiny, "--show", "0", "--output", str(tmp_path / "lift")]) == 0
     assert spark.read.parquet(str(tmp_path / "lift")).count() == 1
     assert cli.main(["quality_gate", sf_tiny, "--show", "0"]) in (0, 1, 3)
+
+
+def test_user_sql_files_run_over_views(spark, tmp_path):
+    from marketlens.plans.reports import run_sql_files
+    (tmp_path / "q").mkdir()
+    (tmp_path / "q" / "by_kind.sql").write_text("SELECT kind, count(*) AS n FROM things GROUP BY kind")
+    (tmp_path / "q" / "broken.sql").write_text("SELECT nope FROM things")
+    things = spark.createDataFrame([("a",), ("a",), ("b",)], "kind string")
+    files = [str(tmp_path / "q" / "by_kind.sql"), str(tmp_path / "q" / "broken.sql")]
+    status = {r.analysis: (r.status, r.result_rows) for r in
+              run_sql_files(spark, {"things": things}, files, str(tmp_path / "out")).collect()}
+    assert status == {"broken": ("failed", None), "by_kind": ("ok", 2)}
+    assert sorted(r.n for r in spark.read.parquet(str(tmp_path / "out" / "by_kind")).collect()) == [1, 2]
