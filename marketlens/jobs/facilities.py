@@ -24,7 +24,7 @@ def hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_prep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the extract, store the facilities and measures tables (Parquet and CSV) and return facilities.
+    """Clean the extract, store facilities, measures (Parquet and CSV) and row counts; return facilities.
 
     The cleaned frame is written once and both tables are read back from
     that copy, so the extract is scanned and de-duplicated only once.
@@ -35,7 +35,9 @@ def facility_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     write_csv(hosp, output_path(spark, "facility_prep", "hospitals_csv"))
     write_csv(meas, output_path(spark, "facility_prep", "measures_csv"))
     replace_table(meas, output_path(spark, "facility_prep", "measures"))
-    return replace_table(hosp, output_path(spark, "facility_prep", "hospitals"))
+    stored_hosp = replace_table(hosp, output_path(spark, "facility_prep", "hospitals"))
+    replace_table(facilities.prep_summary(stored_hosp), output_path(spark, "facility_prep", "summary"))
+    return stored_hosp
 
 
 def hospital_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,9 @@ MAIL_ANALYSES = (
 def load_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the video export and store it with its date and period; return the stored table.
 
+    In the stored table ``publish_date`` is the parsed date (also in
+    ``video_date``) and the exported text is kept as ``publish_date_text``.
+
     Dates are checked before anything is written, so a bad value leaves any
     earlier copy in place; the write itself replaces the whole table, so a
     rerun after a stop gives the same table.
@@ -41,7 +44,8 @@ def load_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     v = channel.prepare_videos(raw)
     # Evaluates the strict date parse over every row before writing; raises naming a bad value.
     v.agg(F.count("video_date")).collect()
-    return replace_table(v, output_path(spark, "channel", "videos"))
+    stored = v.withColumn("publish_date_text", F.col("publish_date")).withColumn("publish_date", F.col("video_date"))
+    return replace_table(stored, output_path(spark, "channel", "videos"))
 
 
 def video_stats_load(spark: SparkSession, data_dir: str) -> DataFrame:
