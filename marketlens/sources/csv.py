@@ -4,7 +4,8 @@ Quoted fields may contain doubled quotes; embedded newlines need
 ``multi_line=True``, which stops a file from being split across tasks, so it
 is off by default. A row with more fields than the header is unreadable input
 and fails the read instead of being silently cut; a short row is padded with
-NULLs. Column names are used as written, dots and spaces included.
+NULLs. Column names are used as written, dots and spaces included; repeated
+header names get their position appended (`a0`, `a1`).
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ class UnreadableInput(ValueError):
     """The file cannot be read as the expected CSV (for example a row with too many fields)."""
 
 
-def _reader(spark: SparkSession, multi_line: bool):
+def _reader(spark: SparkSession, multi_line: bool, check_header: bool = True):
+    # With check_header every file's header must match the column names; repeated header
+    # names get positional suffixes, which no file header spells, so that check is skipped there.
     return (spark.read.option("header", True).option("escape", '"').option("quote", '"')
             .option("multiLine", multi_line).option("inferSchema", False)
-            .option("mode", "PERMISSIVE").option("enforceSchema", False))
+            .option("mode", "PERMISSIVE").option("enforceSchema", not check_header))
 
 
 def _header(spark: SparkSession, path: str, multi_line: bool) -> list[str]:
@@ -46,8 +49,11 @@ def read_text_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = D
     frame is evaluated.
     """
     cols = _header(spark, path, multi_line)
+    raw_names = spark.read.option("header", False).option("multiLine", multi_line).csv(path).limit(1).first()
+    repeated = raw_names is not None and len(set(raw_names)) < len(raw_names)
     schema = ", ".join(f"`{c}` string" for c in cols) + f", {_BAD} string"
-    df = (_reader(spark, multi_line).schema(schema).option("columnNameOfCorruptRecord", _BAD)
+    df = (_reader(spark, multi_line, check_header=not repeated).schema(schema)
+          .option("columnNameOfCorruptRecord", _BAD)
           .option("nullValue", None).option("emptyValue", "").csv(path))
     if keep_order:
         df = with_split_order(df)

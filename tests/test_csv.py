@@ -65,3 +65,9 @@ def test_file_order_survives_many_splits(spark, tmp_path):
     finally:
         spark.conf.set(key, before)
     assert seq == list(range(50000))
+
+
+def test_repeated_headers_get_positional_names(spark, tmp_path):
+    df = read_text_csv(spark, write(tmp_path, "dup.csv", "a,a,b\n1,2,3\n"), keep_order=False)
+    assert df.columns == ["a0", "a1", "b"]
+    assert [tuple(r) for r in df.collect()] == [("1", "2", "3")]
