@@ -2,6 +2,7 @@
 
     python -m marketlens.cli quality_gate /data/marketing
     spark-submit marketlens/cli.py lift_summary /data/marketing --output /out/lift
+    python -m marketlens.cli audit /exports/orders.csv --key order_id --rules rules.json --load-to /clean/orders
 
 The process exit status carries the outcome: a load gate exits with its
 audit status (0 PASS, 1 REVIEW, 3 FAIL, 2 unreadable input), a report run
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -46,7 +48,42 @@ def available_jobs() -> dict:
     return jobs
 
 
+def load_rules(path: str | None) -> dict:
+    """Range rules from a JSON object mapping a column to an optional ``min`` and ``max``."""
+    if not path:
+        return {}
+    with open(path, encoding="utf-8") as fh:
+        raw = json.load(fh)
+    return {col: (bounds.get("min"), bounds.get("max")) for col, bounds in raw.items()}
+
+
+def audit_main(argv: list[str]) -> int:
+    """Audit one CSV or Parquet export; print the findings; load it unless FAIL; exit with the gate status."""
+    parser = argparse.ArgumentParser(prog="marketlens audit")
+    parser.add_argument("path", help="a CSV file or folder, or a Parquet file or folder")
+    parser.add_argument("--key", help="key column whose repeated values are reported")
+    parser.add_argument("--rules", help="JSON file: {column: {min: x, max: y}}, bounds inclusive")
+    parser.add_argument("--format", choices=["csv", "parquet"], help="default: from the file name")
+    parser.add_argument("--load-to", help="write the audited table here (Parquet) unless the verdict is FAIL")
+    parser.add_argument("--report", help="write the findings here (Parquet)")
+    args = parser.parse_args(argv)
+
+    from marketlens.jobs.quality import gate_path
+    spark = SparkSession.builder.appName("marketlens-audit").getOrCreate()
+    fmt = args.format or ("parquet" if args.path.rstrip("/").endswith(".parquet") else "csv")
+    gate, found = gate_path(spark, args.path, fmt, args.key, load_rules(args.rules), args.load_to)
+    if found is not None:
+        found.orderBy("position").show(100, truncate=False)
+        if args.report:
+            found.write.mode("overwrite").parquet(args.report)
+    gate.show(truncate=False)
+    return int(gate.first()["exit_code"])
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "audit":
+        return audit_main(argv[1:])
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(jobs))

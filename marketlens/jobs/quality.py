@@ -95,16 +95,31 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate_table(spark, df, CONTACT_KEY, None, output_path(spark, "gate", "contact_export"))
 
 
-def gate_csv(spark: SparkSession, path: str, key: str | None, rules, target: str) -> DataFrame:
-    """Audit a CSV export and load it unless FAIL; exit status 2 when the file cannot be read."""
+def gate_path(spark: SparkSession, path: str, fmt: str, key: str | None, rules, target: str | None):
+    """Audit the export at ``path`` (``csv`` or ``parquet``) and load it to ``target`` unless FAIL.
+
+    Returns (gate row, findings); the findings are None and the exit status
+    is 2 when the input cannot be read.
+    """
     from marketlens.sources.csv import read_text_csv
+    from marketlens.sources.text_exports import as_text, with_file_order
     try:
-        df = read_text_csv(spark, path)
-        return gate_table(spark, df, key, rules, target)
+        df = read_text_csv(spark, path) if fmt == "csv" else as_text(with_file_order(spark.read.parquet(path)))
+        found = quality.findings(df, key, rules)
+        gate = quality.gate(quality.verdict(found))
+        row = gate.first()
     except Exception as exc:
         text = str(exc)
         if "PATH_NOT_FOUND" not in text and "too many fields" not in text:
             raise
         return spark.createDataFrame(
             [("UNREADABLE", quality.EXIT_CODES["UNREADABLE"], None, None, False)],
-            "verdict string, exit_code int, fail_reasons bigint, review_reasons bigint, loaded boolean")
+            "verdict string, exit_code int, fail_reasons bigint, review_reasons bigint, loaded boolean"), None
+    if row["loaded"] and target:
+        replace_table(df.select(*data_columns(df)), target)
+    return spark.createDataFrame([row], gate.schema), found
+
+
+def gate_csv(spark: SparkSession, path: str, key: str | None, rules, target: str) -> DataFrame:
+    """Audit a CSV export and load it unless FAIL; exit status 2 when the file cannot be read."""
+    return gate_path(spark, path, "csv", key, rules, target)[0]

@@ -99,3 +99,19 @@ def test_csv_gate_exit_codes(spark, tmp_path):
     assert spark.read.parquet(target).count() == 2
     assert gate_csv(spark, str(bad), "id", None, str(tmp_path / "x")).first().exit_code == 2
     assert gate_csv(spark, str(tmp_path / "missing.csv"), "id", None, str(tmp_path / "y")).first().exit_code == 2
+
+
+def test_cli_audit_with_rules_file(spark, tmp_path):
+    import json
+    from marketlens import cli
+    # Made-up order rows for the test.
+    rows = "order_id,price,quantity\n" + "".join(f"{i},{i}.50,{1 + i % 3}\n" for i in range(1, 40)) + "40,99999,2\n"
+    (tmp_path / "orders.csv").write_text(rows)
+    (tmp_path / "rules.json").write_text(json.dumps({"price": {"min": 0.01, "max": 10000}, "quantity": {"min": 1}}))
+    code = cli.main(["audit", str(tmp_path / "orders.csv"), "--key", "order_id", "--rules", str(tmp_path / "rules.json"),
+                     "--load-to", str(tmp_path / "clean"), "--report", str(tmp_path / "findings")])
+    assert code == 1
+    found = spark.read.parquet(str(tmp_path / "findings")).collect()
+    assert [(r.check, r.column, r.value) for r in found] == [("range", "price", 1 / 40)]
+    assert spark.read.parquet(str(tmp_path / "clean")).count() == 40
+    assert cli.main(["audit", str(tmp_path / "nope.csv")]) == 2
