@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,10 +157,14 @@ def campaign_report(spark: SparkSession, data_dir: str, source: str = "ad_spend"
         "trend": campaigns.monthly_trend(base),
         "performers": campaigns.top_bottom_performers(base),
     }
-    counts = []
-    for position, name in enumerate(REPORT_TABLES, start=1):
-        stored = replace_table(tables[name], f"{out}/{position}_{name}")
-        counts.append((name, position, stored.count()))
+    def store(item):
+        position, name = item
+        return (name, position, replace_table(tables[name], f"{out}/{position}_{name}").count())
+
+    # The five tables are independent jobs over the stored base; submitting them together lets
+    # them share the cluster. Rows keep the report order.
+    with ThreadPoolExecutor(max_workers=len(REPORT_TABLES)) as pool:
+        counts = list(pool.map(store, enumerate(REPORT_TABLES, start=1)))
     replace_table(spark.createDataFrame(list(campaigns.METRIC_DEFINITIONS), "metric string, definition string"),
                   f"{out}/definitions")
     source_rows = raw.count()
