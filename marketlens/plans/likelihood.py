@@ -5,7 +5,7 @@ are the subscriber's source, the send's segment, tenure at send time and
 the subscriber's history before that send (emails received and open rate
 in strictly earlier sends). History is computed from one row per
 (subscriber, send date), so each window partition holds at most one row
-per send date. The model is a Spark ML logistic regression trained on the
+per send date even for a subscriber with a very large share of the emails. The model is a Spark ML logistic regression trained on the
 sends before a cut-off date; the later sends are scored as unseen sends.
 """
 
