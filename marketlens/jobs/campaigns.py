@@ -38,3 +38,7 @@ def channel_segment_roas_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_kpis(base(spark, data_dir))
+
+
+def channel_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.channel_monthly_trend(base(spark, data_dir))

@@ -85,3 +85,7 @@ def user_measures_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.plans import measures
     return measures.evaluate(hospitals(spark, data_dir), measures.facility_measures(),
                              by=["hospital_ownership"], filters={"emergency_services": ["Yes"]})
+
+
+def type_ownership_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facilities.type_ownership_mix(hospitals(spark, data_dir))

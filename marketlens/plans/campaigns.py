@@ -182,6 +182,19 @@ def campaign_kpis(base: DataFrame) -> DataFrame:
     )
 
 
+def channel_monthly_trend(base: DataFrame) -> DataFrame:
+    """Per channel and month: spend, revenue, ROAS and revenue change from the channel's previous month present.
+
+    The window is partitioned by channel and runs over that channel's months,
+    a few dozen rows each.
+    """
+    from pyspark.sql import Window
+    m = with_ratios(_resum(base.filter(F.col("channel").isNotNull()), ["channel", "month"]))
+    prev = F.lag("revenue").over(Window.partitionBy("channel").orderBy("month"))
+    return m.select("channel", "month", "spend", "revenue", "roas",
+                    (safe_div(F.col("revenue"), prev) - F.lit(1.0)).alias("mom_revenue_change"))
+
+
 def kpis_as_rows(kpis: DataFrame) -> DataFrame:
     """The one-row scorecard as one (metric, value) row per field, in field order."""
     fields = kpis.columns
@@ -261,3 +274,8 @@ UNION ALL SELECT 'segments', 3, count(DISTINCT segment) FROM ad_spend
 UNION ALL SELECT 'trend', 4, count(DISTINCT strftime(date, '%Y-%m')) FROM ad_spend
 UNION ALL SELECT 'performers', 5, 2 * least(5, (SELECT count(*) FROM (SELECT DISTINCT channel, segment FROM ad_spend
                                                 WHERE channel IS NOT NULL AND segment IS NOT NULL)))"""
+
+CHANNEL_MONTHLY_TREND_SQL = f"""WITH b AS (SELECT channel, strftime(date, '%Y-%m') AS month, {_sums_sql()} FROM ad_spend
+                 WHERE channel IS NOT NULL GROUP BY ALL)
+SELECT channel, month, spend, revenue, {_ROAS} AS roas,
+       {div('revenue', 'lag(revenue) OVER (PARTITION BY channel ORDER BY month)')} - 1.0 AS mom_revenue_change FROM b"""

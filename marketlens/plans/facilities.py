@@ -198,6 +198,20 @@ def category_mix(h: DataFrame, attributes: Sequence[str] = CATEGORY_ATTRIBUTES)
     return g.select("attribute", "value", "hospitals", safe_div(F.col("hospitals"), total).alias("share"))
 
 
+def type_ownership_mix(h: DataFrame) -> DataFrame:
+    """Facilities per (hospital type, ownership), with the share of the type and the average rating.
+
+    The type total is summed from the grouped rows with a window partitioned
+    by type, so the facilities are read once.
+    """
+    from pyspark.sql import Window
+    g = h.groupBy("hospital_type", "hospital_ownership").agg(
+        hospital_count().alias("hospitals"), avg_star_rating().alias("avg_star_rating"))
+    total = F.sum("hospitals").over(Window.partitionBy("hospital_type"))
+    return g.select("hospital_type", "hospital_ownership", "hospitals",
+                    safe_div(F.col("hospitals"), total).alias("share_of_type"), "avg_star_rating")
+
+
 def prep_summary(h: DataFrame) -> DataFrame:
     return h.agg(hospital_count().alias("rows"), rated_count().alias("rated_rows"),
                  top_rated_count().alias("top_rated_rows"))
@@ -301,3 +315,8 @@ SELECT state, count(*) AS hospitals, count(overall_rating) AS rated, {_AVG} AS a
        {div('sum(safety_measure_count)', 'count(safety_measure_count)')} AS avg_safety_measure_count,
        count(*) FILTER (WHERE overall_rating >= 4) AS top_rated
 FROM h GROUP BY state"""
+
+TYPE_OWNERSHIP_MIX_SQL = f"""WITH {_H},
+g AS (SELECT hospital_type, hospital_ownership, count(*) AS hospitals, {_AVG} AS avg_star_rating FROM h GROUP BY ALL)
+SELECT hospital_type, hospital_ownership, hospitals,
+       {div('hospitals', 'sum(hospitals) OVER (PARTITION BY hospital_type)')} AS share_of_type, avg_star_rating FROM g"""
