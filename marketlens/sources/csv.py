@@ -62,7 +62,11 @@ def read_text_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = D
     fields = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
     too_long = F.col(_BAD).isNotNull() & (fields > len(cols))
     # A filter, so the check runs on every row even when no later step reads the raw record.
-    failure = F.raise_error(F.concat(F.lit("unreadable row with too many fields: "), F.substring(F.col(_BAD), 1, 200)))
+    # The message also names the row's first field: Spark refuses scans that would read only
+    # the corrupt-record column (as a bare count would), and this keeps a data column in every scan.
+    failure = F.raise_error(F.concat(
+        F.lit("unreadable row with too many fields: "), F.substring(F.col(_BAD), 1, 200),
+        F.lit(" (first field: "), F.coalesce(F.col(f"`{cols[0]}`"), F.lit("")), F.lit(")")))
     checked = df.filter(F.when(too_long, failure).isNull())
     out = [null_if_token(F.col(f"`{c}`"), null_tokens).alias(c) for c in cols]
     extra = [F.col(c) for c in FILE_ORDER if keep_order]

@@ -71,3 +71,9 @@ def test_repeated_headers_get_positional_names(spark, tmp_path):
     df = read_text_csv(spark, write(tmp_path, "dup.csv", "a,a,b\n1,2,3\n"), keep_order=False)
     assert df.columns == ["a0", "a1", "b"]
     assert [tuple(r) for r in df.collect()] == [("1", "2", "3")]
+
+
+def test_bare_count_works(spark, tmp_path):
+    path = write(tmp_path, "count.csv", "a,b\n1,2\n3,4\n")
+    assert read_text_csv(spark, path).count() == 2
+    assert read_text_csv(spark, path, keep_order=False).count() == 2
