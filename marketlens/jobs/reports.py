@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from marketlens.jobs.common import output_path
 from marketlens.plans import campaigns, channel, mailing, warehouse
 from marketlens.plans.reports import run_pack, run_sql_files
 from marketlens.queries import example_files
-from marketlens.sources.sinks import replace_table
+from marketlens.sources.sinks import replace_table, table_exists
 from marketlens.sources.tables import read_table, require_columns
+from marketlens.streaming.mail_streams import source_tag
 
 CHANNEL_ANALYSES = (
     "weighted_ctr_by_period", "simple_vs_weighted_ctr", "ctr_percent_change", "weighted_ctr_by_month",
@@ -64,26 +66,42 @@ def channel_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- email ------------------------------------------------------------------
 
+def _warehouse_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    tag = source_tag(os.path.abspath(data_dir))
+    return {name: output_path(spark, "mail", tag, name)
+            for name in ("violations", "engagement", "subscribers", "sends")}
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Check, de-duplicate and store the email star schema; return the stored tables.
 
     Constraint violations are counted on the raw rows and stored first.
     Subscribers are stored with their derived status in ``status`` and the
-    exported one in ``exported_status``.
+    exported one in ``exported_status``. Tables are stored per source folder.
     """
+    paths = _warehouse_paths(spark, data_dir)
     subs = read_table(spark, data_dir, "subscribers")
     sends = read_table(spark, data_dir, "sends")
     raw = read_table(spark, data_dir, "mail_events")
-    replace_table(warehouse.constraint_violations(subs, sends, raw), output_path(spark, "mail", "violations"))
-    engagement = replace_table(mailing.dedup_events(raw), output_path(spark, "mail", "engagement"))
+    replace_table(warehouse.constraint_violations(subs, sends, raw), paths["violations"])
+    engagement = replace_table(mailing.dedup_events(raw), paths["engagement"])
     derived = mailing.derive_status(subs, engagement)
     subs_out = (subs.withColumnRenamed("status", "exported_status").join(derived, "subscriber_id", "left")
                     .withColumnRenamed("derived_status", "status"))
-    stored_subs = replace_table(subs_out, output_path(spark, "mail", "subscribers"))
-    stored_sends = replace_table(sends, output_path(spark, "mail", "sends"))
+    stored_subs = replace_table(subs_out, paths["subscribers"])
+    stored_sends = replace_table(sends, paths["sends"])
     return {"subscribers": stored_subs, "sends": stored_sends, "mail_events": engagement}
 
 
+def stored_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The schema stored by the last build over ``data_dir``; built now if it was never stored."""
+    paths = _warehouse_paths(spark, data_dir)
+    if not all(table_exists(spark, p) for p in paths.values()):
+        return build_warehouse(spark, data_dir)
+    return {"subscribers": spark.read.parquet(paths["subscribers"]), "sends": spark.read.parquet(paths["sends"]),
+            "mail_events": spark.read.parquet(paths["engagement"])}
+
+
 def mail_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the schema and report the list overview from the stored tables."""
     t = build_warehouse(spark, data_dir)
@@ -91,8 +109,12 @@ def mail_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the fourteen email analyses, in their listed order, over the built schema."""
-    t = build_warehouse(spark, data_dir)
+    """Run the fourteen email analyses, in their listed order, over the stored schema.
+
+    Reads the tables the last ``mail_warehouse_build`` stored for this source, so
+    delivered emails are not de-duplicated again; builds them first if absent.
+    """
+    t = stored_warehouse(spark, data_dir)
     subs, sends, e = t["subscribers"], t["sends"], t["mail_events"]
     fns = {
         "engagement_summary": lambda: mailing.engagement_summary(e),

@@ -28,3 +28,10 @@ def write_csv(df: DataFrame, path: str) -> None:
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
+
+
+def table_exists(spark, path: str) -> bool:
+    """True when ``path`` holds a completely written table (its ``_SUCCESS`` marker is present)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

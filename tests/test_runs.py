@@ -38,3 +38,14 @@ def test_campaign_report_end_to_end(spark, sf_tiny, tmp_path):
     assert elapsed < 30
     flags = spark.read.parquet(str(tmp_path / "out" / "campaign_report" / "2_channels")).select("roas_flag").distinct()
     assert {r.roas_flag for r in flags.collect()} <= {"profitable", "underwater", None}
+
+
+def test_report_run_reads_the_stored_schema(spark, sf_tiny, tmp_path):
+    spark.conf.set("marketlens.output.dir", str(tmp_path / "out"))
+    paths = reports._warehouse_paths(spark, sf_tiny)
+    assert not any(reports.table_exists(spark, p) for p in paths.values())
+    overview = reports.mail_warehouse_build(spark, sf_tiny).first()
+    assert all(reports.table_exists(spark, p) for p in paths.values())
+    stored = reports.stored_warehouse(spark, sf_tiny)
+    assert stored["subscribers"].count() == overview.subscribers
+    assert stored["mail_events"].count() == overview.emails
