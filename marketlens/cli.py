@@ -16,7 +16,7 @@ import inspect
 import json
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs import (
     audience,
@@ -37,13 +37,14 @@ REPORT_RUNS = {"channel_report_run", "mail_report_run", "custom_query_run"}
 
 
 def available_jobs() -> dict:
-    """Public functions of the job modules that take ``(spark, data_dir)``."""
+    """Public functions of the job modules that take ``(spark, data_dir)`` and return a DataFrame."""
     jobs = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters) == ["spark", "data_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
                 jobs[name] = fn
     return jobs
 

@@ -79,6 +79,7 @@ def test_cli_lists_jobs_and_gates_exit_status(spark, sf_tiny, tmp_path):
     jobs = cli.available_jobs()
     assert {"lift_summary", "quality_gate", "select_audience", "sunset_candidates"} <= set(jobs)
     assert "output_path" not in jobs and "events" in jobs
+    assert "build_warehouse" not in jobs and "stored_warehouse" not in jobs
     spark.conf.set("marketlens.output.dir", str(tmp_path / "out"))
     assert cli.main(["lift_summary", sf_tiny, "--show", "0", "--output", str(tmp_path / "lift")]) == 0
     assert spark.read.parquet(str(tmp_path / "lift")).count() == 1
