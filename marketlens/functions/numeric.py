@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Doubles are summed as decimals with this many places, so a sum does not
-# depend on the order in which partitions are combined.
+# depend on the order in which partitions are combined. Each value must lie
+# within +-10^12 (decimal(18,6)); the helpers are meant for rates and
+# percentages, and a larger value fails the job rather than rounding silently.
 EXACT_SCALE = 6
 
 
