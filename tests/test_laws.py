@@ -51,3 +51,12 @@ def test_last_activity_decides_status(spark, sf_small):
 def test_scorecard_law(spark, sf_small):
     bad = mj.source_health_scorecard(spark, sf_small).filter(F.col("sunset_90d") < F.col("subscribers") - F.col("active_180d"))
     assert bad.count() == 0
+
+
+def test_quarantine_splits_every_email_once(spark, sf_small, tmp_path):
+    spark.conf.set("marketlens.output.dir", str(tmp_path / "out"))
+    orphans = rj.mail_events_quarantine(spark, sf_small)
+    clean = spark.read.parquet(str(tmp_path / "out" / "mail" / "engagement_clean"))
+    total = mj.events(spark, sf_small).count()
+    assert orphans.count() + clean.count() == total
+    assert orphans.join(clean, "engagement_id", "left_semi").count() == 0
