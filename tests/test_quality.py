@@ -115,3 +115,13 @@ def test_cli_audit_with_rules_file(spark, tmp_path):
     assert [(r.check, r.column, r.value) for r in found] == [("range", "price", 1 / 40)]
     assert spark.read.parquet(str(tmp_path / "clean")).count() == 40
     assert cli.main(["audit", str(tmp_path / "nope.csv")]) == 2
+
+
+def test_empty_table_rates_are_zero(spark, tmp_path):
+    empty = table(spark, tmp_path, [], ["id", "v"], "empty_rates")
+    rates = [(r.column_name, r.missing_rate, r.flag) for r in quality.null_rates(empty).orderBy("column_position").collect()]
+    assert rates == [("id", 0.0, "ok"), ("v", 0.0, "ok")]
+    d = quality.duplicate_rows(empty).first()
+    assert (d.rows, d.duplicate_rows, d.duplicate_share) == (0, 0, 0.0)
+    o = quality.table_overview(empty, "id").first()
+    assert (o.row_count, o.key_status, o.repeated_key_values) == (0, "unique", 0)
