@@ -44,7 +44,8 @@ WINDOW = 50
 GRAM = 10
 FILTER_BITS = 1 << 26
 BUCKET_ROWS = 4000
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 2 << 20
+ROWS = 512
 
 PACKED = "minimiser long, doc_id long, text_key long, start long, words binary, window_a long, window_b long"
 RANGES = "doc_id long, text_key long, start long, stop long"
@@ -137,7 +138,7 @@ def _repeated(rows: pa.Table, window: int) -> pa.RecordBatch:
     ids, keys, starts = (rows.column(i).to_numpy() for i in (1, 2, 3))
     strings = rows.column(4).combine_chunks()
     found = []
-    for lo, _, data, limits in text_pieces(strings, BUCKET_BYTES * 64):
+    for lo, _, data, limits in text_pieces(strings):
         words = find_words(data, limits, AS_WRITTEN)
         n = np.diff(words.first) - window + 1
         row = np.repeat(np.arange(len(n)), n)
@@ -222,7 +223,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, fil
 
 def _without_ranges(text_at: int, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             texts, ranges = batch.column(text_at), batch.column(batch.num_columns - 1)
             n_words, n_removed, kept = [], [], []
             for text, spans in zip(texts.cast(pa.large_binary()), ranges, strict=True):
