@@ -17,7 +17,9 @@ named below:
    the sketch of the union; the best pivot is then confirmed on the full sets. This
    joins large groups of copies without forming their pairs.
 4. Pairs of a list that are still in different groups are estimated and confirmed
-   likewise, so no link between groups is missed.
+   likewise, so no link between groups is missed. Before that, the shingles that only
+   one of these documents has are counted: a copy with too many of its own can't be
+   linked with anything, and isn't paired with the thousands that it resembles.
 
 The estimate and the shared half allow 4.5 standard errors of a sketch of 64 at the
 threshold: of a million pairs exactly at 0.75, about four are not looked at.
@@ -83,6 +85,14 @@ def _full_sets(shingle: int):
     return run
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per document and shingle; 32 bits of a hash do, as a collision only makes it look shared."""
+    for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(1)]
+        ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in sets])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array((np.concatenate(sets) >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["doc_id", "shingle"])
+
+
 def _estimates(size: int):
     """Similarity of each pair by the ``size`` smallest values of the union."""
 
@@ -174,19 +184,30 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     )
     to_pivots = lists.join(pivot, "value").where((F.col("a") != F.col("doc_id")) & enough).select("a", F.col("doc_id").alias("b")).distinct()
     best = likely(to_pivots).groupBy("b").agg(F.max_by("a", F.struct("estimate", -F.col("a"))).alias("a"))
-    links = stored(confirmed(best.select("a", "b")), "links")
-    groups = components(links)
+    groups = components(confirmed(best.select("a", "b")))
 
     placed = stored(
         lists.join(groups, F.col("doc_id") == F.col("node"), "left").select("value", "doc_id", "n", F.coalesce("root", "doc_id").alias("root")),
         "placed-lists")
-    open_lists = placed.groupBy("value").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("value")
-    apart = placed.join(open_lists, "value", "left_semi")
-    other = apart.select("value", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"))
-    rest = (
-        apart.join(other, "value").where((F.col("doc_id") < F.col("b")) & (F.col("root") != F.col("root_b")) & enough)
-        .select(F.col("doc_id").alias("a"), "b").distinct()
+    spread = placed.groupBy("value").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("value")
+    apart = placed.join(spread, "value", "left_semi")
+    own = (
+        sets.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_shingle_rows, "doc_id long, shingle int")
+        .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
+        .groupBy("doc_id").agg(F.count("*").alias("own"))
     )
+    values = apart.groupBy("doc_id").agg(F.collect_set("value").alias("values"))
+    apart = stored(
+        apart.join(own, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+        .where((F.col("n") - F.col("own")) * 100 >= F.col("n") * percent).join(values, "doc_id"), "open-lists")
+    other = apart.select("value", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "root", "own", "values")])
+    # The common part is no larger than what either shares with anyone; the union also has what only they have.
+    one, two = F.col("n") - F.col("own"), F.col("n_b") - F.col("own_b")
+    possible = F.least(one, two) * 100 >= (F.greatest(one, two) + F.col("own") + F.col("own_b")) * percent
+    # A pair is taken from the first list that has both.
+    first = F.array_min(F.array_intersect("values", "values_b")) == F.col("value")
+    rest = apart.join(other, "value").where((F.col("doc_id") < F.col("doc_id_b")) & (F.col("root") != F.col("root_b")) & possible & first)
+    rest = rest.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
     more = stored(confirmed(likely(rest).select("a", "b")), "more-links")
     if not more.isEmpty():
         groups = components(groups.toDF("a", "b").union(more))
