@@ -147,4 +147,7 @@ def assemble(records: DataFrame) -> DataFrame:
     page_of = parts.select("capture_id", F.get("metadata", F.lit(0))["page_id"].alias("page_id"))
     originals = captures.where("type = 'response'").select(F.col("record_id").alias("capture_id"), "payload_bytes", "payload_digest").join(page_of, "capture_id", "left")
     original = F.struct("capture_id", "page_id", "payload_bytes", "payload_digest").alias("original")
-    return whole.join(originals.select(F.col("capture_id").alias("refers_to"), original), "refers_to", "left").drop("refers_to")
+    # A response stands in for itself here, so that those without a reference don't meet under one NULL key.
+    whole = whole.withColumn("refers_to", F.when(F.col("type") == "revisit", F.coalesce("refers_to", F.lit(""))).otherwise(F.col("capture_id")))
+    found = whole.join(originals.select(F.col("capture_id").alias("refers_to"), original), "refers_to", "left").drop("refers_to")
+    return found.withColumn("original", F.when(F.col("type") == "revisit", F.col("original")))
