@@ -74,7 +74,7 @@ def audit_main(argv: list[str]) -> int:
     fmt = args.format or ("parquet" if args.path.rstrip("/").endswith(".parquet") else "csv")
     gate, found = gate_path(spark, args.path, fmt, args.key, load_rules(args.rules), args.load_to)
     if found is not None:
-        found.orderBy("position").show(100, truncate=False)
+        found.orderBy("position").show(found.count(), truncate=False)
         if args.report:
             found.write.mode("overwrite").parquet(args.report)
     gate.show(truncate=False)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.common import output_path
@@ -82,17 +81,25 @@ def gate_table(spark: SparkSession, df: DataFrame, key: str | None, rules, targe
     return spark.createDataFrame([row], gate.schema)
 
 
+UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE", "is not a Parquet file",
+              "too many fields")
+
+
+def unreadable(spark: SparkSession, exc: Exception) -> DataFrame:
+    """The gate row for input that can't be read; any other failure is raised again."""
+    if not any(reason in str(exc) for reason in UNREADABLE):
+        raise exc
+    return spark.createDataFrame(
+        [("UNREADABLE", quality.EXIT_CODES["UNREADABLE"], None, None, False)],
+        "verdict string, exit_code int, fail_reasons bigint, review_reasons bigint, loaded boolean")
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the contact export on its audit: load unless FAIL; exit status 2 when unreadable."""
     try:
-        df = contacts(spark, data_dir)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame(
-            [("UNREADABLE", quality.EXIT_CODES["UNREADABLE"], None, None, False)],
-            "verdict string, exit_code int, fail_reasons bigint, review_reasons bigint, loaded boolean")
-    return gate_table(spark, df, CONTACT_KEY, None, output_path(spark, "gate", "contact_export"))
+        return gate_table(spark, contacts(spark, data_dir), CONTACT_KEY, None, output_path(spark, "gate", "contact_export"))
+    except Exception as exc:
+        return unreadable(spark, exc)
 
 
 def gate_path(spark: SparkSession, path: str, fmt: str, key: str | None, rules, target: str | None):
@@ -109,12 +116,7 @@ def gate_path(spark: SparkSession, path: str, fmt: str, key: str | None, rules,
         gate = quality.gate(quality.verdict(found))
         row = gate.first()
     except Exception as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" not in text and "too many fields" not in text:
-            raise
-        return spark.createDataFrame(
-            [("UNREADABLE", quality.EXIT_CODES["UNREADABLE"], None, None, False)],
-            "verdict string, exit_code int, fail_reasons bigint, review_reasons bigint, loaded boolean"), None
+        return unreadable(spark, exc), None
     if row["loaded"] and target:
         replace_table(df.select(*data_columns(df)), target)
     return spark.createDataFrame([row], gate.schema), found

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,9 +147,7 @@ def custom_query_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the example SQL files over the stored marketing tables and store their results."""
     views = {
         "videos": channel_jobs.videos(spark, data_dir),
-        "subscribers": read_table(spark, data_dir, "subscribers"),
-        "sends": read_table(spark, data_dir, "sends"),
-        "mail_events": read_table(spark, data_dir, "mail_events"),
+        **stored_warehouse(spark, data_dir),
     }
     return run_sql_files(spark, views, example_files(), output_path(spark, "custom"))
 
@@ -183,10 +180,7 @@ def campaign_report(spark: SparkSession, data_dir: str, source: str = "ad_spend"
         position, name = item
         return (name, position, replace_table(tables[name], f"{out}/{position}_{name}").count())
 
-    # The five tables are independent jobs over the stored base; submitting them together lets
-    # them share the cluster. Rows keep the report order.
-    with ThreadPoolExecutor(max_workers=len(REPORT_TABLES)) as pool:
-        counts = list(pool.map(store, enumerate(REPORT_TABLES, start=1)))
+    counts = [store(item) for item in enumerate(REPORT_TABLES, start=1)]
     replace_table(spark.createDataFrame(list(campaigns.METRIC_DEFINITIONS), "metric string, definition string"),
                   f"{out}/definitions")
     source_rows = raw.count()

@@ -17,6 +17,11 @@ from marketlens.streaming import mail_streams as ms
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table as a stream, be it one file or a folder of part files."""
+    table = os.path.join(data_dir, "mail_events.parquet")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
+        return ms.read_landing(spark, table)
     return ms.read_landing(spark, data_dir, "mail_events.parquet")
 
 

@@ -125,7 +125,9 @@ def subscribers_index_by_period(v: DataFrame) -> DataFrame:
 def top_videos_by_ctr(v: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` videos with the highest CTR, ties broken by title then id."""
     order = [F.col("ctr_percent").desc(), F.col("video_title").asc(), F.col("video_id").asc()]
-    rated = v.filter(F.col("ctr_percent").isNotNull()).select("video_id", "video_title", "period", "ctr_percent")
+    # The period is looked at first, so that an unreadable date fails the job even without a CTR.
+    readable = F.coalesce(F.length("period"), F.lit(0)) >= 0
+    rated = v.filter(F.when(readable, F.col("ctr_percent").isNotNull())).select("video_id", "video_title", "period", "ctr_percent")
     return top_k(rated, order, k).select("position", "video_id", "video_title", "period", "ctr_percent")
 
 

@@ -113,7 +113,7 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
         return df.sparkSession.createDataFrame([], "key_value string, occurrences bigint")
     g = (df.filter(_q(key).isNotNull()).groupBy(_q(key).alias("key_value"))
            .agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1))
-    return g
+    return g.orderBy(F.desc("occurrences"), "key_value")
 
 
 def table_overview(df: DataFrame, key: str | None) -> DataFrame:
@@ -223,9 +223,10 @@ def findings(df: DataFrame, key: str | None = None, rules: Rules | None = None,
     """
     rules = rules or {}
     cols = data_columns(df)
-    # One row; cached so that every check below reads the same single pass
-    # over the table instead of each re-aggregating its own columns.
-    profile = column_profile(df, rules).cache()
+    # One row, computed here once: every check below reads the same single pass over the
+    # table, and a later audit of a corrected file starts from that file again.
+    counts = column_profile(df, rules)
+    profile = df.sparkSession.createDataFrame(counts.collect(), counts.schema)
     rows = profile.select(F.col("_rows").alias("rows"))
     schema_cols = ["severity", "check", "column", "value", "message", "_c", "_p"]
 
@@ -307,9 +308,9 @@ def gate(verdict_df: DataFrame) -> DataFrame:
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """Occurrences of each non-NULL value of ``column``, compared exactly."""
+    """Occurrences of each non-NULL value of ``column``, compared exactly, most frequent first."""
     return (df.filter(_q(column).isNotNull()).groupBy(_q(column).alias("value"))
-              .agg(F.count(F.lit(1)).alias("occurrences")))
+              .agg(F.count(F.lit(1)).alias("occurrences")).orderBy(F.desc("occurrences"), "value"))
 
 
 # ---------------------------------------------------------------------------

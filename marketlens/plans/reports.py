@@ -19,13 +19,13 @@ RUN_SCHEMA = "analysis string, status string, result_rows bigint, error string"
 
 
 def run_pack(spark: SparkSession, analyses: Iterable[tuple[str, Callable[[], DataFrame]]], out_dir: str,
-             guard: Callable[[DataFrame], DataFrame] | None = None, parallel: int = 4) -> DataFrame:
+             guard: Callable[[DataFrame], DataFrame] | None = None, parallel: int = 1) -> DataFrame:
     """Store each named analysis under ``out_dir/<name>`` and return one status row per analysis.
 
     ``guard`` may reject a result before it is stored (for example a result
-    that would publish raw counts); a rejected result counts as failed. Up to
-    ``parallel`` analyses are submitted at once, so small jobs share the
-    cluster instead of queueing; status rows keep the given order.
+    that would publish raw counts); a rejected result counts as failed. The
+    analyses run one after another; with ``parallel`` above 1, that many are
+    submitted at once. Status rows keep the given order.
     """
     named = list(analyses)
 
@@ -38,7 +38,7 @@ def run_pack(spark: SparkSession, analyses: Iterable[tuple[str, Callable[[], Dat
             stored = replace_table(df, os.path.join(out_dir, name))
             return (name, "ok", stored.count(), None)
         except Exception as exc:  # recorded, and the remaining analyses still run
-            return (name, "failed", None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}")
+            return (name, "failed", None, f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         rows = list(pool.map(run_one, named))

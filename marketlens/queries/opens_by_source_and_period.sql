@@ -4,6 +4,6 @@ SELECT s.source,
        count(*) AS emails_sent,
        sum(e.opened) AS opens,
        sum(e.clicked) AS clicks
-FROM (SELECT DISTINCT * FROM mail_events) e
+FROM mail_events e
 JOIN subscribers s ON e.subscriber_id = s.subscriber_id
 GROUP BY s.source, year(s.signup_date)
