@@ -3,6 +3,7 @@
     python -m marketlens.cli quality_gate /data/marketing
     spark-submit marketlens/cli.py lift_summary /data/marketing --output /out/lift
     python -m marketlens.cli audit /exports/orders.csv --key order_id --rules rules.json --load-to /clean/orders
+    python -m marketlens.cli sql /data/marketing /my/queries
 
 The process exit status carries the outcome: a load gate exits with its
 audit status (0 PASS, 1 REVIEW, 3 FAIL, 2 unreadable input), a report run
@@ -81,10 +82,23 @@ def audit_main(argv: list[str]) -> int:
     return int(gate.first()["exit_code"])
 
 
+def sql_main(argv: list[str]) -> int:
+    """Run a folder of SQL files over the stored tables; exit 1 when any of them failed."""
+    parser = argparse.ArgumentParser(prog="marketlens sql")
+    parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet")
+    parser.add_argument("folder", help="folder of .sql files, one query each")
+    args = parser.parse_args(argv)
+    status = reports.sql_folder_run(SparkSession.builder.appName("marketlens-sql").getOrCreate(), args.data_dir, args.folder)
+    status.orderBy("position").show(status.count(), truncate=False)
+    return 1 if any_failed(status) else 0
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     if argv and argv[0] == "audit":
         return audit_main(argv[1:])
+    if argv and argv[0] == "sql":
+        return sql_main(argv[1:])
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(jobs))

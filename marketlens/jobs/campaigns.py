@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import campaigns
+from marketlens.plans import budgets, campaigns
 from marketlens.sources.tables import read_table
 
 
@@ -42,3 +42,7 @@ def campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.channel_monthly_trend(base(spark, data_dir))
+
+
+def budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return budgets.budget_pacing(read_table(spark, data_dir, "ad_spend"), read_table(spark, data_dir, "budgets"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import channel
+from marketlens.plans import channel, video_drivers
 from marketlens.sources.tables import read_table
 
 
@@ -59,3 +59,19 @@ def months_above_overall_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_lift_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel.channel_lift_by_channel(videos(spark, data_dir))
+
+
+def ctr_by_title_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return video_drivers.ctr_by_title_length(videos(spark, data_dir))
+
+
+def title_word_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return video_drivers.title_word_ctr(videos(spark, data_dir))
+
+
+def ctr_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return video_drivers.ctr_change_drivers(videos(spark, data_dir))
+
+
+def packaging_change_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return video_drivers.change_date(videos(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -19,5 +20,12 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    return os.path.join(output_root(spark), *parts)
+def source_tag(data_dir: str) -> str:
+    """A short stable name for a data folder."""
+    path = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where a job stores what it derives from ``data_dir``; each data folder has its own tables."""
+    return os.path.join(output_root(spark), source_tag(data_dir), *parts)

@@ -29,14 +29,14 @@ def facility_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     The cleaned frame is written once and both tables are read back from
     that copy, so the extract is scanned and de-duplicated only once.
     """
-    stored = replace_table(clean(spark, data_dir), output_path(spark, "facility_prep", "clean"))
+    stored = replace_table(clean(spark, data_dir), output_path(spark, data_dir, "facility_prep", "clean"))
     hosp = facilities.hospitals_table(stored)
     meas = facilities.measures_table(stored)
-    write_csv(hosp, output_path(spark, "facility_prep", "hospitals_csv"))
-    write_csv(meas, output_path(spark, "facility_prep", "measures_csv"))
-    replace_table(meas, output_path(spark, "facility_prep", "measures"))
-    stored_hosp = replace_table(hosp, output_path(spark, "facility_prep", "hospitals"))
-    replace_table(facilities.prep_summary(stored_hosp), output_path(spark, "facility_prep", "summary"))
+    write_csv(hosp, output_path(spark, data_dir, "facility_prep", "hospitals_csv"))
+    write_csv(meas, output_path(spark, data_dir, "facility_prep", "measures_csv"))
+    replace_table(meas, output_path(spark, data_dir, "facility_prep", "measures"))
+    stored_hosp = replace_table(hosp, output_path(spark, data_dir, "facility_prep", "hospitals"))
+    replace_table(facilities.prep_summary(stored_hosp), output_path(spark, data_dir, "facility_prep", "summary"))
     return stored_hosp
 
 

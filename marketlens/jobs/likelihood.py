@@ -14,6 +14,6 @@ def open_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on earlier sends, score the later ones; the model and scores are stored."""
     ex = likelihood.examples(mailing.dedup_events(read_table(spark, data_dir, "mail_events")),
                              read_table(spark, data_dir, "subscribers"), read_table(spark, data_dir, "sends"))
-    model, scored = likelihood.train_and_score(ex, output_path(spark, "open_model", "work"))
-    model.write().overwrite().save(output_path(spark, "open_model", "model"))
-    return replace_table(scored, output_path(spark, "open_model", "scores"))
+    model, scored = likelihood.train_and_score(ex, output_path(spark, data_dir, "open_model", "work"))
+    model.write().overwrite().save(output_path(spark, data_dir, "open_model", "model"))
+    return replace_table(scored, output_path(spark, data_dir, "open_model", "scores"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import mailing, warehouse
+from marketlens.jobs.common import output_path
+from marketlens.plans import mailing, people, warehouse
+from marketlens.sources.sinks import replace_table
 from marketlens.sources.tables import read_table
 
 
@@ -119,3 +121,13 @@ def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return mailing.open_time_profile(events(spark, data_dir))
+
+
+def rates_by_recent_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.rates_by_recent_emails(events(spark, data_dir), _sends(spark, data_dir))
+
+
+def merged_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which person each subscriber is; return the people with their entries and emails."""
+    replace_table(people.person_of_subscriber(_subs(spark, data_dir)), output_path(spark, data_dir, "mail", "people"))
+    return people.merged_people(_subs(spark, data_dir), events(spark, data_dir))

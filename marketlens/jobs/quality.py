@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.jobs.common import output_path
+from marketlens.plans import orders as order_plans
 from marketlens.plans import quality
 from marketlens.sources.sinks import replace_table
+from marketlens.sources.tables import read_table
 from marketlens.sources.text_exports import data_columns, read_text_export
 
 CONTACT_KEY = "customer_id"
@@ -63,8 +66,8 @@ def audit_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the order export: store the findings and the verdict, return the findings."""
     found = replace_table(quality.findings(orders(spark, data_dir), ORDER_KEY, ORDER_RULES),
-                          output_path(spark, "audit", "order_export", "findings"))
-    replace_table(quality.verdict(found), output_path(spark, "audit", "order_export", "verdict"))
+                          output_path(spark, data_dir, "audit", "order_export", "findings"))
+    replace_table(quality.verdict(found), output_path(spark, data_dir, "audit", "order_export", "verdict"))
     return found
 
 
@@ -97,7 +100,7 @@ def unreadable(spark: SparkSession, exc: Exception) -> DataFrame:
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the contact export on its audit: load unless FAIL; exit status 2 when unreadable."""
     try:
-        return gate_table(spark, contacts(spark, data_dir), CONTACT_KEY, None, output_path(spark, "gate", "contact_export"))
+        return gate_table(spark, contacts(spark, data_dir), CONTACT_KEY, None, output_path(spark, data_dir, "gate", "contact_export"))
     except Exception as exc:
         return unreadable(spark, exc)
 
@@ -125,3 +128,20 @@ def gate_path(spark: SparkSession, path: str, fmt: str, key: str | None, rules,
 def gate_csv(spark: SparkSession, path: str, key: str | None, rules, target: str) -> DataFrame:
     """Audit a CSV export and load it unless FAIL; exit status 2 when the file cannot be read."""
     return gate_path(spark, path, "csv", key, rules, target)[0]
+
+
+def contact_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What joining the orders to the contacts would multiply or lose."""
+    return order_plans.join_fanout(orders(spark, data_dir), contacts(spark, data_dir), CONTACT_KEY)
+
+
+def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the typed orders, the rejected rows with their reasons, and the counts of both; return the orders."""
+    out = output_path(spark, data_dir, "orders")
+    checked = order_plans.checked_orders(read_table(spark, data_dir, "order_export"))
+    kept = replace_table(order_plans.clean_orders(checked), f"{out}/clean")
+    rejected = replace_table(order_plans.rejected_orders(checked), f"{out}/rejected")
+    counts = (checked.agg(F.count(F.lit(1)).alias("rows_read"))
+              .crossJoin(kept.agg(F.count(F.lit(1)).alias("kept"))).crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected"))))
+    replace_table(counts.withColumn("copies_dropped", F.col("rows_read") - F.col("kept") - F.col("rejected")), f"{out}/counts")
+    return kept

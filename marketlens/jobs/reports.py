@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,10 @@ from pyspark.sql import functions as F
 from marketlens.jobs import channel as channel_jobs
 from marketlens.jobs.common import output_path
 from marketlens.plans import campaigns, channel, mailing, warehouse
-from marketlens.plans.reports import run_pack, run_sql_files
+from marketlens.plans.reports import business_question, run_pack, run_sql_files
 from marketlens.queries import example_files
 from marketlens.sources.sinks import replace_table, table_exists
 from marketlens.sources.tables import read_table, require_columns
-from marketlens.streaming.mail_streams import source_tag
 
 CHANNEL_ANALYSES = (
     "weighted_ctr_by_period", "simple_vs_weighted_ctr", "ctr_percent_change", "weighted_ctr_by_month",
@@ -48,7 +48,7 @@ def load_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     # Evaluates the strict date parse over every row before writing; raises naming a bad value.
     v.agg(F.count("video_date")).collect()
     stored = v.withColumn("publish_date_text", F.col("publish_date")).withColumn("publish_date", F.col("video_date"))
-    return replace_table(stored, output_path(spark, "channel", "videos"))
+    return replace_table(stored, output_path(spark, data_dir, "channel", "videos"))
 
 
 def video_stats_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +60,13 @@ def channel_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the eleven channel analyses over the loaded table; raw counts are never stored."""
     v = load_videos(spark, data_dir)
     analyses = [(name, (lambda fn: lambda: fn(v))(getattr(channel, name))) for name in CHANNEL_ANALYSES]
-    return run_pack(spark, analyses, output_path(spark, "channel", "results"), guard=channel.check_no_raw_counts)
+    return run_pack(spark, analyses, output_path(spark, data_dir, "channel", "results"), guard=channel.check_no_raw_counts)
 
 
 # --- email ------------------------------------------------------------------
 
 def _warehouse_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    tag = source_tag(os.path.abspath(data_dir))
-    return {name: output_path(spark, "mail", tag, name)
+    return {name: output_path(spark, data_dir, "mail", name)
             for name in ("violations", "engagement", "subscribers", "sends")}
 
 
@@ -131,7 +130,7 @@ def mail_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "list_health_by_source": lambda: mailing.list_health_by_source(subs),
         "subscriber_profile": lambda: mailing.subscriber_profile(subs, e),
     }
-    return run_pack(spark, [(n, fns[n]) for n in MAIL_ANALYSES], output_path(spark, "mail", "results"))
+    return run_pack(spark, [(n, fns[n]) for n in MAIL_ANALYSES], output_path(spark, data_dir, "mail", "results"))
 
 
 def mail_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,17 +138,34 @@ def mail_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "mail_events")
     sends = read_table(spark, data_dir, "sends")
     subs = read_table(spark, data_dir, "subscribers")
-    replace_table(warehouse.clean_events(raw, sends, subs), output_path(spark, "mail", "engagement_clean"))
-    return replace_table(warehouse.mail_events_orphans(raw, sends, subs), output_path(spark, "mail", "quarantine"))
+    replace_table(warehouse.clean_events(raw, sends, subs), output_path(spark, data_dir, "mail", "engagement_clean"))
+    return replace_table(warehouse.mail_events_orphans(raw, sends, subs), output_path(spark, data_dir, "mail", "quarantine"))
+
+
+def _marketing_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {"videos": channel_jobs.videos(spark, data_dir), **stored_warehouse(spark, data_dir)}
 
 
 def custom_query_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the example SQL files over the stored marketing tables and store their results."""
-    views = {
-        "videos": channel_jobs.videos(spark, data_dir),
-        **stored_warehouse(spark, data_dir),
-    }
-    return run_sql_files(spark, views, example_files(), output_path(spark, "custom"))
+    return run_sql_files(spark, _marketing_views(spark, data_dir), example_files(), output_path(spark, data_dir, "custom"))
+
+
+def sql_folder_run(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Run every ``.sql`` file of ``folder`` over the stored marketing tables, in the order of their names.
+
+    Prints each file's business question, the comment at its head, and stores its
+    result under its name. A failing file is recorded with the whole failure text
+    and the rest still run. One row per file: ``file_name``, ``position``,
+    ``status``, ``result_rows`` and ``error``.
+    """
+    files = sorted(glob.glob(os.path.join(glob.escape(folder), "*.sql")))
+    for path in files:
+        print(f"{os.path.basename(path)}: {business_question(path)}")
+    runs = run_sql_files(spark, _marketing_views(spark, data_dir), files, output_path(spark, data_dir, "sql"))
+    named = spark.createDataFrame([(os.path.splitext(os.path.basename(f))[0], os.path.basename(f), n) for n, f in enumerate(files, 1)],
+                                  "analysis string, file_name string, position int")
+    return named.join(runs, "analysis").select("file_name", "position", "status", "result_rows", "error")
 
 
 # --- campaign ---------------------------------------------------------------
@@ -165,7 +181,7 @@ def campaign_report(spark: SparkSession, data_dir: str, source: str = "ad_spend"
     """
     raw = read_table(spark, data_dir, source)
     require_columns(raw, campaigns.REQUIRED_COLUMNS, source)
-    out = output_path(spark, "campaign_report")
+    out = output_path(spark, data_dir, "campaign_report")
     base = replace_table(campaigns.month_channel_segment(raw), f"{out}/base")
     channels = campaigns.channel_summary(base)
     flags = (F.when(F.col("roas") >= 1.0, F.lit("profitable")).when(F.col("roas") < 1.0, F.lit("underwater")))

@@ -26,7 +26,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    root = output_path(spark, "streams", name, ms.source_tag(os.path.abspath(data_dir)))
+    root = output_path(spark, data_dir, "streams", name)
     return os.path.join(root, "result"), os.path.join(root, "checkpoint")
 
 

@@ -57,7 +57,7 @@ def simple_vs_weighted_ctr(v: DataFrame) -> DataFrame:
     )
 
 
-def _period_wctr(v: DataFrame, by: list[str] | None = None) -> DataFrame:
+def period_wctr(v: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Before and After weighted CTR (unrounded) and row counts in one pass."""
     def w(p):
         return F.col("period") == p
@@ -72,23 +72,23 @@ def _period_wctr(v: DataFrame, by: list[str] | None = None) -> DataFrame:
     return v.groupBy(*by).agg(*aggs) if by else v.agg(*aggs)
 
 
-def _lift(before, after):
+def lift(before, after):
     return F.lit(100.0) * safe_div(after - before, before)
 
 
 def ctr_percent_change(v: DataFrame) -> DataFrame:
     """Percent change of weighted CTR from Before to After, 1 place."""
-    p = _period_wctr(v)
-    return p.select(round_half_up(_lift(F.col("before"), F.col("after")), 1).alias("ctr_percent_change"))
+    p = period_wctr(v)
+    return p.select(round_half_up(lift(F.col("before"), F.col("after")), 1).alias("ctr_percent_change"))
 
 
 def lift_summary(v: DataFrame) -> DataFrame:
     """Before and After weighted CTR (2 places) and the lift between them (1 place)."""
-    p = _period_wctr(v)
+    p = period_wctr(v)
     return p.select(
         round_half_up("before", 2).alias("before_weighted_ctr"),
         round_half_up("after", 2).alias("after_weighted_ctr"),
-        round_half_up(_lift(F.col("before"), F.col("after")), 1).alias("lift_percent"),
+        round_half_up(lift(F.col("before"), F.col("after")), 1).alias("lift_percent"),
     )
 
 
@@ -156,12 +156,12 @@ def months_above_overall_ctr(v: DataFrame) -> DataFrame:
 
 def channel_lift_by_channel(v: DataFrame) -> DataFrame:
     """Before/After weighted CTR, lift and video counts for each channel."""
-    p = _period_wctr(v, ["channel_id"])
+    p = period_wctr(v, ["channel_id"])
     return p.select(
         "channel_id",
         round_half_up("before", 2).alias("before_weighted_ctr"),
         round_half_up("after", 2).alias("after_weighted_ctr"),
-        round_half_up(_lift(F.col("before"), F.col("after")), 1).alias("lift_percent"),
+        round_half_up(lift(F.col("before"), F.col("after")), 1).alias("lift_percent"),
         F.col("before_rows").alias("before_videos"),
         F.col("after_rows").alias("after_videos"),
     )

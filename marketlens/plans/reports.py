@@ -7,6 +7,7 @@ A failing analysis is recorded with its error and the rest still run.
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -50,6 +51,13 @@ def any_failed(status: DataFrame) -> bool:
     return status.filter("status <> 'ok'").limit(1).count() > 0
 
 
+def business_question(path: str) -> str:
+    """The ``--`` comment lines at the head of a SQL file, as one line; empty without any."""
+    with open(path, encoding="utf-8", errors="replace") as file:
+        head = itertools.takewhile(lambda line: line.startswith("--"), (line.strip() for line in file))
+        return " ".join(line.lstrip("- ") for line in head)
+
+
 def run_sql_files(spark: SparkSession, views: dict[str, DataFrame], sql_files: Iterable[str],
                   out_dir: str) -> DataFrame:
     """Run user SQL files over ``views`` and store each result beside the standard analyses.

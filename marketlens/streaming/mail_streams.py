@@ -19,7 +19,6 @@ read only combines the newest snapshot with the batches after it.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Sequence
 
@@ -31,11 +30,6 @@ from marketlens.functions.numeric import pct
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def source_tag(path: str) -> str:
-    """A short stable tag for a source path, so each source keeps its own checkpoint."""
-    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
-
-
 def read_landing(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                  files_per_trigger: int = 16) -> DataFrame:
     """Stream the Parquet files below ``folder`` matching ``pattern``, oldest first."""

@@ -70,20 +70,22 @@ def test_raw_count_guard(spark):
 
 def test_video_load_fails_before_writing(spark, tmp_path):
     from marketlens.jobs import reports
+    from marketlens.jobs.common import output_path
     data = tmp_path / "data"
     spark.conf.set("marketlens.output.dir", str(tmp_path / "out"))
+    stored_videos = output_path(spark, str(data), "channel", "videos")
     good = [("a", "c", "t", "2025-10-02", 10, 1.0, 1, 1.0, 1), ("b", "c", "t", "Oct 01, 2024", 10, 1.0, 1, 1.0, 1)]
     spark.createDataFrame(good, COLS).write.parquet(str(data / "videos.parquet"))
     counts = reports.video_stats_load(spark, str(data)).first()
     assert (counts.total_videos, counts.before_videos, counts.after_videos) == (2, 1, 1)
-    stored = spark.read.parquet(str(tmp_path / "out" / "channel" / "videos"))
+    stored = spark.read.parquet(stored_videos)
     assert dict(stored.dtypes)["publish_date"] == "date"
 
     bad = good + [("c", "c", "t", "02/10/2025", 10, 1.0, 1, 1.0, 1)]
     spark.createDataFrame(bad, COLS).write.mode("overwrite").parquet(str(data / "videos.parquet"))
     with pytest.raises(Exception, match="02/10/2025"):
         reports.video_stats_load(spark, str(data))
-    assert spark.read.parquet(str(tmp_path / "out" / "channel" / "videos")).count() == 2
+    assert spark.read.parquet(stored_videos).count() == 2
 
     spark.createDataFrame([("x",)], "video_title string").write.mode("overwrite").parquet(str(data / "videos.parquet"))
     with pytest.raises(ValueError, match="publish_date, impressions, ctr_percent, views"):

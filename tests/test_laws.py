@@ -8,6 +8,7 @@ from marketlens.jobs import facilities as fj
 from marketlens.jobs import mailing as mj
 from marketlens.jobs import reports as rj
 from marketlens.jobs import streams as sj
+from marketlens.jobs.common import output_path
 
 
 def test_lift_equals_percent_change(spark, sf_small):
@@ -56,7 +57,7 @@ def test_scorecard_law(spark, sf_small):
 def test_quarantine_splits_every_email_once(spark, sf_small, tmp_path):
     spark.conf.set("marketlens.output.dir", str(tmp_path / "out"))
     orphans = rj.mail_events_quarantine(spark, sf_small)
-    clean = spark.read.parquet(str(tmp_path / "out" / "mail" / "engagement_clean"))
+    clean = spark.read.parquet(output_path(spark, sf_small, "mail", "engagement_clean"))
     total = mj.events(spark, sf_small).count()
     assert orphans.count() + clean.count() == total
     assert orphans.join(clean, "engagement_id", "left_semi").count() == 0

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marketlens.jobs import mailing as mj
 from marketlens.jobs import reports
+from marketlens.jobs.common import output_path
 from marketlens.plans.channel import RAW_COUNT_NAMES
 
 
@@ -14,7 +15,7 @@ def test_channel_report_runs_and_publishes_no_raw_counts(spark, sf_tiny, tmp_pat
     status = reports.channel_report_run(spark, sf_tiny).collect()
     assert len(status) >= 10 and all(r.status == "ok" for r in status)
     for r in status:
-        cols = spark.read.parquet(str(tmp_path / "out" / "channel" / "results" / r.analysis)).columns
+        cols = spark.read.parquet(output_path(spark, sf_tiny, "channel", "results", r.analysis)).columns
         assert not {c.lower() for c in cols} & set(RAW_COUNT_NAMES)
 
 
@@ -36,7 +37,7 @@ def test_campaign_report_end_to_end(spark, sf_tiny, tmp_path):
     channels = spark.read.parquet(f"{sf_tiny}/ad_spend.parquet").filter("channel IS NOT NULL").select("channel").distinct().count()
     assert out[0].row_count == 13 and out[1].row_count == channels
     assert elapsed < 30
-    flags = spark.read.parquet(str(tmp_path / "out" / "campaign_report" / "2_channels")).select("roas_flag").distinct()
+    flags = spark.read.parquet(output_path(spark, sf_tiny, "campaign_report", "2_channels")).select("roas_flag").distinct()
     assert {r.roas_flag for r in flags.collect()} <= {"profitable", "underwater", None}
 
 
