@@ -23,6 +23,7 @@ from marketlens.jobs import (
     audience,
     campaigns,
     channel,
+    exports,
     facilities,
     likelihood,
     mailing,
@@ -33,7 +34,7 @@ from marketlens.jobs import (
 )
 from marketlens.plans.reports import any_failed
 
-JOB_MODULES = (channel, campaigns, mailing, facilities, quality, reports, streams, sketches, audience, likelihood)
+JOB_MODULES = (channel, campaigns, exports, mailing, facilities, quality, reports, streams, sketches, audience, likelihood)
 REPORT_RUNS = {"channel_report_run", "mail_report_run", "custom_query_run"}
 
 

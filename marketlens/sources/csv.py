@@ -78,13 +78,14 @@ def read_sentinel_csv(spark: SparkSession, path: str, multi_line: bool = False)
     return read_text_csv(spark, path, SENTINEL_TOKENS, multi_line)
 
 
-def read_typed_csv(spark: SparkSession, path: str, types: Mapping[str, str], multi_line: bool = False) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, types: Mapping[str, str], multi_line: bool = False,
+                   null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """Header CSV with the named columns cast to ``types``; other columns survive as text.
 
     Casting is by name, not position, and fails on a value that does not fit
     the type. Missing required columns are all named in one error.
     """
-    df = read_text_csv(spark, path, DEFAULT_NULL_TOKENS, multi_line, keep_order=False)
+    df = read_text_csv(spark, path, null_tokens, multi_line, keep_order=False)
     require_columns(df, types.keys(), path)
     return df.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) if c in types else F.col(f"`{c}`")
                        for c in df.columns])

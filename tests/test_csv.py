@@ -77,3 +77,21 @@ def test_bare_count_works(spark, tmp_path):
     path = write(tmp_path, "count.csv", "a,b\n1,2\n3,4\n")
     assert read_text_csv(spark, path).count() == 2
     assert read_text_csv(spark, path, keep_order=False).count() == 2
+
+
+def test_csv_exports_become_tables_for_other_jobs(spark, tmp_path, capsys):
+    from marketlens.jobs import channel, exports
+    # Made-up exports: a byte-order mark, columns in another order, a line break in a title.
+    (tmp_path / "videos.csv").write_text(
+        "﻿publish_date,video_id,channel_id,video_title,impressions,ctr_percent,views,avg_percent_viewed,subscribers_gained\n"
+        '2025-01-01,a,c,"One, ""two""\nthree",100,2.0,1,1.0,1\n2025-12-01,b,c,NA,100,3.0,1,1.0,\n', encoding="utf-8")
+    (tmp_path / "ad_spend.csv").write_text("date,channel,segment,spend,impressions,clicks,conversions,revenue\n")
+    (tmp_path / "facility_extract.csv").write_text(
+        "facility_id,facility_name,state,hospital_type,hospital_ownership,hospital_overall_rating\n007, NA ,NA,x,y,Not Available\n")
+    found = {(r.table_name, r.column_name): tuple(r)[2:] for r in exports.csv_exports_load(spark, str(tmp_path)).collect()}
+    assert found["videos", "video_title"] == (2, 1, 1) and found["videos", "channel_id"] == (2, 2, 1)
+    assert found["ad_spend", "spend"] == (0, 0, 0)
+    assert found["facility_extract", "state"] == (1, 1, 1) and found["facility_extract", "hospital_overall_rating"] == (1, 0, 0)
+    folder = capsys.readouterr().out.split("Typed tables: ")[1].strip()
+    assert spark.read.parquet(f"{folder}/videos.parquet").where("video_id = 'a'").first().video_title == 'One, "two"\nthree'
+    assert channel.lift_summary(spark, folder).first().lift_percent == 50.0
