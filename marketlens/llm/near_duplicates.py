@@ -17,9 +17,12 @@ named below:
    the sketch of the union; the best pivot is then confirmed on the full sets. This
    joins large groups of copies without forming their pairs.
 4. Pairs of a list that are still in different groups are estimated and confirmed
-   likewise, so no link between groups is missed. Before that, the shingles that only
-   one of these documents has are counted: a copy with too many of its own can't be
-   linked with anything, and isn't paired with the thousands that it resembles.
+   likewise, so no link between groups is missed. Two exact bounds keep a copy that
+   falls just short of the threshold from being paired with the thousands that it
+   resembles. Shingles that only one of these documents has are in no common part. And
+   each set has a bit map that holds, for every remainder of the hashes, whether an odd
+   number of shingles has it: two sets differ in at least as many shingles as their
+   maps do in bits.
 
 The estimate and the shared half allow 4.5 standard errors of a sketch of 64 at the
 threshold: of a million pairs exactly at 0.75, about four are not looked at.
@@ -44,6 +47,8 @@ SIMILARITY = 0.75
 SKETCH = 64
 PIVOTS = 3
 ERRORS = 4.5
+#: Longs in the bit map of a set.
+MAP_LONGS = 8
 
 
 def shingle_sets(column: pa.Array, shingle: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -79,8 +84,13 @@ def _sketches(shingle: int, size: int):
 def _full_sets(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [x.tobytes() for x in shingle_sets(batch.column(1), shingle)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            sets, maps = [], []
+            for values in shingle_sets(batch.column(1), shingle):
+                odd = np.bincount((values % np.uint64(64 * MAP_LONGS)).astype(np.int64), minlength=64 * MAP_LONGS) & 1
+                sets.append(values.tobytes())
+                maps.append(np.packbits(odd.astype(np.uint8)).view(np.int64).tolist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sets, pa.binary()), pa.array(maps, pa.list_(pa.int64()))], ["doc_id", "shingles", "map"])
 
     return run
 
@@ -160,7 +170,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     lists = stored(_rarest_values(speakers), "value-lists")
 
     listed = lists.select("doc_id").distinct()
-    sets = stored(texts.join(listed, "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "doc_id long, shingles binary"), "full-sets")
+    sets = stored(texts.join(listed, "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "doc_id long, shingles binary, map array<long>"), "full-sets")
+    maps, sets = sets.select("doc_id", "map"), sets.select("doc_id", "shingles")
     retained = speakers.join(listed, "doc_id", "left_semi").select("doc_id", "sketch")
     enough = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     floor = F.lit(similarity) - ERRORS * F.sqrt(F.lit(similarity * (1 - similarity)) / F.col("n"))
@@ -199,11 +210,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     values = apart.groupBy("doc_id").agg(F.collect_set("value").alias("values"))
     apart = stored(
         apart.join(own, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-        .where((F.col("n") - F.col("own")) * 100 >= F.col("n") * percent).join(values, "doc_id"), "open-lists")
-    other = apart.select("value", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "root", "own", "values")])
+        .where((F.col("n") - F.col("own")) * 100 >= F.col("n") * percent).join(values, "doc_id").join(maps, "doc_id"), "open-lists")
+    other = apart.select("value", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "root", "own", "values", "map")])
     # The common part is no larger than what either shares with anyone; the union also has what only they have.
     one, two = F.col("n") - F.col("own"), F.col("n_b") - F.col("own_b")
     possible = F.least(one, two) * 100 >= (F.greatest(one, two) + F.col("own") + F.col("own_b")) * percent
+    differ = sum((F.bit_count(F.col("map")[i].bitwiseXOR(F.col("map_b")[i])) for i in range(MAP_LONGS)), F.lit(0))
+    possible &= differ * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
     # A pair is taken from the first list that has both.
     first = F.array_min(F.array_intersect("values", "values_b")) == F.col("value")
     rest = apart.join(other, "value").where((F.col("doc_id") < F.col("doc_id_b")) & (F.col("root") != F.col("root_b")) & possible & first)
