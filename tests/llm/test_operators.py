@@ -51,7 +51,8 @@ def test_repeats(docs, texts, bucket_rows):
     assert got[None]["text"] == "no id" and got[3]["spans"] == "other"
 
 
-def test_near_duplicates(docs, texts):
+def groups_by_all_pairs(texts):
+    """What near_duplicate_groups has to return for ``texts``, by comparing all pairs."""
     sets = []
     for t in texts:
         w = (t or "").lower().split()
@@ -65,8 +66,30 @@ def test_near_duplicates(docs, texts):
                     root[i] = root[j] = min(root[i], root[j])
         if root == before:
             break
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicate_groups(docs).collect()}
-    assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in range(len(sets))}
+    return {i: (len(sets[i]), root[i], root[i] == i) for i in range(len(sets))}
+
+
+def near_groups(docs):
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+
+
+def test_near_duplicates(docs, texts):
+    assert near_groups(docs) == groups_by_all_pairs(texts)
+
+
+def test_near_duplicates_about_the_threshold(spark):
+    """Made-up copies of a few texts with changed words that others also have, on both sides of the threshold."""
+    rng, texts = random.Random(5), []
+    for length in (34, 39, 44, 120):
+        base = words(rng, length)
+        for _ in range(100):
+            copy = list(base)
+            for _ in range(rng.randrange(1, max(3, length // 20))):
+                copy[rng.randrange(length)] = f"edit{rng.randrange(3)}"
+            texts.append(" ".join(copy))
+    found = near_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found == groups_by_all_pairs(texts)
+    assert 4 < len({root for _, root, _ in found.values()}) < len(texts)
 
 
 def test_contamination(spark, docs, texts):
