@@ -102,8 +102,8 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_events_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.mail_events_orphans(read_table(spark, data_dir, "mail_events"), _sends(spark, data_dir),
-                                         _subs(spark, data_dir))
+    checked = warehouse.checked_events(read_table(spark, data_dir, "mail_events"), _sends(spark, data_dir), _subs(spark, data_dir))
+    return warehouse.mail_events_orphans(checked)
 
 
 def eligible_audience_by_send(spark: SparkSession, data_dir: str) -> DataFrame:

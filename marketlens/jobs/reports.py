@@ -134,12 +134,16 @@ def mail_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store orphaned delivered emails apart from the clean ones; return the orphans."""
+    """Store orphaned delivered emails apart from the clean ones; return the orphans.
+
+    Emails are de-duplicated and checked once; both tables are split from the stored result.
+    """
     raw = read_table(spark, data_dir, "mail_events")
     sends = read_table(spark, data_dir, "sends")
     subs = read_table(spark, data_dir, "subscribers")
-    replace_table(warehouse.clean_events(raw, sends, subs), output_path(spark, data_dir, "mail", "engagement_clean"))
-    return replace_table(warehouse.mail_events_orphans(raw, sends, subs), output_path(spark, data_dir, "mail", "quarantine"))
+    checked = replace_table(warehouse.checked_events(raw, sends, subs), output_path(spark, data_dir, "mail", "engagement_checked"))
+    replace_table(warehouse.clean_events(checked), output_path(spark, data_dir, "mail", "engagement_clean"))
+    return replace_table(warehouse.mail_events_orphans(checked), output_path(spark, data_dir, "mail", "quarantine"))
 
 
 def _marketing_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -72,9 +72,12 @@ def constraint_violations(subscribers: DataFrame, sends: DataFrame, events: Data
     return out
 
 
-def mail_events_orphans(events: DataFrame, sends: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Delivered emails tied to no known send or subscriber, with the reason."""
-    e = dedup_events(events).select("engagement_id", "send_id", "subscriber_id")
+def checked_events(events: DataFrame, sends: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Delivered emails, one row per engagement_id, with the ``reason`` why a row is an orphan.
+
+    The reason is ``send``, ``subscriber`` or ``both``, by what is unknown, and NULL for a clean row.
+    """
+    e = dedup_events(events)
     known_send = sends.select("send_id").distinct().withColumn("_ks", F.lit(True))
     known_sub = subscribers.select("subscriber_id").distinct().withColumn("_ku", F.lit(True))
     j = e.join(known_send, "send_id", "left").join(known_sub, "subscriber_id", "left")
@@ -82,15 +85,18 @@ def mail_events_orphans(events: DataFrame, sends: DataFrame, subscribers: DataFr
     bad_sub = F.col("_ku").isNull()
     reason = (F.when(bad_send & bad_sub, F.lit("both"))
                .when(bad_send, F.lit("send"))
-               .otherwise(F.lit("subscriber")))
-    return j.filter(bad_send | bad_sub).select("engagement_id", "send_id", "subscriber_id", reason.alias("reason"))
+               .when(bad_sub, F.lit("subscriber")))
+    return j.select(*e.columns, reason.alias("reason"))
 
 
-def clean_events(events: DataFrame, sends: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Delivered emails whose send and subscriber are both known, one row per engagement_id."""
-    e = dedup_events(events)
-    return (e.join(sends.select("send_id").distinct(), "send_id", "left_semi")
-             .join(subscribers.select("subscriber_id").distinct(), "subscriber_id", "left_semi"))
+def mail_events_orphans(checked: DataFrame) -> DataFrame:
+    """Checked emails tied to no known send or subscriber, with the reason."""
+    return checked.filter(F.col("reason").isNotNull()).select("engagement_id", "send_id", "subscriber_id", "reason")
+
+
+def clean_events(checked: DataFrame) -> DataFrame:
+    """Checked emails whose send and subscriber are both known."""
+    return checked.filter(F.col("reason").isNull()).drop("reason")
 
 
 def signed_up_by(subscribers: DataFrame, sends: DataFrame) -> DataFrame:

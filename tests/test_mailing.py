@@ -112,7 +112,7 @@ def test_orphan_reasons(spark):
     sends = spark.createDataFrame([(1, 1, "A", D, "All List")], SENDS)
     ev = spark.createDataFrame([(1, 1, 1, 1, 0, None, None), (2, 9, 1, 1, 0, None, None),
                                 (3, 1, 9, 1, 0, None, None), (4, None, 9, 1, 0, None, None)], EVENTS)
-    got = {r.engagement_id: r.reason for r in warehouse.mail_events_orphans(ev, sends, subs).collect()}
+    got = {r.engagement_id: r.reason for r in warehouse.mail_events_orphans(warehouse.checked_events(ev, sends, subs)).collect()}
     assert got == {2: "send", 3: "subscriber", 4: "both"}
 
 
