@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +66,13 @@ def channel_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- email ------------------------------------------------------------------
 
-def _warehouse_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    return {name: output_path(spark, data_dir, "mail", name)
+def _current_build(spark: SparkSession, data_dir: str) -> str:
+    """The one-row table that names the folder of the last complete build."""
+    return output_path(spark, data_dir, "mail", "current_build")
+
+
+def _warehouse_paths(spark: SparkSession, data_dir: str, build: str) -> dict[str, str]:
+    return {name: output_path(spark, data_dir, "mail", "builds", build, name)
             for name in ("violations", "engagement", "subscribers", "sends")}
 
 
@@ -76,8 +82,13 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     Constraint violations are counted on the raw rows and stored first.
     Subscribers are stored with their derived status in ``status`` and the
     exported one in ``exported_status``. Tables are stored per source folder.
+
+    Each build has a folder of its own and becomes the current one when all its
+    tables are written, so a build that stops halfway never mixes with an older
+    one, and results that still read the older one stay valid.
     """
-    paths = _warehouse_paths(spark, data_dir)
+    build = uuid.uuid4().hex
+    paths = _warehouse_paths(spark, data_dir, build)
     subs = read_table(spark, data_dir, "subscribers")
     sends = read_table(spark, data_dir, "sends")
     raw = read_table(spark, data_dir, "mail_events")
@@ -88,14 +99,16 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
                     .withColumnRenamed("derived_status", "status"))
     stored_subs = replace_table(subs_out, paths["subscribers"])
     stored_sends = replace_table(sends, paths["sends"])
+    replace_table(spark.createDataFrame([(build,)], "build string").coalesce(1), _current_build(spark, data_dir))
     return {"subscribers": stored_subs, "sends": stored_sends, "mail_events": engagement}
 
 
 def stored_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The schema stored by the last build over ``data_dir``; built now if it was never stored."""
-    paths = _warehouse_paths(spark, data_dir)
-    if not all(table_exists(spark, p) for p in paths.values()):
+    """The schema stored by the last complete build over ``data_dir``; built now if there is none."""
+    current = _current_build(spark, data_dir)
+    if not table_exists(spark, current):
         return build_warehouse(spark, data_dir)
+    paths = _warehouse_paths(spark, data_dir, spark.read.parquet(current).first()["build"])
     return {"subscribers": spark.read.parquet(paths["subscribers"]), "sends": spark.read.parquet(paths["sends"]),
             "mail_events": spark.read.parquet(paths["engagement"])}
 

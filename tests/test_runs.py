@@ -2,6 +2,7 @@
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.jobs import mailing as mj
@@ -43,10 +44,26 @@ def test_campaign_report_end_to_end(spark, sf_tiny, tmp_path):
 
 def test_report_run_reads_the_stored_schema(spark, sf_tiny, tmp_path):
     spark.conf.set("marketlens.output.dir", str(tmp_path / "out"))
-    paths = reports._warehouse_paths(spark, sf_tiny)
-    assert not any(reports.table_exists(spark, p) for p in paths.values())
+    current = reports._current_build(spark, sf_tiny)
+    assert not reports.table_exists(spark, current)
     overview = reports.mail_warehouse_build(spark, sf_tiny).first()
+    paths = reports._warehouse_paths(spark, sf_tiny, spark.read.parquet(current).first()["build"])
     assert all(reports.table_exists(spark, p) for p in paths.values())
     stored = reports.stored_warehouse(spark, sf_tiny)
     assert stored["subscribers"].count() == overview.subscribers
     assert stored["mail_events"].count() == overview.emails
+
+
+def test_a_build_that_stops_halfway_changes_nothing(spark, sf_tiny, tmp_path, monkeypatch):
+    spark.conf.set("marketlens.output.dir", str(tmp_path / "out"))
+    reports.build_warehouse(spark, sf_tiny)
+    before = reports.stored_warehouse(spark, sf_tiny)
+
+    def stop(*_):
+        raise RuntimeError("stopped after the emails were stored")
+
+    monkeypatch.setattr(reports.mailing, "derive_status", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        reports.build_warehouse(spark, sf_tiny)
+    after = reports.stored_warehouse(spark, sf_tiny)
+    assert {n: t.inputFiles() for n, t in after.items()} == {n: t.inputFiles() for n, t in before.items()}
