@@ -125,3 +125,18 @@ def test_eligible_counts_without_pairs(spark):
     got = {r.send_id: (r.eligible_subscribers, r.mailed_subscribers, r.mailed_before_signup)
            for r in warehouse.eligible_audience_by_send(subs, sends, ev).collect()}
     assert got == {1: (5, 2, 1), 2: (0, 0, 0)}
+
+
+def test_list_growth_health_and_never_openers(spark):
+    subs = spark.createDataFrame([(1, "a", dt.date(2024, 1, 31), "X", "active"), (2, "b", dt.date(2024, 2, 1), "X", "active"),
+                                  (3, "c", dt.date(2024, 2, 29), "X", "inactive"), (4, "d", dt.date(2024, 2, 5), "Y", "inactive")], SUBS)
+    ev = spark.createDataFrame([(10, 1, 1, 0, 0, None, None), (11, 2, 1, 1, 0, ts(2024, 3, 1), None),
+                                (12, 1, 2, 0, 0, None, None), (12, 1, 2, 0, 0, None, None)], EVENTS)
+    growth = {tuple(r) for r in mailing.subscriber_growth(subs).collect()}
+    assert growth == {("2024-01", 1), ("2024-02", 3)}
+    health = {r.source: (r.total_subscribers, r.active_subscribers, r.inactive_subscribers, float(r.active_pct))
+              for r in mailing.list_health_by_source(subs).collect()}
+    assert health == {"X": (3, 2, 1, 66.7), "Y": (1, 0, 1, 0.0)}
+    # 1 opened the second email; 2 was mailed and never opened; 3 and 4 were never mailed.
+    never = {tuple(r) for r in mailing.never_opened_by_source(subs, ev).collect()}
+    assert never == {("X", 2, 1, 1), ("Y", 1, 1, 0)}
