@@ -210,6 +210,25 @@ def test_language_and_quality_on_held_out_rows(spark, sf_small):
     assert all(0 <= r["score"] <= 1 for r in quality.score_quality(odd, judge).collect())
 
 
+def test_foreign_texts_are_rejected(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up labelled texts too short to say anything about their language.
+    tiny = spark.createDataFrame([(-1, "A.", "en"), (-2, "Y", "es")], docs.schema)
+    model = language.fit(docs.where("doc_id % 3 != 0").union(tiny))
+    rng = random.Random(2)
+    foreign = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "人人生而自由,在尊严和权利上一律平等。",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(300)),
+    ]
+    found = language.identify(spark.createDataFrame(list(enumerate(foreign)), "doc_id long, text string"), model)
+    assert [r["doc_id"] for r in found.where("NOT rejected").collect()] == []
+    own = language.identify(docs.where("doc_id % 3 = 0 AND length(text) > 2"), model)
+    assert own.where("rejected").count() <= 0.01 * own.count()
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert repeats.remove_repeats(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0
