@@ -30,9 +30,9 @@ RECORDS = ("record_id string, type string, uri string, concurrent_to array<strin
            "page_id long, payload binary, payload_bytes long, payload_digest string")
 
 
-def _record_id(kind: str, page: Column) -> Column:
-    """A name-based UUID of the page and kind of record."""
-    h = F.md5(F.concat(F.lit(f"{kind}:"), page.cast("string")))
+def _record_id(kind: str, page: Column, url: Column, digest: Column) -> Column:
+    """A name-based UUID of the kind of record and of all that makes up a page, so that only equal records share one."""
+    h = F.md5(F.concat(F.lit(f"{kind}:"), page.cast("string"), F.lit(":"), digest, F.lit(":"), url))
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *[F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]), F.lit(">"))
 
 
@@ -48,8 +48,9 @@ def write_captures(pages: DataFrame, path: str, captured_at: str, least_revisit_
     """Write ``pages`` (``page_id``, ``url``, ``html``) as archives in the new folder ``path``.
 
     Of pages with equal payloads of at least ``least_revisit_bytes`` bytes, the one with
-    the largest id is a response and the others are revisits that refer to it. A NULL
-    html is an empty payload, a NULL url an empty one. Rows without an id are left out.
+    the largest id (then url) is a response and the others are revisits that refer to it.
+    Repeated rows are captures of their own with the same records. A NULL html is an
+    empty payload, a NULL url an empty one. Rows without an id are left out.
     """
     pages = pages.where("page_id IS NOT NULL").select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
@@ -57,25 +58,25 @@ def write_captures(pages: DataFrame, path: str, captured_at: str, least_revisit_
     # Only payloads that repeat matter here, so this table is small beside the pages.
     again = stored(
         pages.where(F.col("bytes") >= least_revisit_bytes).groupBy("digest", "bytes")
-        .agg(F.max("page_id").alias("first_page"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
+        .agg(F.max(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
     known = pages.join(again, ["digest", "bytes"], "left")
-    revisit = F.col("first_page").isNotNull() & (F.col("first_page") != F.col("page_id"))
+    revisit = F.col("first").isNotNull() & ((F.col("first.page_id") != F.col("page_id")) | (F.col("first.url") != F.col("url")))
 
-    page, date = F.col("page_id"), F.lit(captured_at)
-    response_id, digest = _record_id("response", page), F.concat(F.lit("sha1:"), "digest")
+    page, date = (F.col("page_id"), F.col("url"), F.col("digest")), F.lit(captured_at)
+    response_id, digest = _record_id("response", *page), F.concat(F.lit("sha1:"), "digest")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END), F.when(revisit, "").otherwise(F.col("html")))
     common = [("WARC-Target-URI", F.col("url")), ("WARC-Date", date)]
     response = _record(
         F.when(revisit, "revisit").otherwise("response"),
         [("WARC-Record-ID", response_id), *common, ("WARC-Payload-Digest", digest), ("Content-Type", F.lit("application/http;msgtype=response")),
          ("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-         ("WARC-Refers-To", F.when(revisit, _record_id("response", F.col("first_page"))))], http)
+         ("WARC-Refers-To", F.when(revisit, _record_id("response", F.col("first.page_id"), F.col("first.url"), F.col("digest"))))], http)
     request = _record(
-        "request", [("WARC-Record-ID", _record_id("request", page)), *common, ("WARC-Concurrent-To", response_id),
+        "request", [("WARC-Record-ID", _record_id("request", *page)), *common, ("WARC-Concurrent-To", response_id),
                     ("Content-Type", F.lit("application/http;msgtype=request"))], F.concat(F.lit("GET "), "url", F.lit(" HTTP/1.1" + END)))
     metadata = _record(
-        "metadata", [("WARC-Record-ID", _record_id("metadata", page)), *common, ("WARC-Concurrent-To", _record_id("request", page)),
-                     ("Content-Type", F.lit("application/warc-fields"))], F.concat(F.lit("page-id: "), page.cast("string"), F.lit("\r\n")))
+        "metadata", [("WARC-Record-ID", _record_id("metadata", *page)), *common, ("WARC-Concurrent-To", _record_id("request", *page)),
+                     ("Content-Type", F.lit("application/warc-fields"))], F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\n")))
     known.select(F.concat_ws(END, request, response, metadata).alias("value")).write.option("lineSep", END).option(
         "maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
 
@@ -125,29 +126,34 @@ def assemble(records: DataFrame) -> DataFrame:
     A capture is a response or a revisit. Requests and metadata belong to it if they
     name it, it names them, or they name a record that does. ``original`` is what a
     revisit refers to: its id, pages, size and digest, NULL when that isn't in the
-    archives. Records that belong to no capture are left out.
+    archives. Records that belong to no capture are left out. A response or revisit that
+    is repeated gives as many rows, each with one of every request and metadata record.
     """
-    captures = records.where("type IN ('response', 'revisit')")
-    others = records.where("type IN ('request', 'metadata')")
-    links = records.select("record_id", F.explode("concurrent_to").alias("other")).where("record_id != other")
+    # Archives are unpacked twice: for all fields but the payloads, which stay small, and for the payloads of the result.
+    fields = stored(records.drop("payload"), "record-fields")
+    captures = fields.where("type IN ('response', 'revisit')")
+    others = fields.where("type IN ('request', 'metadata')")
+    links = fields.select("record_id", F.explode("concurrent_to").alias("other")).where("record_id != other")
     links = links.union(links.select("other", "record_id"))
     heads = captures.select(F.col("record_id").alias("other"))
-    near = links.join(heads, "other", "left_semi").select("record_id", F.col("other").alias("capture_id"))
+    near = links.join(heads, "other", "left_semi").select("record_id", F.col("other").alias("capture_id")).distinct()
     far = links.join(near.toDF("other", "capture_id"), "other").select("record_id", "capture_id")
     members = near.union(far).distinct()
     parts = (
         others.select("record_id", "type", "uri", "date", "page_id").join(members, "record_id")
         .groupBy("capture_id").agg(
-            F.sort_array(F.collect_list(F.when(F.col("type") == "request", F.struct("record_id", "uri", "date")))).alias("requests"),
-            F.sort_array(F.collect_list(F.when(F.col("type") == "metadata", F.struct("record_id", "page_id", "date")))).alias("metadata"))
+            F.sort_array(F.collect_set(F.when(F.col("type") == "request", F.struct("record_id", "uri", "date")))).alias("requests"),
+            F.sort_array(F.collect_set(F.when(F.col("type") == "metadata", F.struct("record_id", "page_id", "date")))).alias("metadata"))
     )
-    whole = captures.select(
+    whole = records.where("type IN ('response', 'revisit')").select(
         F.col("record_id").alias("capture_id"), "type", "refers_to",
         F.struct("uri", "date", "payload", "payload_bytes", "payload_digest").alias("response")).join(parts, "capture_id", "left")
     page_of = parts.select("capture_id", F.get("metadata", F.lit(0))["page_id"].alias("page_id"))
-    originals = captures.where("type = 'response'").select(F.col("record_id").alias("capture_id"), "payload_bytes", "payload_digest").join(page_of, "capture_id", "left")
+    # One row per record id, however often the record is repeated.
+    originals = (
+        captures.where("type = 'response'").groupBy(F.col("record_id").alias("capture_id"))
+        .agg(F.max(F.struct("payload_bytes", "payload_digest")).alias("full")).select("capture_id", "full.*").join(page_of, "capture_id", "left"))
     original = F.struct("capture_id", "page_id", "payload_bytes", "payload_digest").alias("original")
-    # A response stands in for itself here, so that those without a reference don't meet under one NULL key.
-    whole = whole.withColumn("refers_to", F.when(F.col("type") == "revisit", F.coalesce("refers_to", F.lit(""))).otherwise(F.col("capture_id")))
-    found = whole.join(originals.select(F.col("capture_id").alias("refers_to"), original), "refers_to", "left").drop("refers_to")
-    return found.withColumn("original", F.when(F.col("type") == "revisit", F.col("original")))
+    # Only revisits have an original. The others get keys that match none and differ, so that they don't meet under one NULL key.
+    key = F.when((F.col("type") == "revisit") & F.col("refers_to").isNotNull(), F.col("refers_to")).otherwise(F.concat(F.lit("none of "), "capture_id"))
+    return whole.withColumn("refers_to", key).join(originals.select(F.col("capture_id").alias("refers_to"), original), "refers_to", "left").drop("refers_to")

@@ -3,7 +3,7 @@
 import hashlib
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -181,6 +181,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert rows[3]["response"]["payload_bytes"] == 0 and len(rows[3]["requests"]) == 1
 
 
+def test_archives_of_repeated_pages(spark, tmp_path):
+    """Made-up pages: repeated rows, and ids that come with several payloads or urls."""
+    one, two = "<p>one</p>" * 200, "<p>two</p>" * 200
+    pages = [(9, "http://a", one)] * 30 + [(9, "http://a", two), (9, "http://b", two), (3, "http://c", one), (4, "http://d", two), (5, None, None), (5, None, None)]
+    path = str(tmp_path / "archive")
+    warc.write_captures(spark.createDataFrame(pages, "page_id long, url string, html string"), path, "2026-01-01T00:00:00Z")
+    found = Counter()
+    for r in warc.assemble(warc.read_records(spark, path)).collect():
+        assert len(r["requests"]) == len(r["metadata"]) == 1 and (r["original"] is None) == (r["type"] == "response")
+        found[r["metadata"][0]["page_id"], r["response"]["uri"] or None, (r["original"] or r["response"])["payload_digest"]] += 1
+    assert found == Counter((i, url, hashlib.sha1((html or "").encode()).hexdigest()) for i, url, html in pages)
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-50, 50, (300, 8))
