@@ -122,7 +122,9 @@ def sequence_hashes(hashes: np.ndarray, length: int, base: int = BASE) -> np.nda
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of every ``width`` consecutive values, by doubling."""
+    """Minimum of every ``width`` consecutive values, by doubling; none if there are fewer values."""
+    if len(values) < width:
+        return values[:0]
     reach, out = 1, values
     while reach * 2 <= width:
         out = np.minimum(out[:-reach], out[reach:])

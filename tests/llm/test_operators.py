@@ -51,6 +51,13 @@ def test_repeats(docs, texts, bucket_rows):
     assert got[None]["text"] == "no id" and got[3]["spans"] == "other"
 
 
+def test_repeats_in_batches_of_one_short_text(spark):
+    texts = [(n, " ".join(f"w{i}" for i in range(n))) for n in range(1, 61)]
+    alone = spark.createDataFrame(spark.sparkContext.parallelize(texts, len(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in repeats.remove_repeats(alone).collect()}
+    assert found == {n: (n, n - 1 if n > 50 else 0) for n, _ in texts}
+
+
 def groups_by_all_pairs(texts):
     """What near_duplicate_groups has to return for ``texts``, by comparing all pairs."""
     sets = []
