@@ -147,6 +147,15 @@ def test_packing(docs, texts):
         assert whole == [*same.encode(t or "", add_special_tokens=False).ids, 0]
 
 
+def test_end_of_text_is_one_token():
+    from tokenizers import Tokenizer
+    same = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = tokens.TokenIds(tokens.vocabulary_file())
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "x  \n<|endoftext|><|endoftext|>  y ", "<|endoftext", "<|ENDOFTEXT|> é"):
+        assert encoder.encode(text).tolist() == same.encode(text, add_special_tokens=False).ids
+    assert encoder.encode("a <|endoftext|> b").tolist().count(50256) == 1
+
+
 def test_two_shorter_pieces_replace_a_loose_one():
     counts = np.zeros(11, int)
     counts[[6, 3, 2]] = 1, 1, 2
