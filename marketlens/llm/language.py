@@ -7,7 +7,7 @@ every centroid than anything like the training texts is rejected. Short texts sh
 trigrams with any centroid, so their cosines are scaled up before that comparison.
 
 Document frequencies are taken over all labelled texts. The centroids are fitted on
-about ``SAMPLE`` of them per language, picked by a hash of the text.
+about ``SAMPLE`` different ones per language, picked by a hash of the text.
 """
 
 from __future__ import annotations
@@ -86,11 +86,12 @@ def fit(labelled: DataFrame, centroids: int = CENTROIDS, sample: int = SAMPLE) -
     labelled = labelled.select("text", F.col("lang").cast("string").alias("lang")).where(
         "lang IS NOT NULL AND octet_length(text) >= 3 AND text RLIKE '\\\\p{L}'")
     idf = weights(document_frequencies(labelled, letter_counts, 1 << BITS))
-    share = {r["lang"]: min(1.0, sample / r["count"]) for r in labelled.groupBy("lang").count().collect()}
+    texts = labelled.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n"))
+    share = {r["lang"]: min(1.0, sample / r["n"]) for r in texts.collect()}
     if not share:
         raise ValueError("no labelled text to learn from")
     limit = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < limit * (1 << 20))
+    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < limit * (1 << 20)).distinct()
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         blocks = lambda: (counts for _, _, counts in count_blocks(pa.array(rows["text"], pa.string()), letter_counts))

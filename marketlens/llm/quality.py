@@ -2,8 +2,9 @@
 
 A text is its byte trigrams and the five-character outline of its form (letter case,
 digits, marks and blanks; a word said again at once is marked), each a TF-IDF vector
-of length 1. The leading directions of about ``SAMPLE`` labelled texts turn it into a
-latent vector of ``DIMS`` numbers. The labelled vectors are broadcast; their size is
+of length 1. The leading directions of about ``SAMPLE`` different labelled texts turn it into a
+latent vector of ``DIMS`` numbers. Copies of a text count once, with the mean of their
+labels. The labelled vectors are broadcast; their size is
 bounded by these two parameters. Every text is compared with all of them, a block at a
 time, and the ``NEIGHBOURS`` nearest vote with their cosine to the power ``SHARPNESS``.
 """
@@ -79,23 +80,24 @@ def fit(labelled: DataFrame, texts: DataFrame, sample: int = SAMPLE, dims: int =
     """
     labelled = labelled.select("text", F.col("label").cast("int").alias("label")).where("text IS NOT NULL AND label IN (0, 1)")
     idf = weights(document_frequencies(texts, form_counts, 2 << BITS))
-    total = labelled.count()
+    total = labelled.agg(F.countDistinct(F.xxhash64("text"))).first()[0]
     if not total:
         raise ValueError("no labelled text to learn from")
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < min(1.0, sample / total) * (1 << 20))
+    picked = picked.groupBy("text").agg(F.avg("label").alias("label"))
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["text", "label"])
+        rows = rows.sort_values("text")
         matrix = np.concatenate([form_vectors(c, idf) for _, _, c in count_blocks(pa.array(rows["text"], pa.string()), form_counts)])
         directions = _directions(matrix, dims)
         vectors = unit_rows(matrix @ directions).astype(np.float32)
-        return pd.DataFrame({"directions": [directions.tobytes()], "vectors": [vectors.tobytes()], "labels": [rows["label"].to_numpy(np.int8).tobytes()]})
+        return pd.DataFrame({"directions": [directions.tobytes()], "vectors": [vectors.tobytes()], "labels": [rows["label"].to_numpy(np.float32).tobytes()]})
 
     row = picked.groupBy().applyInPandas(learn, "directions binary, vectors binary, labels binary").first()
     if row is None:
         raise ValueError("no labelled text in the sample")
     directions = np.frombuffer(row["directions"], np.float32).reshape(len(idf), -1)
-    return QualityModel(idf, directions, np.frombuffer(row["vectors"], np.float32).reshape(-1, directions.shape[1]), np.frombuffer(row["labels"], np.int8))
+    return QualityModel(idf, directions, np.frombuffer(row["vectors"], np.float32).reshape(-1, directions.shape[1]), np.frombuffer(row["labels"], np.float32))
 
 
 def votes(vectors: np.ndarray, model: QualityModel, neighbours: int) -> np.ndarray:

@@ -258,6 +258,15 @@ def test_foreign_texts_are_rejected(spark, sf_small):
     assert own.where("rejected").count() <= 0.01 * own.count()
 
 
+def test_copies_of_a_text_are_learnt_once(spark):
+    """Made-up texts: one language is mostly copies of a single text, and copies have different labels."""
+    rows = [("hola amigo que tal", "es", 1)] * 3000 + [("hola amigo que tal", "es", 0)] * 1000 + [(f"hello there friend {i}", "en", 0) for i in range(40)]
+    labelled = spark.createDataFrame(rows, "text string, lang string, label int")
+    assert set(language.fit(labelled, sample=10).languages) == {"en", "es"}
+    judge = quality.fit(labelled, labelled)
+    assert sorted(judge.labels.tolist()) == [0] * 40 + [0.75]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert repeats.remove_repeats(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0
