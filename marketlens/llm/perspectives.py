@@ -24,7 +24,8 @@ def render_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
     speaker's own words and the end mark after them.
 
     A conversation of any length is whole over its segments, and no task has to hold
-    more than one of them; segment 0 is all there is for usual ones. Turns with equal
+    more than one of them; segment 0 is all there is for usual ones. Later segments open
+    with the instructions of those before, which ``n_turns`` leaves out. Turns with equal
     numbers are ordered by speaker and text, and repeated rows are kept. A NULL text is
     an empty turn; rows without a conversation, turn number or speaker are left out.
     """
@@ -35,7 +36,12 @@ def render_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
         .agg(F.sort_array(F.collect_list(F.struct("turn", "name", "said"))).alias("turns"))
     )
     speakers = spoken.where(F.col("name") != INSTRUCTION_ROLE).select("conv_id", F.col("name").alias("speaker")).distinct()
-    views = segments.join(speakers, "conv_id")
+    instructions = spoken.where(F.col("name") == INSTRUCTION_ROLE).groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "name", "said"))).alias("instructions"))
+    earlier = F.filter(F.coalesce("instructions", F.array()), lambda t: F.floor(t["turn"] / segment_turns) < F.col("segment"))
+    opened = segments.join(instructions, "conv_id", "left").select(
+        "conv_id", "segment", F.size("turns").cast("long").alias("n_turns"), F.concat(earlier, "turns").alias("turns"))
+    views = opened.join(speakers, "conv_id")
 
     own = lambda t: t["name"] == F.col("speaker")
     header = lambda t: F.when(own(t), F.lit("<|im_start|>assistant\n")).when(
@@ -50,6 +56,6 @@ def render_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
         return F.struct((end + 1).alias("at"), F.when(block["own"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     return views.withColumn("blocks", blocks).select(
-        "conv_id", "speaker", "segment", F.size("turns").cast("long").alias("n_turns"),
+        "conv_id", "speaker", "segment", "n_turns",
         F.array_join(F.transform("blocks", lambda b: F.concat(b["header"], b["body"], F.lit("\n"))), "").alias("text"),
         F.aggregate("blocks", start, walk, lambda s: s["spans"]).alias("trained"))

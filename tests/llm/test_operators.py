@@ -183,6 +183,9 @@ def test_perspectives(spark):
     row = rows[1, "bo", 0]
     assert row["text"] == ("<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>assistant\nhi<|im_end|>\n<|im_start|>user name=al\n<|im_end|>\n")
     assert [row["text"][s["start"]:s["stop"]] for s in row["trained"]] == ["hi<|im_end|>"]
+    later = rows[1, "bo", 1]
+    assert later["text"] == "<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>assistant\nlater<|im_end|>\n" and later["n_turns"] == 1
+    assert [later["text"][s["start"]:s["stop"]] for s in later["trained"]] == ["later<|im_end|>"]
 
 
 def test_archives_round_trip(spark, tmp_path):
