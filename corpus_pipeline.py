@@ -24,9 +24,12 @@ CONTAMINATED_ONE_IN = 20
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that resemble none of the labelled languages; correct ``lang`` to what the text is in."""
-    if docs.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").isEmpty():
-        return docs.where(F.lit(False))
+    """Drop documents that resemble none of the labelled languages; correct ``lang`` to what the text is in.
+
+    Raises ``ValueError`` when there are documents but none has both a language and a text to learn from.
+    """
+    if docs.isEmpty():
+        return docs
     found = language.identify(docs, language.fit(docs)).where("NOT rejected").select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
     return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import contamination, language, near_duplicates, packing, perspectives, quality, repeats, token_counts, tokens, top_k, warc
 
 DOCS = "doc_id long, text string, lang string, source string, spans string, n_words string"
@@ -270,6 +271,12 @@ def test_copies_of_a_text_are_learnt_once(spark):
     assert sorted(judge.labels.tolist()) == [0] * 40 + [0.75]
 
 
+def test_unlabelled_documents_are_an_error(spark, docs):
+    assert corpus_pipeline.known_language(spark, docs.where("false"), "").count() == 0
+    with pytest.raises(ValueError, match="no labelled text"):
+        corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert repeats.remove_repeats(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0
