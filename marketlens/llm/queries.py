@@ -11,6 +11,7 @@ from marketlens.llm.near_duplicates import near_duplicate_groups
 from marketlens.llm.packing import pack, token_pieces
 from marketlens.llm.perspectives import render_perspectives
 from marketlens.llm.repeats import remove_repeats
+from marketlens.llm.secrets import BASE_KINDS, find_secrets, listed
 from marketlens.llm.tables import new_folder, read_table, stored
 from marketlens.llm.tokens import vocabulary_file
 from marketlens.llm.top_k import top_k
@@ -98,3 +99,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('Infinity'))")
     scaled = vectors.select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return top_k(scaled, scaled.where(F.col("id") % QUERY_EVERY == 0), 5)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of those of known forms, and the places of all findings."""
+    found = find_secrets(read_table(spark, data_dir, "documents"), vocabulary_file())
+    kind = lambda name: F.size(F.filter("secrets", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+    known = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select("doc_id", *map(kind, BASE_KINDS), F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
