@@ -10,7 +10,7 @@ A node is the text that leads to it, and an edge table is grouped from the words
 still share their beginning with another word, so it shrinks with every level. Two facts
 keep the number of states down. An insertion is a deletion seen from the other word, and
 of two words that differ in a letter only that with the lesser letter needs to walk. And
-an edge knows how long the words below it are, and which word it is when there is one.
+an edge has a small filter of how the words below it end, and the word if there is one.
 
 Words that are still undecided after ``LEVELS`` letters are compared by hashes of what is
 left without one letter, so a very long word doesn't need a level for each letter.
@@ -18,8 +18,6 @@ left without one letter, so a very long word doesn't need a level for each lette
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,64 +26,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import stored
-from marketlens.llm.words import BASE
+from marketlens.llm.words import BASE, LOWER_CASED, find_words, text_pieces
 
 LEVELS = 32
 LEAST_LETTERS = 5
 LEAST_COUNT = 3
 #: How many times as frequent a word must be to be the form of a neighbour.
 FORM_TIMES = 2
-#: Different words that a task counts before it hands them on, and characters of a text that it splits at once.
-HELD_WORDS = 500_000
-TEXT_PART = 1_000_000
+#: Edges are broadcast up to this level. There are fewer than 90 letters, so at most 8,100 of them.
+BROADCAST_LEVELS = 1
 
-LETTERS = "A-Za-zÀ-ÿ"
-RUN = re.compile(f"[{LETTERS}]+")
-GAP = re.compile(f"[^{LETTERS}]")
-TO_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+#: What each byte is in a word: A-Z in lower case, other letters as they are, 32 for the rest.
+_LETTERS = np.full(256, 32, np.uint8)
+_LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
+#: First byte in UTF-8 of the letters from U+00C0 to U+00FF, and of no other character.
+LATIN_LEAD = 0xC3
 
 STATE = ["word", "n", "position", "edits", "node", "node_n"]
 
 
-def words_of(text: str) -> Iterator[list[str]]:
-    """Words of a text in lower case (A-Z only), a part of a long text at a time."""
-    at = 0
-    while at < len(text):
-        cut = GAP.search(text, at + TEXT_PART)
-        end = cut.start() if cut else len(text)
-        yield RUN.findall(text[at:end].translate(TO_LOWER))
-        at = end
+def letters_only(data: np.ndarray) -> np.ndarray:
+    """UTF-8 text with A-Z in lower case and a blank for every byte that isn't of a letter up to U+00FF."""
+    out, lead = _LETTERS[data], np.flatnonzero(data == LATIN_LEAD)
+    out[lead], out[lead + 1] = LATIN_LEAD, data[lead + 1]
+    return out
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``n``, its occurrences in all of ``text``; NULL texts have none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def handed_on() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-            counts.clear()
-            return batch
-
         for batch in batches:
-            for text in batch.column(0):
-                for words in words_of(text.as_py() or ""):
-                    counts.update(words)
-                if len(counts) > HELD_WORDS:
-                    yield handed_on()
-        yield handed_on()
+            parts = []
+            for _, _, data, limits in text_pieces(batch.column(0)):
+                letters = letters_only(data)
+                found = find_words(letters, limits, LOWER_CASED)
+                ends = np.cumsum(np.append(0, found.ends - found.starts))
+                words = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(letters[letters != 32]))
+                counts = words.value_counts()
+                parts.append(pa.table([counts.field(0), counts.field(1)], names=["word", "n"]))
+            if parts:
+                total = pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")]).combine_chunks()
+                yield from pa.table([total["word"].cast(pa.string()), total["n_sum"]], names=["word", "n"]).to_batches()
 
     return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def ending_bit(start: int | str) -> str:
+    """SQL for a long with one bit set, chosen by the letters of ``word`` from ``start`` on."""
+    return f"shiftleft(1L, int(pmod(xxhash64(substring(word, {start})), 64)))"
+
+
 def _next_level(states: DataFrame, level: int) -> DataFrame:
     """States after one more level of the trie, and the neighbours found on it (``near`` is not NULL)."""
     own = states.where("edits = 0")
     edges = own.groupBy(F.substring("word", 1, level + 1).alias("child")).agg(
         F.count("*").alias("words"), F.min(F.struct("word", "n")).alias("first"),
         F.max(F.expr(f"IF(length(word) = {level + 1}, n, NULL)")).alias("child_n"),
-        F.expr("bit_or(shiftleft(1L, least(length(word), 63)))").alias("sizes"))
+        F.expr(f"bit_or({ending_bit(level + 2)})").alias("endings"))
+    if level <= BROADCAST_LEVELS:
+        edges = F.broadcast(edges)
 
     letter = F.expr("substring(word, position + 1, 1)")
     # Of equal letters in a row only the last is skipped, as all give the same word.
@@ -96,14 +96,14 @@ def _next_level(states: DataFrame, level: int) -> DataFrame:
         .withColumn("child", F.concat("node", letter)).join(edges, "child"))
     replaced = own.join(edges, (F.expr(f"substring(child, 1, {level})") == F.col("node")) & (F.expr(f"substring(child, {level + 1}, 1)") > letter))
     moved = read.unionByName(replaced.withColumn("edits", F.lit(1))).select(
-        "word", "n", (F.col("position") + 1).alias("position"), "edits", F.col("child").alias("node"), F.col("child_n").alias("node_n"), "words", "first", "sizes")
+        "word", "n", (F.col("position") + 1).alias("position"), "edits", F.col("child").alias("node"), F.col("child_n").alias("node_n"), "words", "first", "endings")
 
     rest = F.expr("substring(word, position + 1)")
     ends = F.expr("position = length(word)")
     is_near = (F.col("edits") == 1) & F.when(ends, F.col("node_n").isNotNull()).otherwise(
         (F.col("words") == 1) & (F.col("first.word") == F.concat("node", rest)))
     open_ = ~ends & (F.col("words") > 1) & (
-        (F.col("edits") == 0) | F.expr(f"shiftright(sizes, least({level + 1} + length(word) - position, 63)) & 1 = 1"))
+        (F.col("edits") == 0) | F.expr(f"endings & {ending_bit('position + 1')} != 0"))
     moved = moved.where(is_near | open_).select(
         *STATE, F.when(is_near, F.concat("node", rest)).alias("near"), F.when(is_near, F.when(ends, F.col("node_n")).otherwise(F.col("first.n"))).alias("near_n"))
     return moved.unionByName(last_skipped)
