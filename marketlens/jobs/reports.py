@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,22 +67,45 @@ def channel_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- email ------------------------------------------------------------------
 
-def _current_build(spark: SparkSession, data_dir: str) -> str:
-    """The one-row table that names the folder of the last complete build."""
-    return output_path(spark, data_dir, "mail", "current_build")
+def _complete_builds(spark: SparkSession, data_dir: str) -> str:
+    """The table that names every complete build; the latest is the current one."""
+    return output_path(spark, data_dir, "mail", "complete_builds")
 
 
 def _warehouse_paths(spark: SparkSession, data_dir: str, build: str) -> dict[str, str]:
     return {name: output_path(spark, data_dir, "mail", "builds", build, name)
-            for name in ("violations", "engagement", "subscribers", "sends")}
+            for name in ("violations", "engagement", "subscribers", "sends", "activity", "status_changes")}
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _complete(spark: SparkSession, data_dir: str, build: str, engagement: list[str]) -> None:
+    """Make ``build`` the current one by adding a single file; delivered emails lie in the builds ``engagement``."""
+    row = spark.createDataFrame([(time.time_ns(), build, engagement)], "completed bigint, build string, engagement array<string>")
+    row.coalesce(1).write.mode("append").parquet(_complete_builds(spark, data_dir))
+
+
+def _current_build(spark: SparkSession, data_dir: str) -> tuple[str, list[str]] | None:
+    """The current build and the builds that hold its delivered emails."""
+    path = _complete_builds(spark, data_dir)
+    if not table_exists(spark, path):
+        return None
+    row = spark.read.parquet(path).orderBy(F.desc("completed")).first()
+    return row["build"], list(row["engagement"])
+
+
+def _stored_tables(spark: SparkSession, data_dir: str, build: str, engagement: list[str]) -> dict[str, DataFrame]:
+    paths = _warehouse_paths(spark, data_dir, build)
+    parts = [_warehouse_paths(spark, data_dir, b)["engagement"] for b in engagement]
+    return {"subscribers": spark.read.parquet(paths["subscribers"]), "sends": spark.read.parquet(paths["sends"]),
+            "mail_events": spark.read.parquet(*parts)}
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, as_of: str = mailing.AS_OF) -> dict[str, DataFrame]:
     """Check, de-duplicate and store the email star schema; return the stored tables.
 
     Constraint violations are counted on the raw rows and stored first.
-    Subscribers are stored with their derived status in ``status`` and the
-    exported one in ``exported_status``. Tables are stored per source folder.
+    Subscribers are stored with their status as of ``as_of`` in ``status`` and the
+    exported one in ``exported_status``. Tables are stored per source folder, with
+    the last activity of every person mailed, which later updates go on from.
 
     Each build has a folder of its own and becomes the current one when all its
     tables are written, so a build that stops halfway never mixes with an older
@@ -94,23 +118,55 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     raw = read_table(spark, data_dir, "mail_events")
     replace_table(warehouse.constraint_violations(subs, sends, raw), paths["violations"])
     engagement = replace_table(mailing.dedup_events(raw), paths["engagement"])
-    derived = mailing.derive_status(subs, engagement)
-    subs_out = (subs.withColumnRenamed("status", "exported_status").join(derived, "subscriber_id", "left")
-                    .withColumnRenamed("derived_status", "status"))
-    stored_subs = replace_table(subs_out, paths["subscribers"])
-    stored_sends = replace_table(sends, paths["sends"])
-    replace_table(spark.createDataFrame([(build,)], "build string").coalesce(1), _current_build(spark, data_dir))
-    return {"subscribers": stored_subs, "sends": stored_sends, "mail_events": engagement}
+    activity = replace_table(warehouse.last_activity(engagement), paths["activity"])
+    replace_table(warehouse.with_status(subs.withColumnRenamed("status", "exported_status"), activity, as_of), paths["subscribers"])
+    replace_table(sends, paths["sends"])
+    _complete(spark, data_dir, build, [build])
+    return _stored_tables(spark, data_dir, build, [build])
+
+
+def update_warehouse(spark: SparkSession, data_dir: str, new_dir: str, as_of: str = mailing.AS_OF) -> DataFrame:
+    """Add the rows of ``new_dir`` to the schema stored for ``data_dir``; return whose status changed by ``as_of``.
+
+    ``new_dir`` has the tables ``subscribers``, ``sends`` and ``mail_events`` with the rows that
+    arrived. A subscriber or send that is stored already is replaced, a delivered email that is
+    stored already is a copy and ignored, so applying the same rows again changes nothing.
+    The stored tables then equal those of a build over all rows.
+
+    Stored emails are neither rewritten nor aggregated again: the new ones form a further part of
+    the table, and their latest opens are merged into the stored last activity. Like a build, an
+    update becomes current when it is complete, and can simply be run again after a stop.
+
+    One row per subscriber who is new (``old_status`` is NULL) or whose status differs. The rows are
+    stored with the update, next to the constraint violations of the new rows.
+    """
+    current = _current_build(spark, data_dir)
+    if current is None:
+        build_warehouse(spark, data_dir, as_of)
+        current = _current_build(spark, data_dir)
+    old_build, parts = current
+    old, build = _stored_tables(spark, data_dir, old_build, parts), uuid.uuid4().hex
+    old_paths, paths = _warehouse_paths(spark, data_dir, old_build), _warehouse_paths(spark, data_dir, build)
+    new_subs = read_table(spark, new_dir, "subscribers").withColumnRenamed("status", "exported_status")
+    new_sends, raw = read_table(spark, new_dir, "sends"), read_table(spark, new_dir, "mail_events")
+
+    subs = warehouse.replaced_rows(old["subscribers"].drop("status"), new_subs, "subscriber_id")
+    sends = replace_table(warehouse.replaced_rows(old["sends"], new_sends, "send_id"), paths["sends"])
+    replace_table(
+        warehouse.constraint_violations(new_subs.withColumnRenamed("exported_status", "status"), new_sends, raw, subs, sends), paths["violations"])
+    added = replace_table(warehouse.not_stored(mailing.dedup_events(raw), old["mail_events"], "engagement_id"), paths["engagement"])
+    activity = replace_table(
+        warehouse.merged_activity(spark.read.parquet(old_paths["activity"]), warehouse.last_activity(added)), paths["activity"])
+    stored = replace_table(warehouse.with_status(subs, activity, as_of), paths["subscribers"])
+    changes = replace_table(warehouse.status_changes(old["subscribers"], stored), paths["status_changes"])
+    _complete(spark, data_dir, build, [*parts, build])
+    return changes
 
 
 def stored_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The schema stored by the last complete build over ``data_dir``; built now if there is none."""
+    """The schema stored by the last complete build or update over ``data_dir``; built now if there is none."""
     current = _current_build(spark, data_dir)
-    if not table_exists(spark, current):
-        return build_warehouse(spark, data_dir)
-    paths = _warehouse_paths(spark, data_dir, spark.read.parquet(current).first()["build"])
-    return {"subscribers": spark.read.parquet(paths["subscribers"]), "sends": spark.read.parquet(paths["sends"]),
-            "mail_events": spark.read.parquet(paths["engagement"])}
+    return _stored_tables(spark, data_dir, *current) if current else build_warehouse(spark, data_dir)
 
 
 def mail_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.plans.mailing import dedup_events
+from marketlens.plans.mailing import AS_OF, cutoff, dedup_events
 
 SUBSCRIBER_COLUMNS = ("subscriber_id", "email", "signup_date", "source", "status")
 SEND_COLUMNS = ("send_id", "campaign_id", "campaign_name", "send_date", "segment")
@@ -52,9 +52,13 @@ def _event_checks(events: DataFrame, sends: DataFrame, subscribers: DataFrame) -
         F.lit("mail_events").alias("table_name"), "s.kind", "s.column_name", "s.violations")
 
 
-def constraint_violations(subscribers: DataFrame, sends: DataFrame, events: DataFrame) -> DataFrame:
+def constraint_violations(subscribers: DataFrame, sends: DataFrame, events: DataFrame,
+                          known_subscribers: DataFrame | None = None, known_sends: DataFrame | None = None) -> DataFrame:
     """One row per declared constraint with its violation count (zeros kept), on raw rows.
 
+    References of the emails are looked up in ``known_subscribers`` and ``known_sends`` where
+    these are given, as for rows that add to stored tables.
+
     The delivered emails are read twice: once grouped by engagement_id for
     the key, once for every NULL and reference check together.
     """
@@ -64,7 +68,7 @@ def constraint_violations(subscribers: DataFrame, sends: DataFrame, events: Data
         _pk(events, "mail_events", "engagement_id"),
         _not_null(subscribers, "subscribers", SUBSCRIBER_COLUMNS),
         _not_null(sends, "sends", SEND_COLUMNS),
-        _event_checks(events, sends, subscribers),
+        _event_checks(events, known_sends or sends, known_subscribers or subscribers),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -72,6 +76,51 @@ def constraint_violations(subscribers: DataFrame, sends: DataFrame, events: Data
     return out
 
 
+def last_activity(events: DataFrame) -> DataFrame:
+    """Latest open time per subscriber among emails that were opened or clicked.
+
+    The maximum of several parts is that of the whole, so the table can be kept up to date
+    from new emails alone. It covers unknown subscribers too, who may join the list later.
+    """
+    flags = (F.col("opened") == 1) | (F.col("clicked") == 1)
+    return events.where(flags & F.col("open_datetime").isNotNull()).groupBy("subscriber_id").agg(F.max("open_datetime").alias("last_open"))
+
+
+def merged_activity(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Last activity over two parts of the emails."""
+    return stored.unionByName(new).groupBy("subscriber_id").agg(F.max("last_open").alias("last_open"))
+
+
+def with_status(subscribers: DataFrame, activity: DataFrame, as_of: str = AS_OF, days: int = 180) -> DataFrame:
+    """Subscribers with ``status``: active if their last activity is at most ``days`` days before ``as_of``."""
+    known = subscribers.join(activity, "subscriber_id", "left")
+    active = F.coalesce(F.col("last_open") >= cutoff(as_of, days), F.lit(False))
+    return known.withColumn("status", F.when(active, F.lit("active")).otherwise(F.lit("inactive"))).drop("last_open")
+
+
+def replaced_rows(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Stored rows, but for those whose key is among the new ones, and all new rows."""
+    return stored.join(new.select(key), key, "left_anti").select(*stored.columns).unionByName(new)
+
+
+def not_stored(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """New rows whose key isn't stored.
+
+    The stored keys are first reduced to those that the new rows have. The new rows are the
+    smaller side of that join and can be broadcast, so the stored table needn't be shuffled.
+    """
+    seen = stored.select(key).join(new.select(key), key, "left_semi")
+    return new.join(seen, key, "left_anti").select(*new.columns)
+
+
+def status_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Subscribers who are new, with a NULL ``old_status``, or whose status differs."""
+    old = before.select("subscriber_id", F.col("status").alias("old_status")).distinct()
+    new = after.select("subscriber_id", F.col("status").alias("new_status")).distinct()
+    changed = F.col("old_status").isNull() | (F.col("old_status") != F.col("new_status"))
+    return new.join(old, "subscriber_id", "left").where(changed).select("subscriber_id", "old_status", "new_status")
+
+
 def checked_events(events: DataFrame, sends: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Delivered emails, one row per engagement_id, with the ``reason`` why a row is an orphan.
 
