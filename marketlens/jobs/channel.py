@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.jobs.common import output_path
 from marketlens.plans import channel, video_drivers
 from marketlens.sources.tables import read_table
 
@@ -75,3 +76,11 @@ def ctr_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packaging_change_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return video_drivers.change_date(videos(spark, data_dir))
+
+
+def lift_without_each_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    return video_drivers.lift_without_each(videos(spark, data_dir))
+
+
+def impression_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return video_drivers.impression_concentration(read_table(spark, data_dir, "videos"), output_path(spark, data_dir, "channel", "impression_ranges"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.jobs.common import output_path
-from marketlens.plans import mailing, people, warehouse
+from marketlens.plans import mailing, people, sunset, warehouse
 from marketlens.sources.sinks import replace_table
 from marketlens.sources.tables import read_table
 
@@ -131,3 +132,28 @@ def merged_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store which person each subscriber is; return the people with their entries and emails."""
     replace_table(people.person_of_subscriber(_subs(spark, data_dir)), output_path(spark, data_dir, "mail", "people"))
     return people.merged_people(_subs(spark, data_dir), events(spark, data_dir))
+
+
+def suppression_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the suppression rule would have changed on past sends."""
+    return sunset.suppression_backtest(events(spark, data_dir), raw_events(spark, data_dir), _sends(spark, data_dir), _subs(spark, data_dir))
+
+
+def sunset_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the list into keep, re-engage and suppress; store both mailing lists and the open rates with and without the suppressed."""
+    path = lambda name: output_path(spark, data_dir, "mail", "sunset", name)
+    actions = replace_table(sunset.sunset_actions(_subs(spark, data_dir), events(spark, data_dir)), path("actions"))
+    for action in ("re-engage", "suppress"):
+        replace_table(actions.where(F.col("action") == action).select("subscriber_id", "email"), path(action))
+    replace_table(sunset.open_rates_without_suppressed(actions), path("open_rates"))
+    return actions.select("subscriber_id", "action", "last_active_on", "emails_received")
+
+
+def mailing_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide on every planned recipient; store a list of addresses per send date, and who is left out and why."""
+    path = lambda name: output_path(spark, data_dir, "mail", "lists", name)
+    decisions = replace_table(
+        sunset.mailing_decisions(read_table(spark, data_dir, "send_recipients"), _subs(spark, data_dir), raw_events(spark, data_dir)), path("decisions"))
+    replace_table(decisions.where("decision = 'send'").select("send_date", "email"), path("addresses"), ["send_date"])
+    replace_table(decisions.where("decision != 'send'").select("recipient_id", "send_date", "decision"), path("left_out"))
+    return decisions.select("recipient_id", "decision")

@@ -39,6 +39,16 @@ def prepare_videos(videos: DataFrame, change_date: str = CHANGE_DATE) -> DataFra
     return tag_period(dated, "video_date", change_date)
 
 
+def all_dates_read(v: DataFrame) -> DataFrame:
+    """``v`` itself, failing on any unreadable date, also in rows that an analysis leaves out.
+
+    Dates are parsed where they are used, so a filter could pass over a bad one. This counts
+    the dates of all rows, in one aggregate over a single column.
+    """
+    dates = v.agg(F.count("video_date").alias("dates_read"))
+    return v.crossJoin(F.broadcast(dates)).where("dates_read >= 0").drop("dates_read")
+
+
 def _wctr():
     return weighted_mean("ctr_percent", "impressions")
 
@@ -125,9 +135,7 @@ def subscribers_index_by_period(v: DataFrame) -> DataFrame:
 def top_videos_by_ctr(v: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` videos with the highest CTR, ties broken by title then id."""
     order = [F.col("ctr_percent").desc(), F.col("video_title").asc(), F.col("video_id").asc()]
-    # The period is looked at first, so that an unreadable date fails the job even without a CTR.
-    readable = F.coalesce(F.length("period"), F.lit(0)) >= 0
-    rated = v.filter(F.when(readable, F.col("ctr_percent").isNotNull())).select("video_id", "video_title", "period", "ctr_percent")
+    rated = all_dates_read(v).where("ctr_percent IS NOT NULL").select("video_id", "video_title", "period", "ctr_percent")
     return top_k(rated, order, k).select("position", "video_id", "video_title", "period", "ctr_percent")
 
 

@@ -1,12 +1,12 @@
 """A learned open-likelihood model for email sends.
 
-Each delivered email is one example: did the subscriber open it? Features
-are the subscriber's source, the send's segment, tenure at send time and
-the subscriber's history before that send (emails received and open rate
-in strictly earlier sends). History is computed from one row per
-(subscriber, send date), so each window partition holds at most one row
-per send date even for a subscriber with a very large share of the emails. The model is a Spark ML logistic regression trained on the
-sends before a cut-off date; the later sends are scored as unseen sends.
+An example is a person and a send date, whether or not the email exists yet. Features are
+the subscriber's source, the send's segment, tenure at send time and the history before
+that date (emails received and open rate in strictly earlier sends). History is computed
+from one row per (subscriber, send date), so each window partition holds at most one row
+per send date even for a subscriber with a very large share of the emails. The model is a
+Spark ML logistic regression trained on the sends before a cut-off date; later sends
+measure it, and sends that are only planned are scored with it.
 """
 
 from __future__ import annotations
@@ -28,28 +28,33 @@ HOLDOUT_CUTOFF = "2026-03-03"
 NUMERIC_FEATURES = ("tenure_years", "past_emails", "past_open_rate")
 
 
-def examples(events: DataFrame, subscribers: DataFrame, sends: DataFrame) -> DataFrame:
-    """One row per delivered email of a known send and subscriber, with its features and label."""
-    e = events.select("send_id", "subscriber_id", "opened")
-    j = (e.join(sends.select("send_id", "send_date", "segment"), "send_id", "inner")
-          .join(subscribers.select("subscriber_id", "source", "signup_date"), "subscriber_id", "inner"))
-    per_day = j.groupBy("subscriber_id", "send_date").agg(
-        F.count(F.lit(1)).alias("_emails"), F.sum("opened").alias("_opens"))
-    day_no = F.datediff("send_date", F.lit("1970-01-01").cast("date"))
-    w = Window.partitionBy("subscriber_id").orderBy(day_no).rangeBetween(Window.unboundedPreceding, -1)
-    history = per_day.select(
+def with_features(pairs: DataFrame, outcomes: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """``pairs`` of a known subscriber and a ``send_date``, with the features known before that date.
+
+    ``pairs`` also has ``segment`` and keeps its other columns. ``outcomes`` are past emails:
+    ``subscriber_id``, ``send_date`` and ``opened``. People without any get an empty history.
+    """
+    past = outcomes.groupBy("subscriber_id", "send_date").agg(F.count("opened").alias("_emails"), F.sum("opened").alias("_opens"))
+    asked = pairs.select("subscriber_id", "send_date").distinct()
+    days = past.unionByName(asked, allowMissingColumns=True).groupBy("subscriber_id", "send_date").agg(
+        F.sum("_emails").alias("_emails"), F.sum("_opens").alias("_opens"))
+    w = Window.partitionBy("subscriber_id").orderBy(F.unix_date("send_date")).rangeBetween(Window.unboundedPreceding, -1)
+    history = days.select(
         "subscriber_id", "send_date",
         F.coalesce(F.sum("_emails").over(w), F.lit(0)).cast("double").alias("past_emails"),
         F.coalesce(F.sum("_opens").over(w), F.lit(0)).cast("double").alias("past_opens"))
-    x = j.join(history, ["subscriber_id", "send_date"], "inner")
-    return x.select(
-        "send_id", "subscriber_id", "send_date",
-        F.coalesce("source", F.lit("(none)")).alias("source"),
-        F.coalesce("segment", F.lit("(none)")).alias("segment"),
-        (F.datediff("send_date", "signup_date") / F.lit(365.25)).alias("tenure_years"),
-        "past_emails",
-        F.coalesce(safe_div("past_opens", "past_emails"), F.lit(0.0)).alias("past_open_rate"),
-        F.col("opened").cast("double").alias("label"))
+    known = subscribers.select("subscriber_id", F.coalesce("source", F.lit("(none)")).alias("source"), "signup_date")
+    return (pairs.withColumn("segment", F.coalesce("segment", F.lit("(none)")))
+                 .join(known, "subscriber_id").join(history, ["subscriber_id", "send_date"])
+                 .withColumn("tenure_years", F.datediff("send_date", "signup_date") / F.lit(365.25))
+                 .withColumn("past_open_rate", F.coalesce(safe_div("past_opens", "past_emails"), F.lit(0.0)))
+                 .drop("signup_date", "past_opens"))
+
+
+def examples(events: DataFrame, subscribers: DataFrame, sends: DataFrame) -> DataFrame:
+    """One row per delivered email of a known send and subscriber, with its features and label."""
+    emails = events.select("send_id", "subscriber_id", "opened").join(sends.select("send_id", "send_date", "segment"), "send_id")
+    return with_features(emails, emails, subscribers).withColumn("label", F.col("opened").cast("double")).drop("opened")
 
 
 def pipeline(max_iter: int = 30, reg: float = 0.01) -> Pipeline:
@@ -62,19 +67,24 @@ def pipeline(max_iter: int = 30, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[idx, hot, vec, lr])
 
 
+def score(model: PipelineModel, ex: DataFrame) -> DataFrame:
+    """``ex`` with ``open_probability`` instead of its features."""
+    features = ["source", "segment", *NUMERIC_FEATURES]
+    kept = [c for c in ex.columns if c not in features]
+    return model.transform(ex).select(*kept, vector_to_array("probability")[1].alias("open_probability"))
+
+
 def train_and_score(ex: DataFrame, work_dir: str, cutoff: str = HOLDOUT_CUTOFF) -> tuple[PipelineModel, DataFrame]:
     """Fit on sends before ``cutoff`` and score the sends on or after it.
 
-    The training set is written below ``work_dir`` first, so every
-    optimizer pass reads a stored table instead of recomputing the joins.
+    All examples are written below ``work_dir`` first, so the joins behind them run once and
+    every optimizer pass reads a stored table.
     """
+    ex = replace_table(ex, os.path.join(work_dir, "examples"))
     split = F.col("send_date") < F.lit(cutoff).cast("date")
-    train = replace_table(ex.filter(split), os.path.join(work_dir, "train"))
-    model = pipeline().fit(train)
-    scored = model.transform(ex.filter(~split))
-    out = scored.select("send_id", "subscriber_id", F.col("label").cast("int").alias("opened"),
-                        vector_to_array("probability")[1].alias("open_probability"))
-    return model, out
+    model = pipeline().fit(ex.filter(split))
+    scored = score(model, ex.filter(~split))
+    return model, scored.withColumn("opened", F.col("label").cast("int")).drop("label")
 
 
 def holdout_auc(scored: DataFrame) -> float:

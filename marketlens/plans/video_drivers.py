@@ -5,12 +5,13 @@ All functions take the videos as ``channel.prepare_videos`` returns them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import round_half_up, safe_div, weighted_mean
 from marketlens.functions.text import strip_unicode
-from marketlens.plans.channel import lift, period_wctr
+from marketlens.operators.windows import ranked_from_top
+from marketlens.plans.channel import all_dates_read, lift, period_wctr
 from marketlens.plans.sqltext import div, rnd
 
 BAND = 20
@@ -35,7 +36,7 @@ def ctr_by_title_length(v: DataFrame, band: int = BAND) -> DataFrame:
 def title_word_ctr(v: DataFrame) -> DataFrame:
     """Videos and weighted CTR per title word and period; a word counts once per video."""
     words = F.array_distinct(F.transform(F.regexp_extract_all("video_title", F.lit(f"({WORD})"), F.lit(1)), F.lower))
-    return (v.select(F.explode(words).alias("word"), "period", "impressions", "ctr_percent")
+    return (all_dates_read(v).select(F.explode(words).alias("word"), "period", "impressions", "ctr_percent")
              .groupBy("word", "period")
              .agg(F.count(F.lit(1)).alias("video_count"),
                   round_half_up(weighted_mean("ctr_percent", "impressions"), 2).alias("weighted_ctr_percent")))
@@ -49,7 +50,7 @@ def ctr_change_drivers(v: DataFrame) -> DataFrame:
     """
     clicks = F.col("impressions") * F.coalesce(F.col("ctr_percent").cast("decimal(18,6)"), F.lit(0))
     after = F.col("period") == "After"
-    sums = v.where("impressions IS NOT NULL").groupBy("channel_id").agg(
+    sums = all_dates_read(v).where("impressions IS NOT NULL").groupBy("channel_id").agg(
         F.sum(F.when(~after, F.col("impressions")).otherwise(0)).alias("imp_b"),
         F.sum(F.when(after, F.col("impressions")).otherwise(0)).alias("imp_a"),
         F.sum(F.when(~after, clicks)).alias("num_b"), F.sum(F.when(after, clicks)).alias("num_a"))
@@ -64,6 +65,35 @@ def ctr_change_drivers(v: DataFrame) -> DataFrame:
                         F.when(known, (rate_b + rate_a) / 2 * (share_a - share_b)).alias("mix_effect")))
 
 
+def lift_without_each(v: DataFrame) -> DataFrame:
+    """For every video, the before/after lift over all others, to see which single videos carry it.
+
+    Nothing is summed again for a video: its own impressions and clicks are taken off the
+    totals of its period, which are exact, so the result equals a computation without it.
+    """
+    shown = F.coalesce("impressions", F.lit(0))
+    own = v.select("video_id", "period", shown.alias("imp"), (shown * F.coalesce(F.col("ctr_percent").cast("decimal(18,6)"), F.lit(0))).alias("num"))
+    total = lambda column, period: F.coalesce(F.sum(F.when(F.col("period") == period, F.col(column))), F.lit(0)).alias(f"{period}_{column}")
+    totals = own.agg(*[total(column, period) for period in ("Before", "After") for column in ("imp", "num")])
+
+    def rate_without(period: str) -> Column:
+        others = lambda column: F.col(f"{period}_{column}") - F.when(F.col("period") == period, F.col(column)).otherwise(0)
+        return safe_div(others("num"), others("imp"))
+
+    return own.crossJoin(F.broadcast(totals)).select(
+        "video_id", "period", lift(rate_without("Before"), rate_without("After")).alias("lift_without_percent"))
+
+
+def impression_concentration(videos: DataFrame, path: str) -> DataFrame:
+    """Every video's rank by impressions and the share of all impressions down to it; no counts are returned.
+
+    Videos with equal impressions share both. ``path`` takes an intermediate table.
+    """
+    shown = videos.select("video_id", F.coalesce("impressions", F.lit(0)).alias("value"))
+    return shown.join(ranked_from_top(shown, "value", path), "value").select(
+        "video_id", F.col("rank").alias("impression_rank"), safe_div("running", "total").alias("running_share"))
+
+
 def change_date(v: DataFrame) -> DataFrame:
     """The publish date that best splits the videos into two levels of weighted CTR.
 
@@ -72,7 +102,7 @@ def change_date(v: DataFrame) -> DataFrame:
     summed per day first, so the running sums cover one row per calendar day.
     """
     ctr = F.col("ctr_percent")
-    days = (v.where("video_date IS NOT NULL AND ctr_percent IS NOT NULL AND impressions > 0").groupBy("video_date")
+    days = (all_dates_read(v).where("video_date IS NOT NULL AND ctr_percent IS NOT NULL AND impressions > 0").groupBy("video_date")
              .agg(F.sum("impressions").alias("w"), F.sum(F.col("impressions") * ctr.cast("decimal(18,6)")).alias("s"),
                   F.sum(F.col("impressions") * ctr * ctr).alias("q"), F.min(ctr).alias("lo"), F.max(ctr).alias("hi")))
     earlier = Window.orderBy("video_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -140,3 +170,19 @@ shares AS (
 SELECT channel_id, (sb + sa) / 2 * (ra - rb) AS rate_effect, (rb + ra) / 2 * (sa - sb) AS mix_effect
 FROM shares WHERE ib > 0 OR ia > 0
 """
+
+LIFT_WITHOUT_EACH_SQL = f"""
+WITH {_VIDEOS}, n AS (SELECT video_id, is_after, COALESCE(impressions, 0) AS imp, COALESCE(impressions * CAST(ctr_percent AS DECIMAL(9,4)), 0) AS num FROM v),
+t AS (SELECT COALESCE(SUM(imp) FILTER (NOT is_after), 0) AS ib, COALESCE(SUM(imp) FILTER (is_after), 0) AS ia,
+             COALESCE(SUM(num) FILTER (NOT is_after), 0) AS nb, COALESCE(SUM(num) FILTER (is_after), 0) AS na FROM n),
+r AS (SELECT video_id, is_after, {div('nb - IF(is_after, 0, num)', 'ib - IF(is_after, 0, imp)')} AS b,
+             {div('na - IF(is_after, num, 0)', 'ia - IF(is_after, imp, 0)')} AS a FROM n, t)
+SELECT video_id, IF(is_after, 'After', 'Before') AS period, 100 * ((a - b) / NULLIF(b, 0)) AS lift_without_percent FROM r
+"""
+
+IMPRESSION_CONCENTRATION_SQL = f"""
+WITH n AS (SELECT video_id, COALESCE(impressions, 0) AS imp FROM videos)
+SELECT video_id, RANK() OVER (ORDER BY imp DESC) AS impression_rank,
+       {div('SUM(imp) OVER (ORDER BY imp DESC)', 'SUM(imp) OVER ()')} AS running_share
+FROM n
+"""

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("videos", "sends", "subscribers", "mail_events", "ad_spend", "facility_extract",
-          "contact_export", "order_export", "budgets")
+          "contact_export", "order_export", "budgets", "send_recipients")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,6 +1,8 @@
 import datetime as dt
 import random
 
+from marketlens.jobs import audience, likelihood as jobs
+from marketlens.jobs.common import output_path
 from marketlens.plans import likelihood
 
 SUBS = "subscriber_id bigint, email string, signup_date date, source string, status string"
@@ -36,3 +38,29 @@ def test_history_uses_only_earlier_sends(spark):
                              spark.createDataFrame(sends, SENDS))
     got = {r.send_id: (r.past_emails, r.past_open_rate) for r in ex.collect()}
     assert got == {1: (0.0, 0.0), 2: (1.0, 1.0), 3: (2.0, 0.5)}
+
+
+def test_scores_everyone_picked_for_later_sends(spark, sf_tiny):
+    picks = audience.select_audience(spark, sf_tiny).join(spark.read.parquet(f"{sf_tiny}/sends.parquet").select("send_id", "send_date"), "send_id")
+    later = {(r["send_id"], r["subscriber_id"]) for r in picks.where("send_date >= '2026-03-03'").collect()}
+    scored = jobs.open_likelihood_model(spark, sf_tiny).collect()
+    assert later and len(scored) == len(later)
+    assert {(r["send_id"], r["subscriber_id"]) for r in scored} == later
+    assert all(0 < r["open_probability"] < 1 for r in scored)
+
+
+def test_planned_mailings_use_the_habits_of_earlier_ones(spark, sf_small):
+    scored = jobs.planned_mailing_likelihood(spark, sf_small)
+    recipients = spark.read.parquet(f"{sf_small}/send_recipients.parquet").where("send_date >= '2026-06-01'")
+    known = recipients.join(spark.read.parquet(f"{sf_small}/subscribers.parquet"), "subscriber_id")
+    assert scored.count() == known.count() > 0
+    assert likelihood.holdout_auc(spark.read.parquet(output_path(spark, sf_small, "planned_mailings", "measured"))) > 0.6
+
+
+def test_a_planned_send_sees_only_earlier_outcomes(spark):
+    subs = spark.createDataFrame([(1, "e", dt.date(2024, 1, 1), "X", "active"), (2, "e", dt.date(2024, 1, 1), None, "active")], SUBS)
+    past = spark.createDataFrame([(1, dt.date(2025, 1, 1), 1), (1, dt.date(2025, 2, 1), 0)], "subscriber_id bigint, send_date date, opened int")
+    pairs = spark.createDataFrame([(1, dt.date(2025, 2, 1), "A"), (1, dt.date(2025, 3, 1), None), (2, dt.date(2025, 3, 1), "A"), (9, dt.date(2025, 3, 1), "A")],
+                                  "subscriber_id bigint, send_date date, segment string")
+    found = {(r["subscriber_id"], r["send_date"].month): (r["past_emails"], r["past_open_rate"]) for r in likelihood.with_features(pairs, past, subs).collect()}
+    assert found == {(1, 2): (1.0, 1.0), (1, 3): (2.0, 0.5), (2, 3): (0.0, 0.0)}

@@ -1,5 +1,7 @@
 """Plan checks: no Python UDFs anywhere, pruned scans, and no whole-table window over facts."""
 
+import re
+
 import pytest
 
 from marketlens.jobs import campaigns as cj
@@ -86,3 +88,9 @@ def test_detector_flags_a_window_over_raw_rows(spark, sf_tiny):
     assert _unpartitioned_windows_over_raw_rows(bad)
     ok = raw.groupBy("send_id").count().withColumn("n", F.row_number().over(Window.orderBy("send_id")))
     assert not _unpartitioned_windows_over_raw_rows(ok)
+
+
+def test_videos_are_ranked_in_ranges_not_in_one_task(spark, sf_tiny):
+    from marketlens.jobs import channel
+    plan = channel.impression_concentration(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"windowspecdefinition\((\w+)", plan)) == {"range"}
