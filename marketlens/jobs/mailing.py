@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.jobs.common import output_path
-from marketlens.plans import mailing, people, sunset, warehouse
+from marketlens.plans import mailing, people, reach, sunset, warehouse
 from marketlens.sources.sinks import replace_table
 from marketlens.sources.tables import read_table
 
@@ -157,3 +157,9 @@ def mailing_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_table(decisions.where("decision = 'send'").select("send_date", "email"), path("addresses"), ["send_date"])
     replace_table(decisions.where("decision != 'send'").select("recipient_id", "send_date", "decision"), path("left_out"))
     return decisions.select("recipient_id", "decision")
+
+
+def mail_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store who was mailed and who opened as mergeable bitmaps; return the reach of every period, source and segment."""
+    bitmaps = reach.reach_bitmaps(raw_events(spark, data_dir), _sends(spark, data_dir), _subs(spark, data_dir))
+    return reach.reach(replace_table(bitmaps, output_path(spark, data_dir, "mail", "reach")))

@@ -145,3 +145,14 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
               .crossJoin(kept.agg(F.count(F.lit(1)).alias("kept"))).crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected"))))
     replace_table(counts.withColumn("copies_dropped", F.col("rows_read") - F.col("kept") - F.col("rejected")), f"{out}/counts")
     return kept
+
+
+def audit_delivery(spark: SparkSession, store: str, delivery: int, df: DataFrame, rules=None) -> None:
+    """Add the column counts of one delivery to ``store``; a delivery that is there already is replaced."""
+    replace_table(quality.column_counts(df, rules), f"{store}/delivery={delivery}")
+
+
+def growing_audit(spark: SparkSession, store: str) -> DataFrame:
+    """State of every column after each delivery in ``store``."""
+    counts = spark.read.parquet(store)
+    return quality.state_after_each(counts.withColumn("delivery", F.col("delivery").cast("int")))

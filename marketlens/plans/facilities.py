@@ -254,7 +254,8 @@ _SELECT = ",\n       ".join(
     + [f"{_whole(_nullify(src))} AS {dst}" for src, dst in MEASURE_COLUMNS.items()]
 )
 
-_H = f"""raw AS (SELECT *, row_number() OVER () AS _pos FROM facility_extract),
+#: Common tables that end in ``h``, the cleaned facilities.
+CLEANED_FACILITIES_SQL = f"""raw AS (SELECT *, row_number() OVER () AS _pos FROM facility_extract),
 typed AS (SELECT {_SELECT},
        {_whole(_nullify(RATING_COLUMN))} AS _r, _pos FROM raw),
 h AS (SELECT * EXCLUDE (_r, _pos), CASE WHEN _r BETWEEN 1 AND 5 THEN _r END AS overall_rating,
@@ -265,16 +266,16 @@ h AS (SELECT * EXCLUDE (_r, _pos), CASE WHEN _r BETWEEN 1 AND 5 THEN _r END AS o
 _AVG = div("sum(overall_rating)", "count(overall_rating)")
 _SHARE = div("count(*) FILTER (WHERE overall_rating >= 4)", "count(overall_rating)")
 
-FACILITY_PREP_SQL = f"""WITH {_H}
+FACILITY_PREP_SQL = f"""WITH {CLEANED_FACILITIES_SQL}
 SELECT {', '.join(FACILITY_COLUMNS.values())}, overall_rating, is_top_rated FROM h"""
 
-HOSPITAL_KPIS_SQL = f"""WITH {_H}
+HOSPITAL_KPIS_SQL = f"""WITH {CLEANED_FACILITIES_SQL}
 SELECT count(*) AS hospital_count, {_AVG} AS avg_star_rating, count(overall_rating) AS rated_hospital_count,
        {_SHARE} AS share_rated_4_5 FROM h"""
 
 HOSPITAL_KPIS_SLICED_SQL = HOSPITAL_KPIS_SQL + " WHERE state IN ('CA', 'TX') AND hospital_type IN ('Acute Care Hospitals')"
 
-AVG_MEASURE_COUNT_SQL = f"""WITH {_H}
+AVG_MEASURE_COUNT_SQL = f"""WITH {CLEANED_FACILITIES_SQL}
 SELECT {div('sum(mortality_measure_count)', 'count(mortality_measure_count)')} AS avg_mortality,
        {div('sum(safety_measure_count)', 'count(safety_measure_count)')} AS avg_safety,
        {div('sum(readmission_measure_count)', 'count(readmission_measure_count)')} AS avg_readmission,
@@ -282,22 +283,22 @@ SELECT {div('sum(mortality_measure_count)', 'count(mortality_measure_count)')} A
        {div('sum(timely_effective_measure_count)', 'count(timely_effective_measure_count)')} AS avg_timely_effective
 FROM h"""
 
-RATING_BY_STATE_SQL = f"""WITH {_H}
+RATING_BY_STATE_SQL = f"""WITH {CLEANED_FACILITIES_SQL}
 SELECT state, {_AVG} AS avg_star_rating, count(overall_rating) AS rated_hospitals FROM h GROUP BY state"""
 
-RATING_BY_TYPE_SQL = f"""WITH {_H}
+RATING_BY_TYPE_SQL = f"""WITH {CLEANED_FACILITIES_SQL}
 SELECT hospital_type, {_AVG} AS avg_star_rating, count(overall_rating) AS rated_hospitals FROM h GROUP BY hospital_type"""
 
-COUNT_BY_OWNERSHIP_SQL = f"""WITH {_H}
+COUNT_BY_OWNERSHIP_SQL = f"""WITH {CLEANED_FACILITIES_SQL}
 SELECT hospital_ownership, count(*) AS hospital_count FROM h GROUP BY hospital_ownership"""
 
-RATING_DISTRIBUTION_SQL = f"""WITH {_H},
+RATING_DISTRIBUTION_SQL = f"""WITH {CLEANED_FACILITIES_SQL},
 g AS (SELECT coalesce(CAST(overall_rating AS VARCHAR), 'unrated') AS rating_band, count(*) AS hospitals FROM h GROUP BY 1),
 t AS (SELECT count(*) AS a, count(overall_rating) AS r FROM h)
 SELECT rating_band, hospitals, {div('hospitals', 'a')} AS share_of_all,
        CASE WHEN rating_band <> 'unrated' THEN {div('hospitals', 'r')} END AS share_of_rated FROM g, t"""
 
-CATEGORY_MIX_SQL = f"""WITH {_H},
+CATEGORY_MIX_SQL = f"""WITH {CLEANED_FACILITIES_SQL},
 l AS (SELECT 'hospital_ownership' AS attribute, hospital_ownership AS value FROM h
       UNION ALL SELECT 'hospital_type', hospital_type FROM h
       UNION ALL SELECT 'emergency_services', emergency_services FROM h),
@@ -305,18 +306,20 @@ g AS (SELECT attribute, value, count(*) AS hospitals FROM l GROUP BY ALL),
 t AS (SELECT count(*) AS a FROM h)
 SELECT attribute, value, hospitals, {div('hospitals', 'a')} AS share FROM g, t"""
 
-PREP_SUMMARY_SQL = f"""WITH {_H}
+PREP_SUMMARY_SQL = f"""WITH {CLEANED_FACILITIES_SQL}
 SELECT count(*) AS rows, count(overall_rating) AS rated_rows, count(*) FILTER (WHERE overall_rating >= 4) AS top_rated_rows
 FROM h"""
 
-FACILITY_STATE_SCORECARD_SQL = f"""WITH {_H}
+FACILITY_STATE_SCORECARD_SQL = f"""WITH {CLEANED_FACILITIES_SQL}
 SELECT state, count(*) AS hospitals, count(overall_rating) AS rated, {_AVG} AS avg_star_rating,
        {_SHARE} AS share_rated_4_5,
        {div('sum(safety_measure_count)', 'count(safety_measure_count)')} AS avg_safety_measure_count,
        count(*) FILTER (WHERE overall_rating >= 4) AS top_rated
 FROM h GROUP BY state"""
 
-TYPE_OWNERSHIP_MIX_SQL = f"""WITH {_H},
+TYPE_OWNERSHIP_MIX_SQL = f"""WITH {CLEANED_FACILITIES_SQL},
 g AS (SELECT hospital_type, hospital_ownership, count(*) AS hospitals, {_AVG} AS avg_star_rating FROM h GROUP BY ALL)
 SELECT hospital_type, hospital_ownership, hospitals,
        {div('hospitals', 'sum(hospitals) OVER (PARTITION BY hospital_type)')} AS share_of_type, avg_star_rating FROM g"""
+
+MEASURE_AVERAGES_SLICED_SQL = AVG_MEASURE_COUNT_SQL + " WHERE state IN ('CA', 'TX') AND hospital_type IN ('Acute Care Hospitals')"

@@ -97,6 +97,30 @@ def null_rates(df: DataFrame, t: Thresholds = DEFAULT, profile: DataFrame | None
                        rate.alias("missing_rate"), flag.alias("flag"))
 
 
+def column_counts(df: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """The counts of ``column_profile`` as a row per column; they add up over several deliveries of a table."""
+    rules = rules or {}
+    places = {c: j for j, c in enumerate(rules) if c in df.columns}
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("row_count"), F.col(f"_m{i}").alias("missing"),
+                     F.col(f"_c{i}").alias("considered"), F.col(f"_n{i}").alias("numeric"),
+                     (F.col(f"_b{places[c]}") if c in places else F.lit(None).cast("bigint")).alias("out_of_range"))
+            for i, c in enumerate(data_columns(df))]
+    return column_profile(df, rules).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def state_after_each(counts: DataFrame) -> DataFrame:
+    """State of every column after each ``delivery``, over that one and all earlier ones.
+
+    ``counts`` are the ``column_counts`` of the deliveries, so this reads a row per delivery
+    and column, however large the deliveries are.
+    """
+    so_far = Window.partitionBy("column_name").orderBy("delivery").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = counts.select("delivery", "column_name", *[F.sum(c).over(so_far).cast("bigint").alias(c)
+                                                       for c in ("row_count", "missing", "considered", "numeric", "out_of_range")])
+    return total.select("delivery", "column_name", "row_count", F.coalesce(safe_div("missing", "row_count"), F.lit(0.0)).alias("missing_rate"),
+                        safe_div("numeric", "considered").alias("numeric_share"), "out_of_range")
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Copies beyond the first of each distinct row, comparing all columns untrimmed, NULL equal to NULL."""
     cols = data_columns(df)
