@@ -53,6 +53,21 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.token_totals(spark, store)
 
 
+def token_totals_of_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same totals for a collection whose documents come, change and go, a month of changes at a time."""
+    store, changes = new_folder(spark, "token-counts"), read_table(spark, data_dir, "document_changes")
+    month = F.date_format("change_date", "yyyy-MM")
+    for row in changes.select(month.alias("month")).distinct().orderBy("month").collect():
+        token_counts.apply_changes(spark, store, row["month"], vocabulary_file(), "byte_bpe_50k", changes.where(month == row["month"]))
+    return token_counts.token_totals(spark, store)
+
+
+def group_chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chat of several named people from each one's point of view; nobody gives instructions there."""
+    chats = read_table(spark, data_dir, "group_chats")
+    return render_perspectives(chats.select(F.col("chat_id").alias("conv_id"), "turn", F.col("speaker").alias("role"), "text"), instructions=None)
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as training text from each participant's point of view."""
     return render_perspectives(read_table(spark, data_dir, "conversations"))

@@ -6,8 +6,8 @@ has the sums of each batch of changes by source, language and version; the total
 the sum over batches, so no batch reads or rewrites earlier ones' texts.
 
 A batch is a folder named for its id in both tables, the totals written last. A batch
-whose totals are complete is never applied again; one that was cut short leaves no
-totals and is written anew.
+whose totals are complete is never applied again. One that was cut short has no complete
+totals; nothing reads its rows, and it is written anew.
 """
 
 from __future__ import annotations
@@ -42,9 +42,15 @@ def count_tokens(docs: DataFrame, vocabulary: bytes, tokenizer: str) -> DataFram
     return counted.select("doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), F.lit(1).cast("long").alias("documents"), "tokens")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+def _complete_batches(spark: SparkSession, store: str) -> list[str]:
+    """Ids of the batches whose totals were written to the end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(store, "totals", "batch=*", "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return [f.getPath().getParent().getName().removeprefix("batch=") for f in found or ()]
+
+
+def _read(spark: SparkSession, store: str, table: str, schema: str, batches: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*[os.path.join(store, table, f"batch={b}") for b in batches])
 
 
 def apply_batch(spark: SparkSession, store: str, batch: str, vocabulary: bytes, tokenizer: str,
@@ -59,14 +65,14 @@ def apply_batch(spark: SparkSession, store: str, batch: str, vocabulary: bytes,
     if not re.fullmatch(r"[\w-]+", batch):
         raise ValueError(f"a batch id has letters, digits, '_' and '-' only: {batch!r}")
     ledger, totals = (os.path.join(store, name, f"batch={batch}") for name in ("ledger", "totals"))
-    if _exists(spark, os.path.join(totals, "_SUCCESS")):
+    complete = _complete_batches(spark, store)
+    if batch in complete:
         return False
     changed = [x.select(F.col("doc_id").cast("long").alias("doc_id")) for x in (upserts, deletes) if x is not None]
     parts = [count_tokens(upserts, vocabulary, tokenizer)] if upserts is not None else []
-    if _exists(spark, os.path.join(store, "ledger")) and changed:
+    if complete and changed:
         ids = changed[0] if len(changed) == 1 else changed[0].union(changed[1])
-        known = spark.read.schema(LEDGER + ", batch string").parquet(os.path.join(store, "ledger")).where(F.col("batch") != batch)
-        standing = known.join(ids.distinct(), "doc_id", "left_semi").groupBy("doc_id", *KEYS).agg(
+        standing = _read(spark, store, "ledger", LEDGER, complete).join(ids.distinct(), "doc_id", "left_semi").groupBy("doc_id", *KEYS).agg(
             (-F.sum("documents")).alias("documents"), (-F.sum("tokens")).alias("tokens")).where("documents != 0")
         parts.append(standing)
     signed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]) if parts else spark.createDataFrame([], LEDGER)
@@ -76,11 +82,26 @@ def apply_batch(spark: SparkSession, store: str, batch: str, vocabulary: bytes,
     return True
 
 
+def apply_changes(spark: SparkSession, store: str, batch: str, vocabulary: bytes, tokenizer: str, changes: DataFrame) -> bool:
+    """Apply a log of changes as one batch and return whether it was new.
+
+    ``changes`` has ``change_id``, which rises with time, ``doc_id``, ``change`` (``delete``, or
+    anything else for a new text), ``text``, ``source`` and ``lang``. Of a document's changes only
+    the last one counts, and copies of a change count once. A revision of an unknown document
+    adds it. Rows without an id of either kind are left out.
+    """
+    last = changes.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("change_id").alias("change_id"))
+    current = changes.join(last, ["doc_id", "change_id"], "left_semi").dropDuplicates(["change_id"])
+    gone = F.col("change") == "delete"
+    return apply_batch(spark, store, batch, vocabulary, tokenizer, upserts=current.where(~gone), deletes=current.where(gone))
+
+
 def token_totals(spark: SparkSession, store: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer version over all batches; empty groups are left out."""
-    if not _exists(spark, os.path.join(store, "totals")):
+    complete = _complete_batches(spark, store)
+    if not complete:
         return spark.createDataFrame([], TOTALS)
     return (
-        spark.read.schema(TOTALS).parquet(os.path.join(store, "totals"))
+        _read(spark, store, "totals", TOTALS, complete)
         .groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0")
     )

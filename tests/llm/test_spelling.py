@@ -44,8 +44,7 @@ def texts():
 
 
 @pytest.mark.parametrize("levels", [32, 5])
-def test_equals_all_pairs(spark, texts, levels, monkeypatch):
-    monkeypatch.setattr(spelling, "TEXT_PART", 1000)
+def test_equals_all_pairs(spark, texts, levels):
     docs = spark.createDataFrame([(t, "other", i) for i, t in enumerate(texts)], "text string, word string, n int")
     found = spelling.spelling_variants(docs.repartition(3), levels=levels).collect()
     want = by_all_pairs(texts)
