@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.ngram_vectors import count_blocks, document_frequencies, gram_counts, unit_rows, weights
+from marketlens.llm.tables import stored
 from marketlens.llm.words import LOWER_CASED, find_words
 
 BITS = 11
@@ -73,18 +74,23 @@ def _directions(matrix: np.ndarray, dims: int) -> np.ndarray:
     return (basis @ rows[:dims].T).astype(np.float32)
 
 
-def fit(labelled: DataFrame, texts: DataFrame, sample: int = SAMPLE, dims: int = DIMS) -> QualityModel:
-    """Learn from ``text`` and ``label`` (0 or 1) of ``labelled``; document frequencies come from all of ``texts``.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, dims: int = DIMS) -> QualityModel:
+    """Learn from the ``text`` of ``docs`` and the ``label`` (0 or 1) that ``labels`` has for its ``doc_id``.
 
-    Rows without a text or a label don't count. Raises ``ValueError`` when none is left.
+    The sample is drawn from hashes of the labelled texts, so only the texts in it are moved.
+    Document frequencies come from all of ``docs``. Rows without a text or a label don't
+    count. Raises ``ValueError`` when none is left.
     """
-    labelled = labelled.select("text", F.col("label").cast("int").alias("label")).where("text IS NOT NULL AND label IN (0, 1)")
-    idf = weights(document_frequencies(texts, form_counts, 2 << BITS))
-    total = labelled.agg(F.countDistinct(F.xxhash64("text"))).first()[0]
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
+    texts = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key"), "text")
+    keys = stored(texts.select("doc_id", "key").join(known, "doc_id").groupBy("key").agg(F.avg("label").alias("label")), "labelled-texts")
+    idf = weights(document_frequencies(docs, form_counts, 2 << BITS))
+    total = keys.count()
     if not total:
         raise ValueError("no labelled text to learn from")
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < min(1.0, sample / total) * (1 << 20))
-    picked = picked.groupBy("text").agg(F.avg("label").alias("label"))
+    picked = keys.where(F.pmod("key", F.lit(1 << 20)) < min(1.0, sample / total) * (1 << 20))
+    # The sample is bounded by ``sample``, which makes it small enough for every task.
+    picked = texts.join(F.broadcast(picked), "key").groupBy("key").agg(F.min("text").alias("text"), F.first("label").alias("label"))
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("text")

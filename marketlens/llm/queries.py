@@ -12,7 +12,7 @@ from marketlens.llm.packing import pack, token_pieces
 from marketlens.llm.perspectives import render_perspectives
 from marketlens.llm.repeats import remove_repeats
 from marketlens.llm.secrets import BASE_KINDS, find_secrets, listed
-from marketlens.llm.tables import new_folder, read_table, stored
+from marketlens.llm.tables import new_folder, read_table
 from marketlens.llm.tokens import vocabulary_file
 from marketlens.llm.top_k import top_k
 
@@ -29,6 +29,8 @@ def _fold(folds: int) -> Column:
 def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learnt from two thirds of those that are labelled."""
     docs = read_table(spark, data_dir, "documents")
+    if docs.isEmpty():
+        return spark.createDataFrame([], "doc_id long, held_out boolean, lang_pred string, score double, rejected boolean")
     model = language.fit(docs.where(_fold(3) != 1))
     return language.identify(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
 
@@ -103,8 +105,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learnt from four fifths of the labels."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")).where(_fold(5) != 0), "doc_id")
-    scored = quality.score_quality(docs, quality.fit(stored(labelled, "labelled-texts"), docs))
+    if docs.isEmpty():
+        return spark.createDataFrame([], "doc_id long, held_out boolean, score double, predicted int")
+    scored = quality.score_quality(docs, quality.fit(docs, labels.where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 

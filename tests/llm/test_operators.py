@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketlens.llm import contamination, language, near_duplicates, packing, perspectives, quality, repeats, token_counts, tokens, top_k, warc
+from marketlens.llm import contamination, language, near_duplicates, packing, perspectives, quality, queries, repeats, token_counts, tokens, top_k, warc
 
 DOCS = "doc_id long, text string, lang string, source string, spans string, n_words string"
 
@@ -284,7 +284,7 @@ def test_language_and_quality_on_held_out_rows(spark, sf_small):
     model = language.fit(docs.where(~part))
     assert {(r["lang_pred"], r["rejected"]) for r in language.identify(odd, model).collect()} == {("und", True)}
     labelled = docs.join(spark.read.parquet(f"{sf_small}/labels.parquet").withColumnRenamed("quality", "label"), "doc_id")
-    judge = quality.fit(labelled.where(~part), docs)
+    judge = quality.fit(docs, labelled.where(~part))
     scored = quality.score_quality(labelled.where(part), judge).join(labelled.select("doc_id", "label"), "doc_id")
     assert scored.agg(F.avg(((F.col("score") >= 0.3).cast("int") == F.col("label")).cast("int"))).first()[0] > 0.95
     assert all(0 <= r["score"] <= 1 for r in quality.score_quality(odd, judge).collect())
@@ -312,7 +312,7 @@ def test_foreign_texts_are_rejected(spark, sf_small):
 def test_copies_of_a_text_are_learnt_once(spark):
     """Made-up texts: one language is mostly copies of a single text, and copies have different labels."""
     rows = [("hola amigo que tal", "es", 1)] * 3000 + [("hola amigo que tal", "es", 0)] * 1000 + [(f"hello there friend {i}", "en", 0) for i in range(40)]
-    labelled = spark.createDataFrame(rows, "text string, lang string, label int")
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, label int")
     assert set(language.fit(labelled, sample=10).languages) == {"en", "es"}
     judge = quality.fit(labelled, labelled)
     assert sorted(judge.labels.tolist()) == [0] * 40 + [0.75]
@@ -329,3 +329,11 @@ def test_empty_tables(spark, docs):
     assert repeats.remove_repeats(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0
     assert packing.pack(packing.token_pieces(none, tokens.vocabulary_file())).count() == 0
     assert contamination.contamination(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_registered_scores_of_no_documents(spark, sf_tiny, tmp_path):
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{sf_tiny}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (queries.language_of_documents, queries.quality_scores):
+        assert query(spark, str(tmp_path)).collect() == []
+        assert query(spark, str(tmp_path)).columns == query(spark, sf_tiny).columns
