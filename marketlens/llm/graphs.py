@@ -1,4 +1,4 @@
-"""Connected components of an edge table, without a hub's edges meeting in one task."""
+"""Roots of forests and connected components, without a hub's edges meeting in one task."""
 
 from __future__ import annotations
 
@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from marketlens.llm.tables import stored
 
 
+def forest_roots(parents: DataFrame) -> DataFrame:
+    """Root of each node of a forest (``node``, ``parent``) that has a parent: columns ``node`` and ``root``.
+
+    Every round looks up the parent of what a node points at, which doubles the way that is
+    done, so the rounds grow with the logarithm of the depth. Each is one join.
+    """
+    ahead = parents.select("node", F.col("parent").alias("root"))
+    while True:
+        further = ahead.select(F.col("node").alias("root"), F.col("root").alias("further"))
+        joined = stored(ahead.join(further, "root", "left"), "forest")
+        ahead = joined.select("node", F.coalesce("further", "root").alias("root"))
+        if joined.where("further IS NOT NULL").isEmpty():
+            return ahead
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Least node reachable from each node of ``edges`` (``a``, ``b``): columns ``node`` and ``root``.
 

@@ -13,9 +13,9 @@ named below:
    their retained values, so each class is listed only under its rarest ones, up to
    the point where two such lists must meet. A passage that a third of the corpus
    carries lists nobody who doesn't consist of it.
-3. Members of a list are compared with a few pivots of the list, by the estimate from
-   the sketch of the union; the best pivot is then confirmed on the full sets. This
-   joins large groups of copies without forming their pairs.
+3. Members of a list are compared with a few pivots of the list that have lesser ids, by
+   the estimate from the sketch of the union; the best pivot is then confirmed on the full
+   sets. This joins large groups of copies without forming their pairs.
 4. Pairs of a list that are still in different groups are estimated and confirmed
    likewise, so no link between groups is missed. Two exact bounds keep a copy that
    falls just short of the threshold from being paired with the thousands that it
@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.graphs import components
+from marketlens.llm.graphs import components, forest_roots
 from marketlens.llm.tables import stored
 from marketlens.llm.words import LOWER_CASED, find_words, run_hashes, sequence_hashes, text_pieces
 
@@ -140,12 +140,12 @@ def _confirm(percent: int):
 
 def _rarest_values(sketches: DataFrame) -> DataFrame:
     """Each class under those of its retained values that a linked class must share: ``value``, ``doc_id``, ``n``."""
-    values = sketches.select("doc_id", "n_shingles", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    values = sketches.select("doc_id", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("listed")).where("listed > 1")
+    sizes = sketches.select("doc_id", F.col("n_shingles").alias("n"), F.size("sketch").alias("size"))
     return (
-        values.join(shared, "value")
-        .groupBy("doc_id").agg(F.first("n_shingles").alias("n"), F.first("size").alias("size"),
-                               F.sort_array(F.collect_list(F.struct("listed", "value"))).alias("values"))
+        values.join(shared, "value").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("listed", "value"))).alias("values"))
+        .join(sizes, "doc_id")
         .withColumn("spare", F.size("values") - F.ceil(F.col("size") / 2) + 1).where("spare > 0")
         .select("doc_id", "n", F.explode(F.slice("values", F.lit(1), F.col("spare").cast("int"))).alias("v"))
         .select(F.col("v.value").alias("value"), "doc_id", "n")
@@ -193,9 +193,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
         lists.groupBy("value", F.pmod(F.xxhash64("doc_id"), F.lit(pivots)).alias("part"))
         .agg(F.min(F.struct(F.col("doc_id").alias("a"), F.col("n").alias("m"))).alias("p")).select("value", "p.a", "p.m")
     )
-    to_pivots = lists.join(pivot, "value").where((F.col("a") != F.col("doc_id")) & enough).select("a", F.col("doc_id").alias("b")).distinct()
+    to_pivots = lists.join(pivot, "value").where((F.col("a") < F.col("doc_id")) & enough).select("a", F.col("doc_id").alias("b")).distinct()
     best = likely(to_pivots).groupBy("b").agg(F.max_by("a", F.struct("estimate", -F.col("a"))).alias("a"))
-    groups = components(confirmed(best.select("a", "b")))
+    # Every document points at no more than one other, of a lesser id, so the links are a forest.
+    groups = forest_roots(confirmed(best.select("a", "b")).select(F.col("b").alias("node"), F.col("a").alias("parent")))
 
     placed = stored(
         lists.join(groups, F.col("doc_id") == F.col("node"), "left").select("value", "doc_id", "n", F.coalesce("root", "doc_id").alias("root")),
@@ -222,10 +223,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     rest = apart.join(other, "value").where((F.col("doc_id") < F.col("doc_id_b")) & (F.col("root") != F.col("root_b")) & possible & first)
     rest = rest.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
     more = stored(confirmed(likely(rest).select("a", "b")), "more-links")
+    rooted = classes.join(groups, F.col("first_id") == F.col("node"), "left").select("set_key", "first_id", F.coalesce("root", "first_id").alias("root"))
     if not more.isEmpty():
-        groups = components(groups.toDF("a", "b").union(more))
-
-    rooted = classes.join(groups, F.col("first_id") == F.col("node"), "left").select("set_key", F.coalesce("root", "first_id").alias("root"))
+        # Only the groups' roots are joined further.
+        root_of = lambda name: rooted.select(F.col("first_id").alias(name), F.col("root").alias(f"root_{name}"))
+        between = more.join(root_of("a"), "a").join(root_of("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+        merged = components(between).select(F.col("node").alias("root"), F.col("root").alias("least"))
+        rooted = rooted.join(merged, "root", "left").withColumn("root", F.coalesce("least", "root"))
+    rooted = rooted.select("set_key", "root")
     return (
         all_docs.join(rooted, "set_key", "left")
         .groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"), F.min(F.coalesce("root", "doc_id")).alias("component_id"))

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.graphs import forest_roots
 from marketlens.llm.tables import stored
 from marketlens.llm.words import BASE, LOWER_CASED, find_words, text_pieces
 
@@ -189,11 +190,6 @@ def spelling_variants(docs: DataFrame, least_letters: int = LEAST_LETTERS, least
             "word", F.when(is_form, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
             F.when(is_form, -F.col("best.n")).alias("form_n")), "forms")
 
-    # A form is at least twice as frequent, so ways are short; each round doubles the part that is done.
-    ahead = out.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
-    while True:
-        further = ahead.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        joined = stored(ahead.join(further, "root", "left"), "roots")
-        ahead = joined.select("word", F.coalesce("further", "root").alias("root"))
-        if joined.where("further IS NOT NULL").isEmpty():
-            return out.join(ahead, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    # A form is at least twice as frequent, so the ways are short and end.
+    roots = forest_roots(out.where("form IS NOT NULL").select(F.col("word").alias("node"), F.col("form").alias("parent")))
+    return out.join(roots.withColumnRenamed("node", "word"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
