@@ -35,8 +35,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of near duplicates."""
-    return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document, that with the least id, of each group of near duplicates, and of repeated rows one."""
+    kept = docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    # Hardly any id repeats, so only texts whose id does are compared.
+    again = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return kept.join(again, "doc_id", "left_anti").unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def passages_once(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
