@@ -4,6 +4,7 @@
     spark-submit marketlens/cli.py lift_summary /data/marketing --output /out/lift
     python -m marketlens.cli audit /exports/orders.csv --key order_id --rules rules.json --load-to /clean/orders
     python -m marketlens.cli sql /data/marketing /my/queries
+    python -m marketlens.cli mail_update /data/marketing /data/june --as-of 2026-07-01
 
 The process exit status carries the outcome: a load gate exits with its
 audit status (0 PASS, 1 REVIEW, 3 FAIL, 2 unreadable input), a report run
@@ -94,12 +95,25 @@ def sql_main(argv: list[str]) -> int:
     return 1 if any_failed(status) else 0
 
 
+def mail_update_main(argv: list[str]) -> int:
+    """Add newly arrived rows to the stored email tables and print whose status changed."""
+    parser = argparse.ArgumentParser(prog="marketlens mail_update")
+    parser.add_argument("data_dir", help="data folder whose stored email tables are updated")
+    parser.add_argument("new_dir", help="folder with the new rows as subscribers, sends and mail_events")
+    parser.add_argument("--as-of", required=True, help="day of the statuses, as yyyy-mm-dd")
+    args = parser.parse_args(argv)
+    reports.update_warehouse(SparkSession.builder.appName("marketlens-mail-update").getOrCreate(), args.data_dir, args.new_dir, args.as_of).show()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     if argv and argv[0] == "audit":
         return audit_main(argv[1:])
     if argv and argv[0] == "sql":
         return sql_main(argv[1:])
+    if argv and argv[0] == "mail_update":
+        return mail_update_main(argv[1:])
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(jobs))
