@@ -44,11 +44,11 @@ def test_campaign_report_end_to_end(spark, sf_tiny, tmp_path):
 
 def test_report_run_reads_the_stored_schema(spark, sf_tiny, tmp_path):
     spark.conf.set("marketlens.output.dir", str(tmp_path / "out"))
-    current = reports._current_build(spark, sf_tiny)
-    assert not reports.table_exists(spark, current)
+    assert reports._current_build(spark, sf_tiny) is None
     overview = reports.mail_warehouse_build(spark, sf_tiny).first()
-    paths = reports._warehouse_paths(spark, sf_tiny, spark.read.parquet(current).first()["build"])
-    assert all(reports.table_exists(spark, p) for p in paths.values())
+    paths = reports._warehouse_paths(spark, sf_tiny, reports._current_build(spark, sf_tiny)[0])
+    # Only an update lists changes.
+    assert {name for name, path in paths.items() if not reports.table_exists(spark, path)} == {"status_changes"}
     stored = reports.stored_warehouse(spark, sf_tiny)
     assert stored["subscribers"].count() == overview.subscribers
     assert stored["mail_events"].count() == overview.emails
@@ -62,7 +62,7 @@ def test_a_build_that_stops_halfway_changes_nothing(spark, sf_tiny, tmp_path, mo
     def stop(*_):
         raise RuntimeError("stopped after the emails were stored")
 
-    monkeypatch.setattr(reports.mailing, "derive_status", stop)
+    monkeypatch.setattr(reports.warehouse, "with_status", stop)
     with pytest.raises(RuntimeError, match="stopped"):
         reports.build_warehouse(spark, sf_tiny)
     after = reports.stored_warehouse(spark, sf_tiny)
