@@ -270,7 +270,7 @@ def campaign_report(spark: SparkSession, data_dir: str, source: str = "ad_spend"
         return (name, position, replace_table(tables[name], f"{out}/{position}_{name}").count())
 
     counts = [store(item) for item in enumerate(REPORT_TABLES, start=1)]
-    replace_table(spark.createDataFrame(list(campaigns.METRIC_DEFINITIONS), "metric string, definition string"),
+    replace_table(spark.createDataFrame(campaigns.ratio_definitions(), "metric string, definition string"),
                   f"{out}/definitions")
     source_rows = raw.count()
     replace_table(spark.createDataFrame([(source, source_rows)], "source string, source_rows bigint"),

@@ -25,14 +25,19 @@ REQUIRED_COLUMNS = ("date", "channel", "segment", "spend", "impressions", "click
 MONEY = "decimal(28,2)"
 MEASURES = ("spend", "impressions", "clicks", "conversions", "revenue")
 
-# Plain-language definitions printed with the report.
-METRIC_DEFINITIONS = (
-    ("roas", "Return on ad spend: revenue divided by spend"),
-    ("ctr", "Click-through rate: clicks divided by impressions"),
-    ("conversion_rate", "Conversions divided by clicks"),
-    ("cpa", "Cost per acquisition: spend divided by conversions"),
-    ("revenue_per_conversion", "Revenue divided by conversions"),
-)
+#: Every ratio by what is divided by what; both are sums over the group that a row stands for.
+RATIOS = {
+    "ctr": ("clicks", "impressions"),
+    "conversion_rate": ("conversions", "clicks"),
+    "cpa": ("spend", "conversions"),
+    "revenue_per_conversion": ("revenue", "conversions"),
+    "roas": ("revenue", "spend"),
+}
+
+
+def ratio_definitions() -> list[tuple[str, str]]:
+    """Each ratio with its formula, for readers of a report."""
+    return [(name, f"sum of {top} / sum of {bottom}") for name, (top, bottom) in RATIOS.items()]
 
 
 def _sums(df: DataFrame) -> list[Column]:
@@ -64,14 +69,7 @@ def _resum(base: DataFrame, by: list[str]) -> DataFrame:
 
 
 def with_ratios(df: DataFrame) -> DataFrame:
-    return df.select(
-        "*",
-        safe_div("revenue", "spend").alias("roas"),
-        safe_div("clicks", "impressions").alias("ctr"),
-        safe_div("conversions", "clicks").alias("conversion_rate"),
-        safe_div("spend", "conversions").alias("cpa"),
-        safe_div("revenue", "conversions").alias("revenue_per_conversion"),
-    )
+    return df.select("*", *[safe_div(top, bottom).alias(name) for name, (top, bottom) in RATIOS.items()])
 
 
 def campaign_month_channel_segment(base: DataFrame) -> DataFrame:
