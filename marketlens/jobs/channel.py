@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.common import output_path
-from marketlens.plans import channel, video_drivers
+from marketlens.plans import channel, lift_interval, video_drivers
 from marketlens.sources.tables import read_table
 
 
@@ -62,6 +62,10 @@ def channel_lift_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel.channel_lift_by_channel(videos(spark, data_dir))
 
 
+def lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lift_interval.lift_intervals(videos(spark, data_dir))
+
+
 def ctr_by_title_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return video_drivers.ctr_by_title_length(videos(spark, data_dir))
 

@@ -10,6 +10,7 @@ ANALYSES = [
     "weighted_ctr_by_period", "simple_vs_weighted_ctr", "ctr_percent_change", "weighted_ctr_by_month", "retention_by_period", "views_index_by_period",
     "subscribers_index_by_period", "top_videos_by_ctr", "lift_summary", "retention_vs_ctr", "months_above_overall_ctr", "channel_lift_by_channel",
     "ctr_by_title_length", "title_word_ctr", "ctr_change_drivers", "packaging_change_date", "lift_without_each_video",
+    "lift_intervals",
 ]
 
 
