@@ -51,8 +51,9 @@ def exact_mean(x: Column | str, scale: int = EXACT_SCALE) -> Column:
 def weighted_mean(value: Column | str, weight: Column | str, scale: int = EXACT_SCALE) -> Column:
     """sum(weight * value) / sum(weight) over rows with a weight.
 
-    A NULL value still adds its weight to the denominator; the result is NULL
-    when the total weight is 0 or there are no weighted rows.
+    Each value is first rounded to ``scale`` decimal places, so that the sum does not depend
+    on the order of the rows. A NULL value still adds its weight to the denominator; the
+    result is NULL when the total weight is 0 or there are no weighted rows.
     """
     w = _col(weight)
     v = _col(value).cast(f"decimal(18,{scale})")

@@ -138,7 +138,7 @@ def contact_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed orders, the rejected rows with their reasons, and the counts of both; return the orders."""
     out = output_path(spark, data_dir, "orders")
-    checked = order_plans.checked_orders(read_table(spark, data_dir, "order_export"))
+    checked = replace_table(order_plans.checked_orders(read_table(spark, data_dir, "order_export")), f"{out}/checked")
     kept = replace_table(order_plans.clean_orders(checked), f"{out}/clean")
     rejected = replace_table(order_plans.rejected_orders(checked), f"{out}/rejected")
     counts = (checked.agg(F.count(F.lit(1)).alias("rows_read"))

@@ -23,8 +23,8 @@ def slice_by(df: DataFrame, selections: Mapping[str, Sequence] | None) -> DataFr
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select ``mapping``'s source columns in order under their new names."""
-    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+    """Those columns of ``mapping`` that ``df`` has, in the order of ``mapping``, under their new names."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items() if src in df.columns])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

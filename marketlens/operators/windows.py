@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ def running_total(df: DataFrame, value: str, order: str, out: str) -> DataFrame:
     return df.withColumn(out, F.sum(value).over(w))
 
 
-def pct_change_previous(df: DataFrame, value: str, order: str, out: str) -> DataFrame:
-    """value / previous row's value - 1; NULL for the first row or a zero previous value."""
-    w = Window.orderBy(order)
+def pct_change_previous(df: DataFrame, value: str, order: str, out: str, by: Sequence[str] = ()) -> DataFrame:
+    """value / previous row's value - 1, within ``by``; NULL for the first row or a zero previous value."""
+    w = Window.partitionBy(*by).orderBy(order)
     return df.withColumn(out, safe_div(F.col(value), F.lag(value).over(w)) - F.lit(1.0))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import year_month
 from marketlens.functions.numeric import safe_div
 from marketlens.operators.ranking import bottom_k, top_k
+from marketlens.operators.windows import pct_change_previous
 from marketlens.plans.sqltext import div
 from marketlens.sources.tables import require_columns
 
@@ -94,13 +95,12 @@ def segment_summary(base: DataFrame) -> DataFrame:
 def monthly_trend(base: DataFrame) -> DataFrame:
     """Monthly sums and ROAS with revenue change from the previous month present.
 
-    One row per month, so the ordered window below runs over a few dozen rows.
+    Rows without a date belong to no month and are left out. One row per month, so the
+    ordered window runs over a few dozen rows.
     """
-    from pyspark.sql import Window
-    m = with_ratios(_resum(base, ["month"]))
-    prev = F.lag("revenue").over(Window.orderBy("month"))
-    return m.select("month", "spend", "revenue", "clicks", "conversions", "roas",
-                    (safe_div(F.col("revenue"), prev) - F.lit(1.0)).alias("mom_revenue_change"))
+    m = with_ratios(_resum(base.filter(F.col("month").isNotNull()), ["month"]))
+    return pct_change_previous(m, "revenue", "month", "mom_revenue_change").select(
+        "month", "spend", "revenue", "clicks", "conversions", "roas", "mom_revenue_change")
 
 
 def _pairs(base: DataFrame) -> DataFrame:
@@ -183,14 +183,12 @@ def campaign_kpis(base: DataFrame) -> DataFrame:
 def channel_monthly_trend(base: DataFrame) -> DataFrame:
     """Per channel and month: spend, revenue, ROAS and revenue change from the channel's previous month present.
 
-    The window is partitioned by channel and runs over that channel's months,
-    a few dozen rows each.
+    Rows without a channel or date are left out. The window is partitioned by channel
+    and runs over that channel's months, a few dozen rows each.
     """
-    from pyspark.sql import Window
-    m = with_ratios(_resum(base.filter(F.col("channel").isNotNull()), ["channel", "month"]))
-    prev = F.lag("revenue").over(Window.partitionBy("channel").orderBy("month"))
-    return m.select("channel", "month", "spend", "revenue", "roas",
-                    (safe_div(F.col("revenue"), prev) - F.lit(1.0)).alias("mom_revenue_change"))
+    m = with_ratios(_resum(base.filter(F.col("channel").isNotNull() & F.col("month").isNotNull()), ["channel", "month"]))
+    return pct_change_previous(m, "revenue", "month", "mom_revenue_change", ["channel"]).select(
+        "channel", "month", "spend", "revenue", "roas", "mom_revenue_change")
 
 
 def kpis_as_rows(kpis: DataFrame) -> DataFrame:
@@ -232,7 +230,7 @@ SEGMENT_SUMMARY_SQL = f"""WITH b AS (SELECT segment, {_sums_sql()} FROM ad_spend
 SELECT segment, clicks, conversions, revenue, spend, {_CONV} AS conversion_rate,
        {_RPC} AS revenue_per_conversion, {_ROAS} AS roas FROM b"""
 
-MONTHLY_TREND_SQL = f"""WITH b AS (SELECT strftime(date, '%Y-%m') AS month, {_sums_sql()} FROM ad_spend GROUP BY 1)
+MONTHLY_TREND_SQL = f"""WITH b AS (SELECT strftime(date, '%Y-%m') AS month, {_sums_sql()} FROM ad_spend WHERE date IS NOT NULL GROUP BY 1)
 SELECT month, spend, revenue, clicks, conversions, {_ROAS} AS roas,
        {div('revenue', 'lag(revenue) OVER (ORDER BY month)')} - 1.0 AS mom_revenue_change FROM b"""
 
@@ -274,6 +272,6 @@ UNION ALL SELECT 'performers', 5, 2 * least(5, (SELECT count(*) FROM (SELECT DIS
                                                 WHERE channel IS NOT NULL AND segment IS NOT NULL)))"""
 
 CHANNEL_MONTHLY_TREND_SQL = f"""WITH b AS (SELECT channel, strftime(date, '%Y-%m') AS month, {_sums_sql()} FROM ad_spend
-                 WHERE channel IS NOT NULL GROUP BY ALL)
+                 WHERE channel IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
 SELECT channel, month, spend, revenue, {_ROAS} AS roas,
        {div('revenue', 'lag(revenue) OVER (PARTITION BY channel ORDER BY month)')} - 1.0 AS mom_revenue_change FROM b"""

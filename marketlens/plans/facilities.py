@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import safe_div
 from marketlens.functions.text import strip_unicode, whole_number
-from marketlens.operators.rows import keep_first, slice_by
+from marketlens.operators.rows import keep_first, rename_columns, slice_by
 from marketlens.plans.sqltext import div
 from marketlens.sources.tables import require_columns
 from marketlens.sources.text_exports import FILE_ORDER, with_file_order
@@ -73,10 +73,11 @@ def clean_extract(raw: DataFrame) -> DataFrame:
     require_columns(raw, KEPT_RAW_COLUMNS, "facility extract")
     if FILE_ORDER[0] not in raw.columns:
         raw = with_file_order(raw)
-    texts = [strip_unicode(_missing_to_null(src)).alias(dst) for src, dst in FACILITY_COLUMNS.items()]
-    rating = rating_value(_missing_to_null(RATING_COLUMN)).alias("overall_rating")
-    counts = [whole_number(_missing_to_null(src)).alias(dst) for src, dst in MEASURE_COLUMNS.items()]
-    typed = raw.select(*texts, rating, *counts, *FILE_ORDER).filter(F.col("facility_id").isNotNull())
+    named = rename_columns(raw, {**FACILITY_COLUMNS, RATING_COLUMN: "overall_rating", **MEASURE_COLUMNS, **{c: c for c in FILE_ORDER}})
+    texts = [strip_unicode(_missing_to_null(c)).alias(c) for c in FACILITY_COLUMNS.values()]
+    rating = rating_value(_missing_to_null("overall_rating")).alias("overall_rating")
+    counts = [whole_number(_missing_to_null(c)).alias(c) for c in MEASURE_COLUMNS.values()]
+    typed = named.select(*texts, rating, *counts, *FILE_ORDER).filter(F.col("facility_id").isNotNull())
     typed = typed.withColumn("is_top_rated", F.coalesce(F.col("overall_rating").isin(4, 5), F.lit(False)))
     return keep_first(typed, ["facility_id"], list(FILE_ORDER)).drop(*FILE_ORDER)
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import year_month
 from marketlens.functions.numeric import pct, round_half_up, safe_div
-from marketlens.operators.joins import entity_totals
+from marketlens.operators.joins import entity_totals, with_scalar
 from marketlens.operators.ranking import top_k
+from marketlens.operators.windows import running_total
 from marketlens.plans.sqltext import div, pct as pct_sql, rnd
 
 AS_OF = "2026-06-01"
@@ -113,7 +114,7 @@ def campaigns_below_avg_open(e: DataFrame, sends: DataFrame) -> DataFrame:
     g = (ps.join(sends.select("send_id", "campaign_name"), "send_id", "inner")
            .groupBy("campaign_name").agg(*_resum()))
     g = g.withColumn("_rate", F.lit(100.0) * safe_div("opens", "emails_sent"))
-    j = g.crossJoin(F.broadcast(_overall(ps, "opens"))).filter(F.col("_rate") < F.col("_overall"))
+    j = with_scalar(g, _overall(ps, "opens")).filter(F.col("_rate") < F.col("_overall"))
     return j.select("campaign_name", "emails_sent", "opens", round_half_up("_rate", 1).alias("open_rate_pct"),
                     round_half_up("_overall", 1).alias("overall_open_rate_pct"))
 
@@ -124,7 +125,7 @@ def sources_above_avg_click(e: DataFrame, subscribers: DataFrame) -> DataFrame:
     j = pu.join(subscribers.select("subscriber_id", "source"), "subscriber_id", "inner")
     g = j.groupBy("source").agg(*_resum())
     g = g.withColumn("_rate", F.lit(100.0) * safe_div("clicks", "emails_sent"))
-    k = g.crossJoin(F.broadcast(_overall(pu, "clicks"))).filter(F.col("_rate") > F.col("_overall"))
+    k = with_scalar(g, _overall(pu, "clicks")).filter(F.col("_rate") > F.col("_overall"))
     return k.select("source", "emails_sent", "clicks", round_half_up("_rate", 2).alias("click_rate_pct"),
                     round_half_up("_overall", 2).alias("overall_click_rate_pct"))
 
@@ -141,9 +142,7 @@ def cumulative_subscribers(subscribers: DataFrame) -> DataFrame:
     The window runs over one row per month, which does not grow with the list.
     """
     g = subscriber_growth(subscribers)
-    w = Window.orderBy("signup_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return g.select("signup_month", "new_subscribers",
-                    F.sum("new_subscribers").over(w).cast("bigint").alias("cumulative_subscribers"))
+    return running_total(g, "new_subscribers", "signup_month", "cumulative_subscribers")
 
 
 def rank_campaigns_by_click(e: DataFrame, sends: DataFrame) -> DataFrame:

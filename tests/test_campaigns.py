@@ -37,6 +37,14 @@ def test_channel_and_segment_summaries(spark):
     assert (top.channel, top.segment) == ("Email", "VIP")
 
 
+def test_rows_without_a_date_belong_to_no_month(spark):
+    d = Decimal
+    rows = [(None, "Email", "VIP", d("10"), 10, 1, 1, d("999")), (dt.date(2025, 1, 1), "Email", "VIP", d("10"), 10, 1, 1, d("30")),
+            (dt.date(2025, 2, 1), "Email", "VIP", d("10"), 10, 1, 1, d("60"))]
+    for trend in (campaigns.monthly_trend, campaigns.channel_monthly_trend):
+        assert [(r.month, r.mom_revenue_change) for r in trend(base(spark, rows)).orderBy("month").collect()] == [("2025-01", None), ("2025-02", 1.0)]
+
+
 def test_month_over_month_across_gaps_and_zero(spark):
     d = Decimal
     b = base(spark, [(dt.date(2025, 1, 3), "Email", "VIP", d("1"), 1, 1, 1, d("100")),

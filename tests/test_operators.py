@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.joins import entity_totals, without_activity
 from marketlens.operators.ranking import bottom_k, first_examples, rank_desc, top_k
-from marketlens.operators.rows import keep_first, slice_by
+from marketlens.operators.rows import keep_first, rename_columns, slice_by
 from marketlens.operators.windows import pct_change_previous, running_total
 
 
@@ -43,6 +43,14 @@ def test_running_total_and_change(spark):
     rt = [r.t for r in running_total(df, "v", "m", "t").orderBy("m").collect()]
     ch = [r.c for r in pct_change_previous(df, "v", "m", "c").orderBy("m").collect()]
     assert rt == [100.0, 100.0, 150.0] and ch == [None, -1.0, None]
+    two = df.withColumn("g", F.lit("a")).union(spark.createDataFrame([("2025-01", 4.0, "b"), ("2025-02", 5.0, "b")], "m string, v double, g string"))
+    by_group = pct_change_previous(two, "v", "m", "c", ["g"]).where("g = 'b'").orderBy("m").collect()
+    assert [r.c for r in by_group] == [None, 0.25]
+
+
+def test_renames_the_columns_that_exist(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, `b.c` int, d int")
+    assert rename_columns(df, {"b.c": "x", "absent": "y", "a": "z"}).collect() == [(2, 1)]
 
 
 def test_entity_totals_and_anti_join(spark):
