@@ -15,7 +15,8 @@ brings equal windows together. Three things keep this small and even:
   result.
 * A minimiser with more than ``bucket_rows`` strings, as of a notice that a third
   of the corpus carries, has no bucket. Its windows go out one by one as hashes,
-  and the smallest id per window is found by an ordinary aggregate.
+  and the smallest id per window is found by an ordinary aggregate. A second bitmap
+  marks these minimisers; one that shares a slot with them merely goes the same way.
 * The buckets of a task are read in sorted order, a few at a time.
 """
 
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,18 +100,22 @@ def _bitmap(shared: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
-def _packed(window: int, gram: int, bits: int, bitmap, crowded: np.ndarray):
+def _marked(bitmap: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _packed(window: int, gram: int, bits: int, bitmap, crowded):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = bitmap.value
+        sent, alone = bitmap.value, crowded.value
         for batch in batches:
             ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for lo, hi, data, limits in text_pieces(batch.column(2)):
                 words = find_words(data, limits, AS_WRITTEN)
                 key, text, start, stop = _packed_runs(words, window, gram)
                 slot = filter_slot(key, bits)
-                keep = (sent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                key, text, start, stop = (x[keep] for x in (key, text, start, stop))
-                hot = np.isin(key, crowded)
+                keep = _marked(sent, slot)
+                key, text, start, stop, slot = (x[keep] for x in (key, text, start, stop, slot))
+                hot = _marked(alone, slot)
                 cold = ~hot
                 strings = [data[a:b].tobytes() for a, b in zip(words.starts[start[cold]], words.ends[stop[cold] + window - 2], strict=True)]
                 begin = words.first[text]
@@ -204,20 +209,21 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, fil
     )
     shared = stored(counts, "shared-minimisers")
     bitmap = spark.sparkContext.broadcast(_bitmap(shared, filter_bits))
-    # Few minimisers can each hold this share of all rows, so the list stays short at any size.
-    total = shared.agg(F.sum("n")).first()[0] or 0
-    crowded = [r[0] for r in shared.where(F.col("n") > max(bucket_rows, total // 20_000)).select("minimiser").collect()]
-    packed = texts.mapInArrow(_packed(window, gram, filter_bits, bitmap, np.array(crowded, np.int64)), PACKED)
-    if crowded:
+    crowded = _bitmap(shared.where(F.col("n") > bucket_rows), filter_bits)
+    packed = texts.mapInArrow(_packed(window, gram, filter_bits, bitmap, spark.sparkContext.broadcast(crowded)), PACKED)
+    if crowded.any():
         packed = stored(packed, "packed-windows")
     bucketed = packed.where("words IS NOT NULL").repartition("minimiser").sortWithinPartitions("minimiser")
     ranges = bucketed.mapInArrow(_count_buckets(window), RANGES)
-    if crowded:
+    if crowded.any():
         single = packed.where("words IS NULL")
         owners = single.groupBy("window_a", "window_b").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most")).where("owner < most")
+        repeated = single.join(owners, ["window_a", "window_b"]).where("doc_id > owner")
+        # Windows in a row differ from their rank by the same number, which makes them one range.
+        in_text = Window.partitionBy("doc_id", "text_key").orderBy("start")
         ranges = ranges.unionByName(
-            single.join(owners, ["window_a", "window_b"]).where("doc_id > owner")
-            .select("doc_id", "text_key", "start", (F.col("start") + window).alias("stop")))
+            repeated.withColumn("row", F.col("start") - F.dense_rank().over(in_text)).groupBy("doc_id", "text_key", "row")
+            .agg(F.min("start").alias("start"), (F.max("start") + window).alias("stop")).drop("row"))
     return ranges
 
 
