@@ -27,6 +27,7 @@ WINDOW = 13
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 END = " "
+BROADCAST_TERMS = 1_000_000  # about 100 MB
 
 
 def _words(text: Column) -> Column:
@@ -45,18 +46,31 @@ def _item_words(items: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every place in ``docs`` of the words in ``terms`` (``term``), with the words around it at hand."""
+def _occurrences(docs: DataFrame, terms: DataFrame, reach: int, broadcast_terms: int) -> DataFrame:
+    """Every place in ``docs`` of the words in the stored table ``terms`` (``term``), with ``reach`` words either side.
+
+    Up to ``broadcast_terms`` words are sent to the documents, and neighbours are cut out
+    only for words found. More words meet the documents in a shuffle, and then each word
+    takes just its neighbours along, never the whole text.
+    """
     placed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.col("text")).alias("words")).select(
         "doc_id", "text_key", "words", F.posexplode(F.concat("words", F.array(F.lit(END)))).alias("at", "word"))
+    before = F.reverse(F.slice("words", F.greatest(F.col("at") - reach, F.lit(0)) + 1, F.least(F.col("at"), F.lit(reach))))
+    after = F.slice("words", F.col("at") + 2, reach)
+    inside = F.col("word") != END
+    around = ["doc_id", "text_key", "at", "word", F.when(inside, before).alias("before"), F.when(inside, after).alias("after")]
     keyed = terms.withColumn("lowered", F.lower("term"))
-    return placed.join(keyed, F.lower("word") == F.col("lowered")).where(_plain(F.col("word")) == F.col("term"))
+    if terms.count() <= broadcast_terms:
+        found = placed.join(F.broadcast(keyed), F.lower("word") == F.col("lowered")).where(_plain(F.col("word")) == F.col("term")).select("term", *around)
+    else:
+        found = placed.select(*around).join(keyed.hint("merge"), F.lower("word") == F.col("lowered")).where(_plain(F.col("word")) == F.col("term"))
+    return found.select("term", "doc_id", "text_key", "at", F.transform("before", _plain).alias("before"), F.transform("after", _plain).alias("after"))
 
 
-def index_pairs(items: DataFrame, docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def index_pairs(items: DataFrame, docs: DataFrame, window: int = WINDOW, broadcast_terms: int = BROADCAST_TERMS) -> DataFrame:
     """For every window its two rarest words: ``item_key``, their positions ``at_1``, ``at_2`` and ``term_1``, ``term_2``."""
     terms = stored(items.select(F.explode("words").alias("term")).distinct(), "test-terms")
-    counts = _occurrences(docs, terms).groupBy("term").count()
+    counts = _occurrences(docs, terms, window - 1, broadcast_terms).groupBy("term").count()
     placed = items.select("item_key", F.size("words").alias("n"), F.posexplode("words").alias("at", "term")).join(counts, "term", "left")
     last = F.greatest(F.col("n") - window, F.lit(0))
     first_window, last_window = F.greatest(F.col("at") - window + 1, F.lit(0)), F.least(F.col("at"), last)
@@ -67,7 +81,7 @@ def index_pairs(items: DataFrame, docs: DataFrame, window: int = WINDOW) -> Data
     return ranked.select("item_key", one["at"].alias("at_1"), one["term"].alias("term_1"), two["at"].alias("at_2"), two["term"].alias("term_2")).distinct()
 
 
-def build_postings(docs: DataFrame, pairs: DataFrame, window: int = WINDOW) -> DataFrame:
+def build_postings(docs: DataFrame, pairs: DataFrame, window: int = WINDOW, broadcast_terms: int = BROADCAST_TERMS) -> DataFrame:
     """Stored postings of the words in ``pairs`` and of each document's end.
 
     Columns: ``term``, ``doc_id``, ``text_key``, ``at``, and the neighbours ``before``
@@ -75,14 +89,7 @@ def build_postings(docs: DataFrame, pairs: DataFrame, window: int = WINDOW) -> D
     """
     spark = docs.sparkSession
     terms = pairs.select(F.col("term_1").alias("term")).union(pairs.select("term_2")).union(spark.range(1).select(F.lit(END))).distinct()
-    reach = window - 1
-    before = F.reverse(F.slice("words", F.greatest(F.col("at") - reach, F.lit(0)) + 1, F.least(F.col("at"), F.lit(reach))))
-    after = F.slice("words", F.col("at") + 2, reach)
-    inside = F.col("term") != END
-    return stored(
-        _occurrences(docs, stored(terms, "index-terms")).select(
-            "term", "doc_id", "text_key", "at", F.when(inside, F.transform(before, _plain)).alias("before"), F.when(inside, F.transform(after, _plain)).alias("after")),
-        "postings")
+    return stored(_occurrences(docs, stored(terms, "index-terms"), window - 1, broadcast_terms), "postings")
 
 
 def proximity_matches(postings: DataFrame, pairs: DataFrame, slack: int = 0) -> DataFrame:
@@ -120,7 +127,7 @@ def phrase_matches(postings: DataFrame, pairs: DataFrame, items: DataFrame, wind
         "doc_id", "text_key", "item_id", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right") + 1).alias("stop")).distinct()
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, broadcast_terms: int = BROADCAST_TERMS) -> DataFrame:
     """Words of each document that a window of some item covers.
 
     Columns: ``doc_id``, ``text_key`` (hash of the text, as ids may repeat), ``n_words``,
@@ -129,8 +136,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     items = stored(_item_words(items.select("item_id", "text")), "items")
-    pairs = stored(index_pairs(items, docs, window), "index-pairs")
-    postings = build_postings(docs, pairs, window)
+    pairs = stored(index_pairs(items, docs, window, broadcast_terms), "index-pairs")
+    postings = build_postings(docs, pairs, window, broadcast_terms)
     hits = (
         phrase_matches(postings.where(F.col("term") != END), pairs, items, window).groupBy("doc_id", "text_key")
         .agg(F.collect_set("item_id").alias("item_ids"), F.collect_set(F.struct("start", "stop")).alias("spans"))

@@ -100,9 +100,11 @@ def test_near_duplicates_about_the_threshold(spark):
     assert 4 < len({root for _, root, _ in found.values()}) < len(texts)
 
 
-def test_contamination(spark, docs, texts):
+@pytest.mark.parametrize("broadcast_terms", [contamination.BROADCAST_TERMS, 0])
+def test_contamination(spark, docs, texts, broadcast_terms):
     items = [(1, " ".join(texts[2].split()[:30]) + "!"), (2, texts[61]), (3, "ONE"), (4, None), (5, "..."), (None, "x")]
-    found = {r["doc_id"]: r for r in contamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    found = {r["doc_id"]: r for r in contamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string"),
+                                                                    broadcast_terms=broadcast_terms).collect()}
     windows = defaultdict(set)
     for i, t in items[:3]:
         w = t.lower().replace("!", "").split()
