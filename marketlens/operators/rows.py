@@ -1,4 +1,4 @@
-"""Row-level operators: period tags, slicers, renames and keep-first per key."""
+"""Row-level operators: period tags, slicers, renames, keep-first per key and parts of bounded size."""
 
 from __future__ import annotations
 
@@ -38,3 +38,14 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     return df.withColumn("_first_rn", F.row_number().over(w)).filter(F.col("_first_rn") == 1).drop("_first_rn")
+
+
+def deal_out(df: DataFrame, keys: Sequence[str], rows_per_part: int = 500_000) -> DataFrame:
+    """``df`` dealt out by ``keys`` into parts of about ``rows_per_part`` rows, however many there are.
+
+    For grouping by keys that hardly repeat: a partial aggregate before the shuffle would
+    hold all rows of a file split and merge next to none. The rows are counted first, so
+    ``df`` should be a stored table, of which that reads no column.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_part))
+    return df.repartition(parts, *keys)

@@ -19,6 +19,7 @@ from marketlens.functions.dates import year_month
 from marketlens.functions.numeric import pct, round_half_up, safe_div
 from marketlens.operators.joins import entity_totals, with_scalar
 from marketlens.operators.ranking import top_k
+from marketlens.operators.rows import deal_out
 from marketlens.operators.windows import running_total
 from marketlens.plans.sqltext import div, pct as pct_sql, rnd
 
@@ -26,8 +27,8 @@ AS_OF = "2026-06-01"
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
-    """One row per ``engagement_id``; redelivered copies are identical, so any copy serves."""
-    return events.dropDuplicates(["engagement_id"])
+    """One row per ``engagement_id`` of a stored table; redelivered copies are identical, so any copy serves."""
+    return deal_out(events, ["engagement_id"]).dropDuplicates(["engagement_id"])
 
 
 def _funnel_sums() -> list[Column]:

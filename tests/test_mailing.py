@@ -140,3 +140,9 @@ def test_list_growth_health_and_never_openers(spark):
     # 1 opened the second email; 2 was mailed and never opened; 3 and 4 were never mailed.
     never = {tuple(r) for r in mailing.never_opened_by_source(subs, ev).collect()}
     assert never == {("X", 2, 1, 1), ("Y", 1, 1, 0)}
+
+
+def test_copies_are_dropped_after_the_shuffle_only(spark, sf_tiny):
+    e = mailing.dedup_events(spark.read.parquet(f"{sf_tiny}/mail_events.parquet"))
+    plan = e._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.joins import entity_totals, without_activity
 from marketlens.operators.ranking import bottom_k, first_examples, rank_desc, top_k
-from marketlens.operators.rows import keep_first, rename_columns, slice_by
+from marketlens.operators.rows import deal_out, keep_first, rename_columns, slice_by
 from marketlens.operators.windows import pct_change_previous, running_total
 
 
@@ -105,3 +105,8 @@ def test_user_sql_files_run_over_views(spark, tmp_path):
               run_sql_files(spark, {"things": things}, files, str(tmp_path / "out")).collect()}
     assert status == {"broken": ("failed", None), "by_kind": ("ok", 2)}
     assert sorted(r.n for r in spark.read.parquet(str(tmp_path / "out" / "by_kind")).collect()) == [1, 2]
+
+
+def test_parts_grow_in_number_not_in_size(spark):
+    parts = deal_out(spark.range(40_000), ["id"], rows_per_part=100).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert parts[0] < 200 and parts[1] == 40_000
