@@ -31,13 +31,17 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def read_landing(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                 files_per_trigger: int = 16) -> DataFrame:
-    """Stream the Parquet files below ``folder`` matching ``pattern``, oldest first."""
+                 batch_bytes: int = 1 << 30) -> DataFrame:
+    """Stream the Parquet files below ``folder`` matching ``pattern``, oldest first.
+
+    A batch takes files of up to ``batch_bytes`` together. Every batch costs a round of tasks that
+    each report on their state, so many small files mustn't mean many batches.
+    """
     schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).parquet(folder).schema
     return (spark.readStream.schema(schema)
                  .option("pathGlobFilter", pattern)
                  .option("recursiveFileLookup", True)
-                 .option("maxFilesPerTrigger", files_per_trigger)
+                 .option("maxBytesPerTrigger", batch_bytes)
                  .option("latestFirst", False)
                  .parquet(folder))
 

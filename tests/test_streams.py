@@ -63,3 +63,12 @@ def test_compaction_keeps_the_state(spark, tmp_path):
     assert before == {10: (t + dt.timedelta(days=1), 2), 11: (t, 1)}
     land(spark, landing, "p3", [(4, 3, 11, 0, 1, t + dt.timedelta(days=3), None), (3, 2, 10, 1, 0, t, None)])
     assert run(compact_every=100) == {10: (t + dt.timedelta(days=1), 2), 11: (t + dt.timedelta(days=3), 2)}
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for n in range(3):
+        spark.createDataFrame([(i, 1, i, 0, 0, None, None) for i in range(7 * n, 7 * n + 7)], EVENTS).repartition(7).write.parquet(f"{landing}/{n}")
+    ms.run_change_log(ms.send_funnel_updates(ms.read_landing(spark, landing)), out, str(tmp_path / "ckpt"))
+    assert [f for f in os.listdir(f"{out}/changes") if f.startswith("batch_id")] == ["batch_id=0"]
+    assert ms.current_state(spark, out, ["send_id"], ["emails_sent"]).first().emails_sent == 21
