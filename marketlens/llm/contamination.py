@@ -59,12 +59,14 @@ def _occurrences(docs: DataFrame, terms: DataFrame, reach: int, broadcast_terms:
     after = F.slice("words", F.col("at") + 2, reach)
     inside = F.col("word") != END
     around = ["doc_id", "text_key", "at", "word", F.when(inside, before).alias("before"), F.when(inside, after).alias("after")]
-    keyed = terms.withColumn("lowered", F.lower("term"))
+    # Numbers are found faster than words, and what only shares a number is sorted out.
+    key = F.xxhash64(F.lower("word"))
+    keyed = terms.withColumn("key", F.xxhash64(F.lower("term")))
     if terms.count() <= broadcast_terms:
-        found = placed.join(F.broadcast(keyed), F.lower("word") == F.col("lowered")).where(_plain(F.col("word")) == F.col("term")).select("term", *around)
+        found = placed.join(F.broadcast(keyed), key == F.col("key")).where(_plain(F.col("word")) == F.col("term")).select("term", *around)
     else:
-        found = placed.select(*around).join(keyed.hint("merge"), F.lower("word") == F.col("lowered")).where(_plain(F.col("word")) == F.col("term"))
-    return found.select("term", "doc_id", "text_key", "at", F.transform("before", _plain).alias("before"), F.transform("after", _plain).alias("after"))
+        found = placed.select(*around).join(keyed.hint("merge"), key == F.col("key")).where(_plain(F.col("word")) == F.col("term"))
+    return found.select("term", "doc_id", "text_key", "at", "before", "after")
 
 
 def index_pairs(items: DataFrame, docs: DataFrame, window: int = WINDOW, broadcast_terms: int = BROADCAST_TERMS) -> DataFrame:
@@ -85,7 +87,7 @@ def build_postings(docs: DataFrame, pairs: DataFrame, window: int = WINDOW, broa
     """Stored postings of the words in ``pairs`` and of each document's end.
 
     Columns: ``term``, ``doc_id``, ``text_key``, ``at``, and the neighbours ``before``
-    (nearest first) and ``after``.
+    (nearest first) and ``after``, which are as written.
     """
     spark = docs.sparkSession
     terms = pairs.select(F.col("term_1").alias("term")).union(pairs.select("term_2")).union(spark.range(1).select(F.lit(END))).distinct()
@@ -122,7 +124,7 @@ def phrase_matches(postings: DataFrame, pairs: DataFrame, items: DataFrame, wind
         return F.when(differs > 0, differs - 1).otherwise(F.size(mine)).cast("int")
 
     spans = found.select("doc_id", "text_key", "item_id", "at", F.least(F.size("words"), F.lit(window)).alias("need"),
-                         agreeing(F.col("before"), item_before).alias("left"), agreeing(F.col("after"), item_after).alias("right"))
+                         agreeing(F.transform("before", _plain), item_before).alias("left"), agreeing(F.transform("after", _plain), item_after).alias("right"))
     return spans.where(F.col("left") + F.col("right") + 1 >= F.col("need")).select(
         "doc_id", "text_key", "item_id", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right") + 1).alias("stop")).distinct()
 

@@ -83,26 +83,19 @@ def _sketches(shingle: int, size: int):
 
 def _full_sets(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets, maps = [], []
-            for values in shingle_sets(batch.column(1), shingle):
-                odd = np.bincount((values % np.uint64(64 * MAP_LONGS)).astype(np.int64), minlength=64 * MAP_LONGS) & 1
-                sets.append(values.tobytes())
-                maps.append(np.packbits(odd.astype(np.uint8)).view(np.int64).tolist())
+        # Sets are larger than texts, so they leave in small batches.
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
+            sets = list(shingle_sets(batch.column(1), shingle))
+            odd = [np.bincount((x % np.uint64(64 * MAP_LONGS)).astype(np.int64), minlength=64 * MAP_LONGS) & 1 for x in sets]
+            maps = [np.packbits(x.astype(np.uint8)).view(np.int64).tolist() for x in odd]
+            limits = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets, pa.binary()), pa.array(maps, pa.list_(pa.int64()))], ["doc_id", "shingles", "map"])
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(limits), pa.array(np.concatenate(sets).view(np.int64))), pa.array(maps, pa.list_(pa.int64()))],
+                ["doc_id", "shingles", "map"])
 
     return run
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per document and shingle; 32 bits of a hash do, as a collision only makes it look shared."""
-    for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(1)]
-        ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in sets])
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array((np.concatenate(sets) >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["doc_id", "shingle"])
-
-
 def _estimates(size: int):
     """Similarity of each pair by the ``size`` smallest values of the union."""
 
@@ -124,20 +117,6 @@ def _estimates(size: int):
     return run
 
 
-def _confirm(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for one, two in zip(batch.column(2), batch.column(3), strict=True):
-                one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
-                both = np.sort(np.concatenate([one, two]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    return run
-
-
 def _rarest_values(sketches: DataFrame) -> DataFrame:
     """Each class under those of its retained values that a linked class must share: ``value``, ``doc_id``, ``n``."""
     values = sketches.select("doc_id", F.explode("sketch").alias("value"))
@@ -170,7 +149,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     lists = stored(_rarest_values(speakers), "value-lists")
 
     listed = lists.select("doc_id").distinct()
-    sets = stored(texts.join(listed, "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "doc_id long, shingles binary, map array<long>"), "full-sets")
+    sets = stored(texts.join(listed, "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "doc_id long, shingles array<long>, map array<long>"), "full-sets")
     maps, sets = sets.select("doc_id", "map"), sets.select("doc_id", "shingles")
     retained = speakers.join(listed, "doc_id", "left_semi").select("doc_id", "sketch")
     enough = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
@@ -184,10 +163,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
         return both.mapInArrow(_estimates(sketch), "a long, b long, estimate double, n long").where(F.col("estimate") >= floor)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        both = (
-            pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
-        )
-        return both.mapInArrow(_confirm(percent), "a long, b long")
+        both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        common = F.size(F.array_intersect("set_a", "set_b"))
+        return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
     pivot = (
         lists.groupBy("value", F.pmod(F.xxhash64("doc_id"), F.lit(pivots)).alias("part"))
@@ -204,7 +182,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     spread = placed.groupBy("value").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("value")
     apart = placed.join(spread, "value", "left_semi")
     own = (
-        sets.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_shingle_rows, "doc_id long, shingle int")
+        sets.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
         .groupBy("doc_id").agg(F.count("*").alias("own"))
     )

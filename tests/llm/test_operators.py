@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -339,3 +340,17 @@ def test_registered_scores_of_no_documents(spark, sf_tiny, tmp_path):
     for query in (queries.language_of_documents, queries.quality_scores):
         assert query(spark, str(tmp_path)).collect() == []
         assert query(spark, str(tmp_path)).columns == query(spark, sf_tiny).columns
+
+
+def test_full_sets_leave_in_small_batches():
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": [f"a b c d e f{i}" for i in range(1000)]})
+    out = list(near_duplicates._full_sets(5)(iter([texts])))
+    assert max(b.num_rows for b in out) <= 256 and sum(b.num_rows for b in out) == 1000
+    assert {len(s) for b in out for s in b.column(1).to_pylist()} == {2}
+
+
+def test_words_around_a_posting_stay_as_written(spark):
+    docs = spark.createDataFrame([(1, "One TWO three \u00c9T\u00c9")], "doc_id long, text string")
+    pairs = spark.createDataFrame([("two", "\u00c9t\u00c9")], "term_1 string, term_2 string")
+    found = {r["term"]: (r["before"], r["after"]) for r in contamination.build_postings(docs, pairs).where("term != ' '").collect()}
+    assert found == {"two": (["One"], ["three", "\u00c9T\u00c9"]), "\u00c9t\u00c9": (["three", "TWO", "One"], [])}
