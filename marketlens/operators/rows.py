@@ -40,12 +40,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return df.withColumn("_first_rn", F.row_number().over(w)).filter(F.col("_first_rn") == 1).drop("_first_rn")
 
 
-def deal_out(df: DataFrame, keys: Sequence[str], rows_per_part: int = 500_000) -> DataFrame:
-    """``df`` dealt out by ``keys`` into parts of about ``rows_per_part`` rows, however many there are.
+def part_count(stored: DataFrame, rows_per_part: int = 500_000) -> int:
+    """Number of parts that keeps each at about ``rows_per_part`` rows. Counting a stored table reads no column of it."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // rows_per_part))
+
+
+def deal_out(stored: DataFrame, keys: Sequence[str], rows_per_part: int = 500_000) -> DataFrame:
+    """A stored table dealt out by ``keys`` into parts of about ``rows_per_part`` rows, however many there are.
 
     For grouping by keys that hardly repeat: a partial aggregate before the shuffle would
-    hold all rows of a file split and merge next to none. The rows are counted first, so
-    ``df`` should be a stored table, of which that reads no column.
+    hold all rows of a file split and merge next to none.
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_part))
-    return df.repartition(parts, *keys)
+    return stored.repartition(part_count(stored, rows_per_part), *keys)

@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import year_month
+from marketlens.operators.rows import deal_out, part_count
 
 KEYS = ("month", "source", "segment")
+#: Both bitmaps of a row take 8 kB, and each counts towards twelve results.
+BITMAPS_PER_PART = 2_000
 
 
 def reach_bitmaps(events: DataFrame, sends: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -20,12 +23,14 @@ def reach_bitmaps(events: DataFrame, sends: DataFrame, subscribers: DataFrame) -
 
     Emails of unknown sends or subscribers don't count, and copies of an email change nothing.
     """
-    people = events.groupBy("send_id", "subscriber_id").agg(F.max("opened").alias("opened"))
+    parts = part_count(events)
+    people = events.repartition(parts, "subscriber_id").groupBy("send_id", "subscriber_id").agg(F.max("opened").alias("opened"))
     known = (people.join(sends.select("send_id", year_month("send_date").alias("month"), "segment"), "send_id")
                    .join(subscribers.select("subscriber_id", "source"), "subscriber_id"))
-    place = F.bitmap_bit_position("subscriber_id")
-    return known.groupBy(*KEYS, F.bitmap_bucket_number("subscriber_id").alias("bucket")).agg(
-        F.bitmap_construct_agg(place).alias("mailed"), F.bitmap_construct_agg(F.when(F.col("opened") == 1, place)).alias("opened"))
+    # People are moved rather than half-filled bitmaps, which are far larger.
+    placed = known.select(*KEYS, "opened", F.bitmap_bucket_number("subscriber_id").alias("bucket"), F.bitmap_bit_position("subscriber_id").alias("place"))
+    return placed.repartition(parts, "bucket").groupBy(*KEYS, "bucket").agg(
+        F.bitmap_construct_agg("place").alias("mailed"), F.bitmap_construct_agg(F.when(F.col("opened") == 1, F.col("place"))).alias("opened"))
 
 
 def count_people(bitmaps: DataFrame, by: list[Column | str] | None = None) -> DataFrame:
@@ -39,14 +44,15 @@ def count_people(bitmaps: DataFrame, by: list[Column | str] | None = None) -> Da
 
 
 def reach(bitmaps: DataFrame) -> DataFrame:
-    """Reach of every month, year and of ``all`` time, with source and segment each held at one value or left open.
+    """From stored ``bitmaps``, the reach of every month, year and of ``all`` time, with source and segment each held at one value or left open.
 
     ``held`` names the held columns. Their values are in ``source`` and ``segment``, which are
     NULL where open; a source can also be NULL itself.
     """
     periods = F.explode(F.array(F.col("month"), F.substring("month", 1, 4), F.lit("all"))).alias("period")
     held = F.explode(F.array(*[F.lit(h) for h in ("", "source", "segment", "source,segment")])).alias("held")
-    spread = bitmaps.select("*", periods).select("*", held)
+    # All bitmaps of a bucket meet in one part, so they are united where they are spread.
+    spread = deal_out(bitmaps, ["bucket"], BITMAPS_PER_PART).select("*", periods).select("*", held)
     value = lambda name: F.when(F.col("held").contains(name), F.col(name))
     return count_people(spread, ["period", "held", value("source"), value("segment")]).toDF(
         "period", "held", "source", "segment", "people_mailed", "people_opened")

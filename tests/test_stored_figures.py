@@ -59,3 +59,9 @@ def test_deliveries_add_up_to_the_whole_export(spark, sf_small, tmp_path, order)
             assert row["out_of_range"] == (broken.get(column, 0) if column in audits.ORDER_RULES else None)
     shares = {r["column_name"]: r["numeric_share"] for r in quality.type_problems(orders).collect()}
     assert shares and all(found[3, c]["numeric_share"] == share for c, share in shares.items())
+
+
+def test_bitmaps_are_shuffled_before_they_are_spread(spark, sf_tiny, tmp_path):
+    reach.reach_bitmaps(*[read_table(spark, sf_tiny, t) for t in ("mail_events", "sends", "subscribers")]).write.parquet(str(tmp_path / "b"))
+    plan = reach.reach(spark.read.parquet(str(tmp_path / "b")))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Generate" not in plan[plan.rindex("Exchange hashpartitioning(bucket"):]
