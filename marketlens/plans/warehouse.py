@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.rows import deal_out
 from marketlens.plans.mailing import AS_OF, cutoff, dedup_events
 
 SUBSCRIBER_COLUMNS = ("subscriber_id", "email", "signup_date", "source", "status")
@@ -19,7 +20,7 @@ EVENT_NOT_NULL = ("engagement_id", "send_id", "subscriber_id", "opened", "clicke
 
 def _pk(df: DataFrame, table: str, key: str) -> DataFrame:
     # Rows beyond the first per non-NULL key value; NULL keys are a not-null matter.
-    extra = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    extra = deal_out(df.select(key), [key]).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return extra.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit("primary_key").alias("kind"), F.lit(key).alias("column_name"),
         "violations")
