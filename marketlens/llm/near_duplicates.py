@@ -38,6 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.bitmaps import hash_bitmap, hash_slot, marked
 from marketlens.llm.graphs import components, forest_roots
 from marketlens.llm.tables import stored
 from marketlens.llm.words import LOWER_CASED, find_words, run_hashes, sequence_hashes, text_pieces
@@ -49,6 +50,8 @@ PIVOTS = 3
 ERRORS = 4.5
 #: Longs in the bit map of a set.
 MAP_LONGS = 8
+#: Size of the bitmap that tells which documents need their full set.
+FILTER_BITS = 1 << 25
 
 
 def shingle_sets(column: pa.Array, shingle: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -64,6 +67,11 @@ def shingle_sets(column: pa.Array, shingle: int = SHINGLE) -> Iterator[np.ndarra
                 yield run_hashes(hashes[start:end], np.zeros(1, np.int64), np.full(1, end - start)) if end > start else grams[:0]
 
 
+def _lists(hashes: list[np.ndarray]) -> pa.ListArray:
+    limits = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(limits), pa.array(np.concatenate([np.zeros(0, np.uint64), *hashes]).view(np.int64)))
+
+
 def _sketches(shingle: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,27 +79,28 @@ def _sketches(shingle: int, size: int):
             for values in shingle_sets(batch.column(1), shingle):
                 counts.append(len(values))
                 keys.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
-                parts.append(values[:size].view(np.int64))
-            limits = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-            sketch = pa.ListArray.from_arrays(pa.array(limits), pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64)))
+                parts.append(values[:size].copy())  # a view would keep the whole set
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), sketch],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), _lists(parts)],
                 ["doc_id", "n_shingles", "set_key", "sketch"])
 
     return run
 
 
-def _full_sets(shingle: int):
+def _full_sets(shingle: int, size: int = SKETCH, wanted=None):
+    """Whole sets with their bit maps and sketches; given a bitmap ``wanted``, only of rows whose third column it marks."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if wanted is not None:
+            batches = (b.filter(pa.array(marked(wanted.value, hash_slot(b.column(2).to_numpy(), FILTER_BITS)))) for b in batches)
         # Sets are larger than texts, so they leave in small batches.
         for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
             sets = list(shingle_sets(batch.column(1), shingle))
             odd = [np.bincount((x % np.uint64(64 * MAP_LONGS)).astype(np.int64), minlength=64 * MAP_LONGS) & 1 for x in sets]
             maps = [np.packbits(x.astype(np.uint8)).view(np.int64).tolist() for x in odd]
-            limits = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(limits), pa.array(np.concatenate(sets).view(np.int64))), pa.array(maps, pa.list_(pa.int64()))],
-                ["doc_id", "shingles", "map"])
+                [batch.column(0), _lists(sets), pa.array(maps, pa.list_(pa.int64())), _lists([x[:size] for x in sets])],
+                ["doc_id", "shingles", "map", "sketch"])
 
     return run
 
@@ -117,11 +126,11 @@ def _estimates(size: int):
     return run
 
 
-def _rarest_values(sketches: DataFrame) -> DataFrame:
+def _rarest_values(sketches: DataFrame, size: int) -> DataFrame:
     """Each class under those of its retained values that a linked class must share: ``value``, ``doc_id``, ``n``."""
     values = sketches.select("doc_id", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("listed")).where("listed > 1")
-    sizes = sketches.select("doc_id", F.col("n_shingles").alias("n"), F.size("sketch").alias("size"))
+    sizes = sketches.select("doc_id", F.col("n_shingles").alias("n"), F.least("n_shingles", F.lit(size)).alias("size"))
     return (
         values.join(shared, "value").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("listed", "value"))).alias("values"))
         .join(sizes, "doc_id")
@@ -146,12 +155,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
     all_docs = stored(texts.mapInArrow(_sketches(shingle, sketch), schema), "sketches")
     classes = stored(all_docs.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "shingle-classes")
     speakers = all_docs.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").where("n_shingles > 0")
-    lists = stored(_rarest_values(speakers), "value-lists")
-
-    listed = lists.select("doc_id").distinct()
-    sets = stored(texts.join(listed, "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "doc_id long, shingles array<long>, map array<long>"), "full-sets")
-    maps, sets = sets.select("doc_id", "map"), sets.select("doc_id", "shingles")
-    retained = speakers.join(listed, "doc_id", "left_semi").select("doc_id", "sketch")
+    lists = stored(_rarest_values(speakers, sketch), "value-lists")
+
+    # Few documents are listed. The bitmap finds them, and hardly any other, where the texts are read, so no text is shuffled.
+    key = F.xxhash64("doc_id").alias("key")
+    listed = docs.sparkSession.sparkContext.broadcast(hash_bitmap(lists.select(key), "key", FILTER_BITS))
+    full = stored(texts.select("doc_id", "text", key).mapInArrow(
+        _full_sets(shingle, sketch, listed), "doc_id long, shingles array<long>, map array<long>, sketch array<long>"), "full-sets")
+    maps, sets, retained = full.select("doc_id", "map"), full.select("doc_id", "shingles"), full.where("size(sketch) > 0").select("doc_id", "sketch")
     enough = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     floor = F.lit(similarity) - ERRORS * F.sqrt(F.lit(similarity * (1 - similarity)) / F.col("n"))
 
@@ -181,8 +192,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, shing
         "placed-lists")
     spread = placed.groupBy("value").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("value")
     apart = placed.join(spread, "value", "left_semi")
+    # Half of a hash does here, as a collision only makes a shingle look shared.
+    half = F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int"))
     own = (
-        sets.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
+        sets.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode(half).alias("shingle"))
         .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
         .groupBy("doc_id").agg(F.count("*").alias("own"))
     )

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.llm.bitmaps import hash_bitmap, hash_slot, marked
 from marketlens.llm.tables import stored
 from marketlens.llm.words import (
     AS_WRITTEN,
@@ -77,33 +78,6 @@ def _minimisers(window: int, gram: int):
     return run
 
 
-def filter_slot(minimiser, bits: int):
-    """Place of a minimiser in the bitmap: its top bits, for a column or an array."""
-    shift = 64 - (bits.bit_length() - 1)
-    if isinstance(minimiser, np.ndarray):
-        return minimiser.view(np.uint64) >> np.uint64(shift)
-    return F.shiftrightunsigned(minimiser, shift)
-
-
-def _bitmap(shared: DataFrame, bits: int) -> np.ndarray:
-    """Bitmap of the minimisers' slots: ``bits`` / 8 bytes, however many there are."""
-    slot = filter_slot(F.col("minimiser"), bits) + 1  # these functions number from 1
-    parts = (
-        shared.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit"))
-        .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bytes"))
-    )
-    out = np.zeros(bits // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        piece = np.frombuffer(bytes(row["bytes"]), np.uint8)
-        at = (row["part"] - 1) * len(piece)
-        out[at:at + len(piece)] = piece[:len(out) - at]
-    return out
-
-
-def _marked(bitmap: np.ndarray, slot: np.ndarray) -> np.ndarray:
-    return (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
 def _packed(window: int, gram: int, bits: int, bitmap, crowded):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent, alone = bitmap.value, crowded.value
@@ -112,10 +86,10 @@ def _packed(window: int, gram: int, bits: int, bitmap, crowded):
             for lo, hi, data, limits in text_pieces(batch.column(2)):
                 words = find_words(data, limits, AS_WRITTEN)
                 key, text, start, stop = _packed_runs(words, window, gram)
-                slot = filter_slot(key, bits)
-                keep = _marked(sent, slot)
+                slot = hash_slot(key, bits)
+                keep = marked(sent, slot)
                 key, text, start, stop, slot = (x[keep] for x in (key, text, start, stop, slot))
-                hot = _marked(alone, slot)
+                hot = marked(alone, slot)
                 cold = ~hot
                 strings = [data[a:b].tobytes() for a, b in zip(words.starts[start[cold]], words.ends[stop[cold] + window - 2], strict=True)]
                 begin = words.first[text]
@@ -208,8 +182,8 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, fil
         .where("least < most").select("minimiser", "n")
     )
     shared = stored(counts, "shared-minimisers")
-    bitmap = spark.sparkContext.broadcast(_bitmap(shared, filter_bits))
-    crowded = _bitmap(shared.where(F.col("n") > bucket_rows), filter_bits)
+    bitmap = spark.sparkContext.broadcast(hash_bitmap(shared, "minimiser", filter_bits))
+    crowded = hash_bitmap(shared.where(F.col("n") > bucket_rows), "minimiser", filter_bits)
     packed = texts.mapInArrow(_packed(window, gram, filter_bits, bitmap, spark.sparkContext.broadcast(crowded)), PACKED)
     if crowded.any():
         packed = stored(packed, "packed-windows")

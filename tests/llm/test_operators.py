@@ -354,3 +354,28 @@ def test_words_around_a_posting_stay_as_written(spark):
     pairs = spark.createDataFrame([("two", "\u00c9t\u00c9")], "term_1 string, term_2 string")
     found = {r["term"]: (r["before"], r["after"]) for r in contamination.build_postings(docs, pairs).where("term != ' '").collect()}
     assert found == {"two": (["One"], ["three", "\u00c9T\u00c9"]), "\u00c9t\u00c9": (["three", "TWO", "One"], [])}
+
+
+def test_texts_stay_where_they_are_read_while_copies_are_found(spark, tmp_path, monkeypatch):
+    """Only documents that share shingles have a full set, and they are picked without a shuffle of texts."""
+    rng, plans = random.Random(8), {}
+    rows = [(i, " ".join(words(rng, 40, 10**6))) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (300, rows[0][1] + " more")], "doc_id long, text string")
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return near_duplicates_stored(df, name)
+
+    near_duplicates_stored = near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    found = near_duplicates.near_duplicate_groups(docs)
+    assert [r["doc_id"] for r in found.where("NOT kept").collect()] == [300]
+    assert "Exchange" not in plans["full-sets"] and "Join" not in plans["full-sets"]
+
+
+def test_a_sketch_does_not_hold_on_to_its_set(monkeypatch):
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [" ".join(f"w{i}" for i in range(5000))] * 2})
+    kept, lists = [], near_duplicates._lists
+    monkeypatch.setattr(near_duplicates, "_lists", lambda parts: kept.extend(parts) or lists(parts))
+    next(near_duplicates._sketches(5, 64)(iter([texts])))
+    assert [len(x) for x in kept] == [64, 64] and all(x.base is None for x in kept)
