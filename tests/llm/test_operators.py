@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -379,3 +380,14 @@ def test_a_sketch_does_not_hold_on_to_its_set(monkeypatch):
     monkeypatch.setattr(near_duplicates, "_lists", lambda parts: kept.extend(parts) or lists(parts))
     next(near_duplicates._sketches(5, 64)(iter([texts])))
     assert [len(x) for x in kept] == [64, 64] and all(x.base is None for x in kept)
+
+
+def test_finding_words_takes_memory_for_a_small_piece_of_the_batch():
+    column = pa.array([" ".join(f"w{i % 1000}" for i in range(400))] * 2000)
+    next(near_duplicates.shingle_sets(column))
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in near_duplicates.shingle_sets(column)) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
