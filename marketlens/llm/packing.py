@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,19 +122,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     are replaced. The pieces of a sequence follow one another from offset 0 without gaps.
     """
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            key = pa.array(np.arange(seen, seen + batch.num_rows))
-            seen += batch.num_rows
-            yield pa.RecordBatch.from_arrays([*batch.columns, key], names=[*names, "row_key"])
-
     pieces = pieces.drop("sequence_id", "offset")
     names = [f"c{i}" for i in range(len(pieces.columns))]
     length = names[pieces.columns.index("length")]
     plain = pieces.toDF(*names)
     # Keys are given once and stored: later steps agree on them even when tasks are repeated.
-    plain = stored(plain.mapInArrow(number, plain.withColumn("row_key", F.lit(0).cast("long")).schema), "pieces")
+    plain = stored(plain.withColumn("row_key", F.monotonically_increasing_id()), "pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for n, count in plain.groupBy(length).count().collect():
         counts[n] = count
@@ -143,25 +135,26 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     slots = plain.sparkSession.sparkContext.broadcast(_places(patterns, capacity))
 
     cells = int(counts.sum()) // CELL_ROWS + 1
-    dealt = plain.withColumn("cell", F.pmod(F.xxhash64("row_key"), F.lit(cells)))
+    # Only keys and lengths are numbered and placed; what else a piece carries, such as its ids, joins at the end.
+    dealt = plain.select("row_key", length).withColumn("cell", F.pmod(F.xxhash64("row_key"), F.lit(cells)))
     before = Window.partitionBy(length).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy(length, "cell").count().select(
         F.col(length).alias("of_length"), F.col("cell").alias("of_cell"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     numbered = dealt.withColumn("nth", F.row_number().over(Window.partitionBy(length, "cell").orderBy("row_key")) - 1)
     numbered = numbered.join(starts, (F.col(length) == F.col("of_length")) & (F.col("cell") == F.col("of_cell"))).select(
-        *names, (F.col("nth") + F.col("before")).alias("nth"))
+        "row_key", length, (F.col("nth") + F.col("before")).alias("nth"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, begin = slots.value
         for batch in batches:
-            n, nth = batch.column(names.index(length)).to_numpy(), batch.column(len(names)).to_numpy()
+            n, nth = batch.column(1).to_numpy(), batch.column(2).to_numpy()
             at = np.zeros(len(n), np.int64)
             for size in np.unique(n):
                 here = n == size
                 lo, hi = begin[size], begin[size + 1]
                 at[here] = lo + np.searchsorted(table[lo:hi, 1], nth[here], "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(table[at, 2] + nth - table[at, 1]), pa.array(table[at, 3])], names=[*names, "sequence_id", "offset"])
+                [batch.column(0), pa.array(table[at, 2] + nth - table[at, 1]), pa.array(table[at, 3])], names=["row_key", "sequence_id", "offset"])
 
-    schema = plain.drop("row_key").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    return numbered.mapInArrow(place, schema).toDF(*pieces.columns, "sequence_id", "offset")
+    placed = numbered.mapInArrow(place, "row_key long, sequence_id long, offset long")
+    return plain.join(placed, "row_key").select(*names, "sequence_id", "offset").toDF(*pieces.columns, "sequence_id", "offset")

@@ -391,3 +391,11 @@ def test_finding_words_takes_memory_for_a_small_piece_of_the_batch():
         assert tracemalloc.get_traced_memory()[1] < 20 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_ids_of_pieces_are_not_sent_to_python_to_be_placed(spark):
+    pieces = spark.createDataFrame([(i, 1 + i % 7, bytes(4 * (1 + i % 7))) for i in range(50)], "doc_id long, length long, ids binary")
+    packed = packing.pack(pieces, capacity=8)
+    assert all(len(r["ids"]) == 4 * r["length"] for r in packed.collect())
+    steps = [line for line in packed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "MapInArrow" in line]
+    assert steps and not any("c2#" in line for line in steps)
