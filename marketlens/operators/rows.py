@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -52,3 +53,24 @@ def deal_out(stored: DataFrame, keys: Sequence[str], rows_per_part: int = 500_00
     hold all rows of a file split and merge next to none.
     """
     return stored.repartition(part_count(stored, rows_per_part), *keys)
+
+
+@contextmanager
+def bounded_shuffles(spark: SparkSession, *stored: DataFrame, rows_per_part: int = 500_000) -> Iterator[None]:
+    """Jobs that run inside shuffle into parts of about ``rows_per_part`` rows of the longest of the ``stored`` tables.
+
+    For jobs that join or sort whole tables, users' own queries among them: with a fixed number
+    of parts, the memory of a task grows with the tables. Adaptive execution still merges small
+    parts, though only up to 16 MB, as that holds a million delivered emails or more. The
+    session's settings are back in place afterwards.
+    """
+    parts, merged = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = {key: spark.conf.get(key) for key in (parts, merged)}
+    most = max([int(before[parts]), *(part_count(table, rows_per_part) for table in stored)])
+    try:
+        spark.conf.set(parts, most)
+        spark.conf.set(merged, "16m")
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.rows import bounded_shuffles
 from marketlens.sources.sinks import replace_table
 
 RUN_SCHEMA = "analysis string, status string, result_rows bigint, error string"
@@ -75,4 +76,5 @@ def run_sql_files(spark: SparkSession, views: dict[str, DataFrame], sql_files: I
         return build
 
     named = [(os.path.splitext(os.path.basename(p))[0], reader(p)) for p in sorted(sql_files)]
-    return run_pack(spark, named, out_dir)
+    with bounded_shuffles(spark, *views.values()):
+        return run_pack(spark, named, out_dir)

@@ -110,3 +110,19 @@ def test_user_sql_files_run_over_views(spark, tmp_path):
 def test_parts_grow_in_number_not_in_size(spark):
     parts = deal_out(spark.range(40_000), ["id"], rows_per_part=100).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
     assert parts[0] < 200 and parts[1] == 40_000
+
+
+def test_user_sql_shuffles_long_tables_into_more_parts(spark, tmp_path):
+    from marketlens.plans.reports import run_sql_files
+    query = tmp_path / "parts.sql"
+    query.write_text("SELECT part, count(*) AS n FROM (SELECT spark_partition_id() AS part FROM (SELECT * FROM numbers DISTRIBUTE BY id)) GROUP BY part")
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before, merge = [spark.conf.get(k) for k in keys], "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, False)
+    try:
+        run_sql_files(spark, {"numbers": spark.range(20_000_000)}, [str(query)], str(tmp_path / "out"))
+    finally:
+        spark.conf.set(merge, True)
+    sizes = [r.n for r in spark.read.parquet(str(tmp_path / "out" / "parts")).collect()]
+    assert sum(sizes) == 20_000_000 and max(sizes) < 600_000
+    assert [spark.conf.get(k) for k in keys] == before
