@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.jobs import channel as channel_jobs
 from marketlens.jobs.common import output_path
+from marketlens.operators.rows import bounded_shuffles
 from marketlens.plans import campaigns, channel, mailing, warehouse
 from marketlens.plans.reports import business_question, run_pack, run_sql_files
 from marketlens.queries import example_files
@@ -116,11 +117,12 @@ def build_warehouse(spark: SparkSession, data_dir: str, as_of: str = mailing.AS_
     subs = read_table(spark, data_dir, "subscribers")
     sends = read_table(spark, data_dir, "sends")
     raw = read_table(spark, data_dir, "mail_events")
-    replace_table(warehouse.constraint_violations(subs, sends, raw), paths["violations"])
-    engagement = replace_table(mailing.dedup_events(raw), paths["engagement"])
-    activity = replace_table(warehouse.last_activity(engagement), paths["activity"])
-    replace_table(warehouse.with_status(subs.withColumnRenamed("status", "exported_status"), activity, as_of), paths["subscribers"])
-    replace_table(sends, paths["sends"])
+    with bounded_shuffles(spark, raw, subs):
+        replace_table(warehouse.constraint_violations(subs, sends, raw), paths["violations"])
+        engagement = replace_table(mailing.dedup_events(raw), paths["engagement"])
+        activity = replace_table(warehouse.last_activity(engagement), paths["activity"])
+        replace_table(warehouse.with_status(subs.withColumnRenamed("status", "exported_status"), activity, as_of), paths["subscribers"])
+        replace_table(sends, paths["sends"])
     _complete(spark, data_dir, build, [build])
     return _stored_tables(spark, data_dir, build, [build])
 
@@ -210,7 +212,8 @@ def mail_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "mail_events")
     sends = read_table(spark, data_dir, "sends")
     subs = read_table(spark, data_dir, "subscribers")
-    checked = replace_table(warehouse.checked_events(raw, sends, subs), output_path(spark, data_dir, "mail", "engagement_checked"))
+    with bounded_shuffles(spark, raw, subs):
+        checked = replace_table(warehouse.checked_events(raw, sends, subs), output_path(spark, data_dir, "mail", "engagement_checked"))
     replace_table(warehouse.clean_events(checked), output_path(spark, data_dir, "mail", "engagement_clean"))
     return replace_table(warehouse.mail_events_orphans(checked), output_path(spark, data_dir, "mail", "quarantine"))
 
