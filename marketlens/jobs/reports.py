@@ -152,15 +152,16 @@ def update_warehouse(spark: SparkSession, data_dir: str, new_dir: str, as_of: st
     new_subs = read_table(spark, new_dir, "subscribers").withColumnRenamed("status", "exported_status")
     new_sends, raw = read_table(spark, new_dir, "sends"), read_table(spark, new_dir, "mail_events")
 
-    subs = warehouse.replaced_rows(old["subscribers"].drop("status"), new_subs, "subscriber_id")
-    sends = replace_table(warehouse.replaced_rows(old["sends"], new_sends, "send_id"), paths["sends"])
-    replace_table(
-        warehouse.constraint_violations(new_subs.withColumnRenamed("exported_status", "status"), new_sends, raw, subs, sends), paths["violations"])
-    added = replace_table(warehouse.not_stored(mailing.dedup_events(raw), old["mail_events"], "engagement_id"), paths["engagement"])
-    activity = replace_table(
-        warehouse.merged_activity(spark.read.parquet(old_paths["activity"]), warehouse.last_activity(added)), paths["activity"])
-    stored = replace_table(warehouse.with_status(subs, activity, as_of), paths["subscribers"])
-    changes = replace_table(warehouse.status_changes(old["subscribers"], stored), paths["status_changes"])
+    with bounded_shuffles(spark, old["mail_events"], old["subscribers"], raw, new_subs):
+        subs = warehouse.replaced_rows(old["subscribers"].drop("status"), new_subs, "subscriber_id")
+        sends = replace_table(warehouse.replaced_rows(old["sends"], new_sends, "send_id"), paths["sends"])
+        replace_table(
+            warehouse.constraint_violations(new_subs.withColumnRenamed("exported_status", "status"), new_sends, raw, subs, sends), paths["violations"])
+        added = replace_table(warehouse.not_stored(mailing.dedup_events(raw), old["mail_events"], "engagement_id"), paths["engagement"])
+        activity = replace_table(
+            warehouse.merged_activity(spark.read.parquet(old_paths["activity"]), warehouse.last_activity(added)), paths["activity"])
+        stored = replace_table(warehouse.with_status(subs, activity, as_of), paths["subscribers"])
+        changes = replace_table(warehouse.status_changes(old["subscribers"], stored), paths["status_changes"])
     _complete(spark, data_dir, build, [*parts, build])
     return changes
 
